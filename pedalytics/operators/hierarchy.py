@@ -167,3 +167,56 @@ def category_tree_spend(t: RetailTables) -> DataFrame:
         F.coalesce("direct", F.lit(0)).cast("decimal(28,2)").alias("direct_revenue"),
         total.cast("decimal(28,2)").alias("total_revenue"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, registered as views by name.
+
+ACCOUNT_ROOT_SQL = """
+WITH RECURSIVE a AS (SELECT CustomerAccountId AS id, ParentAccountId AS p FROM customer_account),
+e AS (SELECT a.id, CASE WHEN b.id IS NOT NULL THEN a.p END AS parent FROM a LEFT JOIN a b ON b.id = a.p),
+n AS (SELECT COUNT(*) AS n FROM e),
+walk(start, cur, steps) AS (
+  SELECT id, id, 0 FROM e
+  UNION ALL
+  SELECT w.start, e.parent, w.steps + 1 FROM walk w JOIN e ON e.id = w.cur
+  WHERE e.parent IS NOT NULL AND w.steps <= (SELECT n FROM n)),
+ends AS (SELECT w.start, w.cur AS root, w.steps FROM walk w JOIN e ON e.id = w.cur WHERE e.parent IS NULL)
+SELECT e.id AS CustomerAccountId, ends.root AS root_account_id, CAST(ends.steps AS INTEGER) AS levels
+FROM e LEFT JOIN ends ON ends.start = e.id
+"""
+
+CATEGORY_TREE_SPEND_SQL = """
+WITH RECURSIVE pc AS (
+  SELECT CategoryID AS id, CategoryName AS name,
+         CASE WHEN regexp_full_match(trim(ParentCategoryId), '[0-9]{1,18}')
+              THEN CAST(trim(ParentCategoryId) AS BIGINT) END AS pid
+  FROM product_category),
+e AS (SELECT pc.id, pc.name, CASE WHEN b.id IS NOT NULL THEN pc.pid END AS parent
+      FROM pc LEFT JOIN pc b ON b.id = pc.pid),
+n AS (SELECT COUNT(*) AS n FROM e),
+anc(node, a, d) AS (
+  SELECT id, parent, 1 FROM e WHERE parent IS NOT NULL
+  UNION ALL
+  SELECT anc.node, e.parent, anc.d + 1 FROM anc JOIN e ON e.id = anc.a
+  WHERE e.parent IS NOT NULL AND anc.d <= (SELECT n FROM n)),
+pairs AS (SELECT DISTINCT node, a FROM anc),
+cyc AS (SELECT DISTINCT node FROM pairs WHERE node = a),
+roots AS (SELECT id FROM e WHERE parent IS NULL),
+reach AS (SELECT node FROM pairs WHERE a IN (SELECT id FROM roots) UNION SELECT id FROM roots),
+lines AS (SELECT DISTINCT * FROM order_line),
+rev AS (SELECT CASE WHEN regexp_full_match(trim(p.ProductCategoryID), '[0-9]{1,18}')
+                    THEN CAST(trim(p.ProductCategoryID) AS BIGINT) END AS cat, SUM(l.LineTotal) AS r
+        FROM lines l JOIN product p
+          ON CASE WHEN regexp_full_match(trim(l.ProductId), '[0-9]{1,18}')
+                  THEN CAST(trim(l.ProductId) AS BIGINT) END = p.ProductID
+        GROUP BY 1),
+direct AS (SELECT e.id, e.name, COALESCE(rev.r, 0) AS r FROM e LEFT JOIN rev ON rev.cat = e.id),
+below AS (SELECT pairs.a AS id, SUM(direct.r) AS r FROM pairs JOIN direct ON direct.id = pairs.node
+          WHERE pairs.a NOT IN (SELECT node FROM cyc) GROUP BY pairs.a),
+nanc AS (SELECT node, COUNT(*) AS k FROM pairs GROUP BY node)
+SELECT d.id AS CategoryID, d.name AS CategoryName,
+  CAST(CASE WHEN d.id IN (SELECT node FROM reach) THEN COALESCE(nanc.k, 0) END AS INTEGER) AS depth,
+  CAST(d.r AS DECIMAL(28,2)) AS direct_revenue,
+  CAST(d.r + COALESCE(below.r, 0) AS DECIMAL(28,2)) AS total_revenue
+FROM direct d LEFT JOIN below ON below.id = d.id LEFT JOIN nanc ON nanc.node = d.id
+"""
