@@ -66,8 +66,7 @@ def segment_with_events(t: RetailTables, as_of, audience=None, topics=None) -> D
 def match_events(t: RetailTables, as_of, audience=None, topics=None) -> DataFrame:
     """Best marketing event for each segment customer's favourite category."""
     return segment_with_events(t, as_of, audience, topics).select(
-        "CustomerId", "FavoriteCategory", "EventId", "Title", "EventDate",
-        "FirstName", "LastName", "PrimaryEmail")
+        "CustomerId", "FavoriteCategory", "EventId", "Title", "EventDate")
 
 
 def _paragraphs(*parts: Column) -> Column:
@@ -77,7 +76,7 @@ def _paragraphs(*parts: Column) -> Column:
 def campaign_emails(matched: DataFrame) -> DataFrame:
     """One Spanish email per matched segment customer.
 
-    ``matched`` is the output of :func:`match_events`. The body has three
+    ``matched`` is the output of :func:`segment_with_events`. The body has three
     paragraphs separated by a blank line: greeting, event (or a general
     category text) and invitation. Subject and body both name the category.
     """
@@ -137,3 +136,59 @@ def write_campaign_documents(doc: DataFrame, path: str) -> str:
     (doc.repartition("chunk").write.mode("errorifexists")
      .option("ignoreNullFields", "false").partitionBy("chunk").json(path))
     return path
+
+
+# Reference SQL (DuckDB) over the raw tables, registered as views by name.
+
+def match_events_sql(as_of: str) -> str:
+    from pedalytics.operators.segments import CUSTOMER_SEGMENT_SQL
+    topics = ", ".join(f"('{g}', '{tp}')" for g, tps in DEFAULT_TOPICS.items() for tp in tps)
+    return f"""
+WITH RECURSIVE seg AS ({CUSTOMER_SEGMENT_SQL}),
+pc AS (SELECT CategoryID AS id, CategoryName AS name,
+         CASE WHEN regexp_full_match(trim(ParentCategoryId), '[0-9]{{1,18}}')
+              THEN CAST(trim(ParentCategoryId) AS BIGINT) END AS pid FROM product_category),
+e AS (SELECT pc.id, pc.name, CASE WHEN b.id IS NOT NULL THEN pc.pid END AS parent
+      FROM pc LEFT JOIN pc b ON b.id = pc.pid),
+walk(start, cur, steps) AS (
+  SELECT id, id, 0 FROM e
+  UNION ALL
+  SELECT w.start, e.parent, w.steps + 1 FROM walk w JOIN e ON e.id = w.cur
+  WHERE e.parent IS NOT NULL AND w.steps <= (SELECT COUNT(*) FROM e)),
+tops AS (SELECT DISTINCT s.name AS CategoryName, r.name AS TopName
+         FROM walk w JOIN e r ON r.id = w.cur AND r.parent IS NULL JOIN e s ON s.id = w.start),
+m AS (SELECT * FROM (VALUES {topics}) t(TopName, topic)),
+ct AS (SELECT DISTINCT CategoryName, topic FROM tops JOIN m USING (TopName)),
+ev AS (SELECT lower(trim(Topic)) AS topic, EventId, Title, EventDate, Relevance FROM marketing_event
+       WHERE EventDate IS NOT NULL AND EventDate >= DATE '{as_of}'),
+cand AS (SELECT ct.CategoryName, ev.* FROM ct JOIN ev USING (topic)),
+best AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY CategoryName
+           ORDER BY Relevance DESC NULLS LAST, EventDate, EventId) AS rn FROM cand) WHERE rn = 1)
+SELECT seg.CustomerId, seg.FavoriteCategory, best.EventId, best.Title, best.EventDate,
+       seg.FirstName, seg.LastName, seg.PrimaryEmail
+FROM seg LEFT JOIN best ON best.CategoryName = seg.FavoriteCategory
+"""
+
+
+def match_events_contract_sql(as_of: str) -> str:
+    return (f"SELECT CustomerId, FavoriteCategory, EventId, Title, EventDate "
+            f"FROM ({match_events_sql(as_of)})")
+
+
+def campaign_emails_sql(as_of: str) -> str:
+    nl = "chr(10) || chr(10)"
+    return f"""
+WITH m AS ({match_events_sql(as_of)})
+SELECT trim(PrimaryEmail) AS "to", FirstName || ' ' || LastName AS customerName,
+  FavoriteCategory AS favoriteCategory,
+  CASE WHEN EventId IS NOT NULL THEN 'Evento de ' || FavoriteCategory || ': ' || Title
+       ELSE 'Novedades de ' || FavoriteCategory || ' para ti' END AS subject,
+  'Hola ' || FirstName || ' ' || LastName || ',' || {nl} ||
+  CASE WHEN EventId IS NOT NULL
+       THEN 'Como amante de ' || FavoriteCategory || ', te invitamos a «' || Title || '», el '
+            || strftime(EventDate, '%d/%m/%Y') || '.'
+       ELSE 'Hemos preparado una selección de ' || FavoriteCategory
+            || ' pensada para ti, con novedades y consejos de nuestro equipo.' END
+  || {nl} || 'Te esperamos en nuestra tienda. ¡Será un placer atenderte!' AS body
+FROM m
+"""

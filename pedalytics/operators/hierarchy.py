@@ -11,8 +11,8 @@ iterative joins on Spark, never by collecting the table:
   length ``d`` resolves in ``log2(d)`` rounds; only unresolved nodes are
   joined again.
 
-Each round's state is checkpointed to the shared checkpoint folder, which
-cuts the lineage and lets a lost executor recompute one round, not all.
+Every few rounds the state is checkpointed to the shared checkpoint folder,
+which cuts the lineage, so a lost executor recomputes a few rounds, not all.
 """
 
 from __future__ import annotations
@@ -26,29 +26,40 @@ from pedalytics.sources.sinks import ensure_checkpoint_dir
 from pedalytics.sources.tables import RetailTables
 
 
+#: Rounds between lineage cuts. Each round adds a join to the plan; cutting
+#: every few rounds keeps plans short without writing every small round out.
+CUT_EVERY = 4
+
+
 def _cut(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def ancestor_pairs(edges: DataFrame) -> DataFrame:
+def ancestor_pairs(edges: DataFrame, cut_every: int = CUT_EVERY) -> DataFrame:
     """All (node, anc, dist) pairs for an edge table (node, parent).
 
     ``parent`` must already name an existing node or be absent. A node on a
     cycle gets itself as an ancestor; dist is the shortest distance.
     """
     e = edges.select("node", "parent").where(F.col("parent").isNotNull())
-    pairs = _cut(e.select("node", F.col("parent").alias("anc"), F.lit(1).alias("dist")))
+    pairs = e.select("node", F.col("parent").alias("anc"), F.lit(1).alias("dist"))
     frontier = pairs
+    rounds = 0
     while True:
         step = (frontier.alias("f").join(e.alias("e"), F.col("f.anc") == F.col("e.node"))
                 .select(F.col("f.node"), F.col("e.parent").alias("anc"),
                         (F.col("f.dist") + 1).alias("dist"))
                 .dropDuplicates(["node", "anc"]))
-        new = _cut(step.join(pairs, ["node", "anc"], "left_anti"))
+        new = step.join(pairs, ["node", "anc"], "left_anti")
+        rounds += 1
+        if rounds % cut_every == 0:
+            new = _cut(new)
         if new.isEmpty():
             return pairs
-        pairs = _cut(pairs.unionByName(new))
+        pairs = pairs.unionByName(new)
+        if rounds % cut_every == 0:
+            pairs = _cut(pairs)
         frontier = new
 
 
@@ -59,7 +70,7 @@ def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     is its own root at 0 steps.
     """
     n_nodes = nodes.count()
-    state = _cut(nodes.select(
+    state = (nodes.select(
         "node",
         F.coalesce("parent", "node").alias("ptr"),
         F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("steps"),
@@ -78,8 +89,10 @@ def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
                   .select("node", F.col("p_ptr").alias("ptr"),
                           (F.col("steps") + F.col("p_steps")).alias("steps"),
                           F.col("p_done").alias("done")))
-        state = _cut(state.where("done").unionByName(jumped))
+        state = state.where("done").unionByName(jumped)
         rounds += 1
+        if rounds % CUT_EVERY == 0:
+            state = _cut(state)
     return state.select(
         "node",
         F.when(F.col("done"), F.col("ptr")).alias("root"),

@@ -48,19 +48,23 @@ def lapsed_customers_job(spark: SparkSession, root: str) -> DataFrame:
     return segments.lapsed_customers(load_tables(spark, root), DEFAULT_AS_OF, 180)
 
 
+#: Events on or after this day are candidates for the campaign.
+EVENTS_FROM = dt.date(2025, 1, 1)
+
+
 def match_events_job(spark: SparkSession, root: str) -> DataFrame:
-    return campaigns.match_events(load_tables(spark, root), as_of=dt.date(2025, 1, 1))
+    return campaigns.match_events(load_tables(spark, root), as_of=EVENTS_FROM)
 
 
 def campaign_emails_job(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return campaigns.campaign_emails(campaigns.match_events(t, as_of=dt.date(2025, 1, 1)))
+    return campaigns.campaign_emails(campaigns.segment_with_events(t, as_of=EVENTS_FROM))
 
 
 def campaign_document_job(spark: SparkSession, root: str, chunks: int = 4) -> DataFrame:
     """The campaign split into ``chunks`` documents, each written as one JSON file."""
     t = load_tables(spark, root)
-    emails = campaigns.campaign_emails(campaigns.match_events(t, as_of=dt.date(2025, 1, 1)))
+    emails = campaigns.campaign_emails(campaigns.segment_with_events(t, as_of=EVENTS_FROM))
     doc = campaigns.campaign_document(emails, "Campaña de temporada", "2026-02-01T00:00:00Z",
                                       chunks)
     path = campaigns.write_campaign_documents(doc, new_location(spark, "campaign"))
