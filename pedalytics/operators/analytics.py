@@ -230,19 +230,22 @@ def top_products_by_lines(t: RetailTables, k: int = 20) -> DataFrame:
         (F.col("lines") / F.col("all_lines")).cast("double").alias("share"))
 
 
-def approx_buyers_per_category_month(t: RetailTables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per order month and product category (HyperLogLog++).
-
-    With a relative standard deviation of 1 %, estimates are within 5 % of the
-    exact count (five standard deviations); small groups are counted exactly.
-    The sketch merges map-side, so no group's customer ids are ever gathered.
+def approx_buyers_per_category_month(t: RetailTables, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buyers per order month and product category.
+
+    Uses Spark's HLL sketches (Apache DataSketches, ``hll_sketch_agg``): a
+    group keeps exact hashed ids while it is small, so small audiences are
+    counted exactly, and switches to a 2**lg_k-bucket HyperLogLog (relative
+    error about 0.8 % at lg_k = 14) as it grows, which keeps estimates well
+    inside 5 %. Sketches merge map-side; no group's ids are ever gathered.
     """
     o = (t.orders_of("CustomerId", "OrderDate", customer=True)
          .where(F.col("OrderDate").isNotNull()))
     j = (o.join(t.lines.select("OrderId", "ProductId"), "OrderId")
          .join(segments.product_by_text(t, "CategoryName"), "ProductId"))
     return (j.groupBy(F.trunc("OrderDate", "month").alias("month"), "CategoryName")
-            .agg(F.approx_count_distinct("CustomerId", rsd).cast("double").alias("buyers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("CustomerId", lg_k))
+                 .cast("double").alias("buyers")))
 
 
 def order_total_percentiles(t: RetailTables, accuracy: int = 10_000) -> DataFrame:
