@@ -2,86 +2,52 @@
 
 Orders and lines arrive as two streams, in load order, possibly months
 after the order date, possibly more than once, and a line may arrive
-before its order. Both streams are unioned into one event stream keyed by
-``OrderId``, and a per-order state (``applyInPandasWithState``) records
-whether the order is known, its date, the keys of the lines already counted
-and their revenue. Each micro-batch emits *deltas* per order date:
-
-* ``+1`` order and the revenue of all its lines so far, when the order is
-  first seen;
-* the revenue of lines not seen before, once the order is known.
-
-A repeated delivery changes nothing, so the deltas add up to exactly the
-batch computation over the tables at rest. The deltas are folded into a
-small daily table (one row per calendar day) through a :class:`BatchLog`,
-so a replayed micro-batch is applied once.
-
-The state holds one row per order id: it grows with the number of orders,
-which is what exact deduplication of arbitrarily late deliveries needs, and
-lives in Spark's checkpointed state store (RocksDB on a cluster).
+before its order. The query is built from Spark's own stateful operators,
+all in the JVM:
+
+* ``dropDuplicates("OrderId")`` on orders and ``dropDuplicates("row_key")``
+  on lines (a hash of the whole row), so a repeated delivery is dropped
+  however late it comes;
+* a stream-stream inner join of the two on ``OrderId``, which emits every
+  (order, line) pair exactly once, whichever side arrives first.
+
+Each micro-batch therefore yields *deltas* per order date: ``+1`` order for
+each new order and the line total for each new (order, line) pair. They add
+up to exactly the batch computation over the tables at rest, and are folded
+into a small daily table (one row per calendar day) through a
+:class:`BatchLog`, so a replayed micro-batch is applied once.
+
+Without a watermark the state keeps every order and line key: that is what
+exact deduplication of arbitrarily late deliveries needs. It lives in the
+checkpointed state store (RocksDB on a cluster), partitioned by key.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pedalytics.sources.schemas import ORDER_LINE, RETAIL_ORDER
 from pedalytics.streaming.batchlog import BatchLog, table_stream, with_row_key
 
-EVENT_COLUMNS = ["OrderId", "kind", "OrderDate", "row_key", "LineTotal"]
-DELTA_SCHEMA = "OrderDate date, orders bigint, revenue decimal(28,2)"
-STATE_SCHEMA = "known boolean, day date, revenue decimal(28,2), keys array<string>"
 DAILY_SCHEMA = "OrderDate date, orders bigint, revenue decimal(28,2)"
 
 
-def order_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One event stream: order rows (kind ``o``) and line rows (kind ``l``)."""
-    o = orders.select("OrderId", F.lit("o").alias("kind"), "OrderDate",
-                      F.lit(None).cast("string").alias("row_key"),
-                      F.lit(None).cast("decimal(18,2)").alias("LineTotal"))
-    ln = with_row_key(lines, [f.name for f in ORDER_LINE.fields]).select(
-        "OrderId", F.lit("l").alias("kind"), F.lit(None).cast("date").alias("OrderDate"),
-        "row_key", "LineTotal")
-    return o.unionByName(ln)
-
-
-def track_order(key, batches, state):
-    """Per-order state update; yields the order's day deltas for this batch."""
-    if state.exists:
-        known, day, revenue, keys = state.get
-        keys = set(keys or [])
-        revenue = revenue if revenue is not None else Decimal(0)
-    else:
-        known, day, revenue, keys = False, None, Decimal(0), set()
-    pdf = pd.concat(list(batches), ignore_index=True)
-    was_known = known
-    orders = pdf[pdf["kind"] == "o"]
-    if not known and len(orders):
-        known = True
-        first = orders["OrderDate"].iloc[0]
-        day = None if pd.isna(first) else first
-    lines = pdf[pdf["kind"] == "l"].drop_duplicates("row_key")
-    new = lines[~lines["row_key"].isin(keys)]
-    added = sum((v for v in new["LineTotal"] if v is not None and not pd.isna(v)), Decimal(0))
-    keys.update(new["row_key"])
-    revenue = revenue + added
-    state.update((known, day, revenue, sorted(keys)))
-    if known and day is not None:
-        if not was_known:
-            yield pd.DataFrame({"OrderDate": [day], "orders": [1], "revenue": [revenue]})
-        elif added != 0 or len(new):
-            yield pd.DataFrame({"OrderDate": [day], "orders": [0], "revenue": [added]})
-
-
-def daily_deltas(events: DataFrame) -> DataFrame:
-    return events.groupBy("OrderId").applyInPandasWithState(
-        track_order, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def daily_deltas(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per-day deltas (``OrderDate``, ``orders``, ``revenue``) from two streams."""
+    o = orders.select("OrderId", "OrderDate").dropDuplicates(["OrderId"])
+    ln = (with_row_key(lines, [f.name for f in ORDER_LINE.fields])
+          .select("row_key", F.col("OrderId").alias("line_order"), "LineTotal")
+          .dropDuplicates(["row_key"]))
+    new_orders = o.where(F.col("OrderDate").isNotNull()).select(
+        "OrderDate", F.lit(1).cast("long").alias("orders"),
+        F.lit(0).cast("decimal(28,2)").alias("revenue"))
+    pairs = (o.join(ln, o.OrderId == ln.line_order)
+             .where(F.col("OrderDate").isNotNull())
+             .select("OrderDate", F.lit(0).cast("long").alias("orders"),
+                     F.coalesce("LineTotal", F.lit(0)).cast("decimal(28,2)").alias("revenue")))
+    return new_orders.unionByName(pairs)
 
 
 def fold_deltas(batch: DataFrame, batch_id: int, log: BatchLog) -> None:
@@ -112,7 +78,7 @@ def start_daily_sales(spark: SparkSession, orders_source: str, lines_source: str
     log = BatchLog(spark, out)
     orders = table_stream(spark, orders_source, RETAIL_ORDER, max_files)
     lines = table_stream(spark, lines_source, ORDER_LINE, max_files)
-    w = (daily_deltas(order_events(orders, lines)).writeStream
+    w = (daily_deltas(orders, lines).writeStream.outputMode("append")
          .option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: fold_deltas(df, bid, log)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
