@@ -104,13 +104,25 @@ def campaign_emails(matched: DataFrame) -> DataFrame:
     )
 
 
+def chunks_for(emails: DataFrame, emails_per_chunk: int) -> int:
+    """Number of documents that keeps each at about ``emails_per_chunk`` emails.
+
+    One count over the emails, so document size stays bounded however large
+    the campaign grows, instead of a fixed number of ever larger documents.
+    """
+    if emails_per_chunk < 1:
+        raise ValueError("emails_per_chunk must be at least 1")
+    return max(1, -(-emails.count() // emails_per_chunk))
+
+
 def campaign_document(emails: DataFrame, campaign: str, generated_at: str,
                       chunks: int = 1) -> DataFrame:
     """The emails as ``chunks`` documents: header, count and sorted email list.
 
-    Emails go to chunks by a hash of the address and name, so a document's
-    size is bounded by ``chunks`` and every email lands in exactly one chunk.
-    Chunks without emails are still listed, with no emails.
+    Emails go to chunks by a hash of the address and name, so every email
+    lands in exactly one chunk and a chunk holds about ``1 / chunks`` of the
+    emails (see :func:`chunks_for` to size chunks from the data). Chunks
+    without emails are still listed, with no emails.
     """
     if chunks < 1:
         raise ValueError("chunks must be at least 1")

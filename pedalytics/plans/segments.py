@@ -61,11 +61,16 @@ def campaign_emails_job(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.campaign_emails(campaigns.segment_with_events(t, as_of=EVENTS_FROM))
 
 
-def campaign_document_job(spark: SparkSession, root: str, chunks: int = 4) -> DataFrame:
-    """The campaign split into ``chunks`` documents, each written as one JSON file."""
+#: Emails per campaign document: documents stay about this size (a few MB)
+#: at any audience size; the number of documents grows instead.
+EMAILS_PER_DOCUMENT = 1000
+
+
+def campaign_document_job(spark: SparkSession, root: str) -> DataFrame:
+    """The campaign as JSON documents of about 1,000 emails each, one file per document."""
     t = load_tables(spark, root)
     emails = campaigns.campaign_emails(campaigns.segment_with_events(t, as_of=EVENTS_FROM))
     doc = campaigns.campaign_document(emails, "Campaña de temporada", "2026-02-01T00:00:00Z",
-                                      chunks)
+                                      campaigns.chunks_for(emails, EMAILS_PER_DOCUMENT))
     path = campaigns.write_campaign_documents(doc, new_location(spark, "campaign"))
     return spark.read.schema(doc.schema).json(path).orderBy("chunk")
