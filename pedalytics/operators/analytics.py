@@ -217,6 +217,53 @@ def order_payment_reconciliation(t: RetailTables) -> DataFrame:
                     status.alias("status"))
 
 
+#: Aging buckets: (name, first day past due, last day past due or None).
+AGING_BUCKETS = (("current", None, 0), ("d1_30", 1, 30), ("d31_60", 31, 60),
+                 ("d61_90", 61, 90), ("d90_plus", 91, None))
+
+
+def invoice_aging(t: RetailTables, as_of) -> DataFrame:
+    """Open receivables per customer as of a day, by days past the due date.
+
+    An invoice counts if it is not ``Void`` and was issued on or before
+    ``as_of`` (or has no issue date). Its open amount is ``TotalAmount``
+    less its ``Completed`` payments made on or before ``as_of`` (or undated);
+    payments naming no invoice cannot be applied and are left out. Invoices
+    with a positive open amount go to a bucket by ``as_of - DueDate`` in days
+    (no due date counts as current). Payments are summed per invoice and
+    invoices per customer, both map-side, so the only join is one row per
+    invoice on each side.
+    """
+    day = F.lit(as_of).cast("date")
+    inv = t.invoice.where((F.col("InvoiceStatus").isNull() | (F.col("InvoiceStatus") != "Void"))
+                          & (F.col("InvoiceDate").isNull() | (F.col("InvoiceDate") <= day)))
+    paid = (t.payment.where((F.col("PaymentStatus") == "Completed")
+                            & F.col("InvoiceId").isNotNull()
+                            & (F.col("PaymentDate").isNull() | (F.col("PaymentDate") <= day)))
+            .groupBy("InvoiceId").agg(F.sum("PaymentAmount").alias("paid")))
+    z = F.lit(0)
+    open_amt = (F.coalesce("TotalAmount", z) - F.coalesce("paid", z)).cast("decimal(28,2)")
+    late = F.datediff(day, F.col("DueDate"))
+    j = (inv.select("InvoiceId", "CustomerId", "TotalAmount", "DueDate")
+         .join(paid, "InvoiceId", "left")
+         .select("CustomerId", open_amt.alias("open_amount"), late.alias("late"))
+         .where(F.col("open_amount") > 0))
+    sums = []
+    for name, lo, hi in AGING_BUCKETS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("late") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("late") <= hi)
+        if lo is None:
+            cond = cond | F.col("late").isNull()
+        sums.append(F.coalesce(F.sum(F.when(cond, F.col("open_amount"))), z)
+                    .cast("decimal(28,2)").alias(name))
+    return j.groupBy("CustomerId").agg(
+        F.count("*").alias("open_invoices"), *sums,
+        F.sum("open_amount").cast("decimal(28,2)").alias("total_open"))
+
+
 def top_products_by_lines(t: RetailTables, k: int = 20) -> DataFrame:
     """The ``k`` products on the most distinct lines, with their share of all lines."""
     ids = (t.lines.where(F.col("ProductId").isNotNull())
@@ -400,3 +447,23 @@ SELECT c.CustomerId, CAST(COALESCE(pc.orders, 0) AS BIGINT) AS orders, pc.first_
 FROM retail_customer c LEFT JOIN pc USING (CustomerId) LEFT JOIN sp USING (CustomerId)
 LEFT JOIN f USING (CustomerId)
 """
+
+INVOICE_AGING_AS_OF_2026_02_01_SQL = """
+WITH i AS (SELECT * FROM invoice WHERE (InvoiceStatus IS NULL OR InvoiceStatus <> 'Void')
+           AND (InvoiceDate IS NULL OR InvoiceDate <= DATE '2026-02-01')),
+p AS (SELECT InvoiceId, SUM(PaymentAmount) AS paid FROM payment
+      WHERE PaymentStatus = 'Completed' AND InvoiceId IS NOT NULL
+        AND (PaymentDate IS NULL OR PaymentDate <= DATE '2026-02-01')
+      GROUP BY InvoiceId),
+o AS (SELECT i.CustomerId, COALESCE(i.TotalAmount, 0) - COALESCE(p.paid, 0) AS amt,
+             DATE '2026-02-01' - i.DueDate AS late
+      FROM i LEFT JOIN p ON p.InvoiceId = i.InvoiceId)
+SELECT CustomerId, COUNT(*) AS open_invoices,
+  CAST(COALESCE(SUM(amt) FILTER (WHERE late <= 0 OR late IS NULL), 0) AS DECIMAL(28,2)) AS current,
+  CAST(COALESCE(SUM(amt) FILTER (WHERE late BETWEEN 1 AND 30), 0) AS DECIMAL(28,2)) AS d1_30,
+  CAST(COALESCE(SUM(amt) FILTER (WHERE late BETWEEN 31 AND 60), 0) AS DECIMAL(28,2)) AS d31_60,
+  CAST(COALESCE(SUM(amt) FILTER (WHERE late BETWEEN 61 AND 90), 0) AS DECIMAL(28,2)) AS d61_90,
+  CAST(COALESCE(SUM(amt) FILTER (WHERE late >= 91), 0) AS DECIMAL(28,2)) AS d90_plus,
+  CAST(SUM(amt) AS DECIMAL(28,2)) AS total_open
+FROM o WHERE amt > 0 GROUP BY CustomerId
+"""

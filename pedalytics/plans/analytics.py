@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalytics.operators import analytics, hierarchy
@@ -74,3 +76,12 @@ def category_tree_spend_job(spark: SparkSession, root: str) -> DataFrame:
 
 def account_root_job(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.account_root(load_tables(spark, root))
+
+
+#: Day the receivables are aged to: the first day after the last order.
+AGING_AS_OF = dt.date(2026, 2, 1)
+
+
+def invoice_aging_job(spark: SparkSession, root: str) -> DataFrame:
+    """Open receivables of every customer on the aging day, by days past due."""
+    return analytics.invoice_aging(load_tables(spark, root), AGING_AS_OF)

@@ -305,3 +305,32 @@ def test_referential_integrity_counts(spark):
     assert got["order_customer"] == (2, 1)
     assert got["line_product"] == (2, 1)
     assert got["line_order"] == (2, 0)
+
+
+def test_invoice_aging_buckets_and_payments(spark):
+    as_of = D("2026-02-01")
+
+    def inv(iid, due_days_ago, total, cid="CID-1", status="Open", issued="2026-01-01"):
+        due = None if due_days_ago is None else as_of - dt.timedelta(days=due_days_ago)
+        return {"InvoiceId": iid, "OrderId": "O1", "CustomerId": cid, "TotalAmount": money(total),
+                "DueDate": due, "InvoiceStatus": status, "InvoiceDate": D(issued) if issued else None}
+
+    def pay(pid, iid, amount, status="Completed", date="2026-01-15"):
+        return {"PaymentId": pid, "OrderId": "O1", "InvoiceId": iid, "PaymentAmount": money(amount),
+                "PaymentStatus": status, "PaymentDate": D(date) if date else None}
+
+    t = bundle(spark,
+               invoice=[inv("I0", 0, 10), inv("I1", 1, 20), inv("I30", 30, 30), inv("I31", 31, 40),
+                        inv("I90", 90, 50), inv("I91", 91, 60), inv("IN", None, 70),
+                        inv("IV", 200, 80, status="Void"), inv("IF", 5, 90, issued="2026-03-01"),
+                        inv("IP", 45, 100), inv("IX", 45, 100, cid="CID-2")],
+               payment=[pay("P1", "IP", 30), pay("P2", "IP", 25, date=None),
+                        pay("P3", "IP", 40, date="2026-02-02"), pay("P4", "IP", 45, status="Refunded"),
+                        pay("P5", "IX", 100), pay("P6", None, 500)])
+    rows = {r.CustomerId: r for r in A.invoice_aging(t, as_of).collect()}
+    assert set(rows) == {"CID-1"}  # CID-2 paid in full
+    r = rows["CID-1"]
+    assert r.open_invoices == 8
+    assert (r.current, r.d1_30, r.d31_60, r.d61_90, r.d90_plus) == (
+        money(10 + 70), money(20 + 30), money(40 + 45), money(50), money(60))
+    assert r.total_open == money(10 + 70 + 20 + 30 + 40 + 45 + 50 + 60)
