@@ -228,6 +228,16 @@ def seed_orders(t: RetailTables, seed, orders: int = 5, start="2026-01-01",
     # At most five lines per order: a window over the order is always small.
     total = F.coalesce(F.sum("LineTotal").over(Window.partitionBy("OrderNumber")), F.lit(0))
     lines = ln.withColumn("OrderTotal", total.cast("decimal(18,2)"))
+    return {"lines": lines, **seeded_tables(lines),
+            "rejects": accounts.where("rejected").select("CustomerId")}
+
+
+def seeded_tables(lines: DataFrame) -> dict[str, DataFrame]:
+    """Order headers and order lines of seeded ``lines`` (:func:`seed_orders`).
+
+    Takes the lines as an argument so a job can write them once and derive
+    both tables from the stored copy instead of generating them again.
+    """
     headers = lines.select(
         F.col("OrderNumber").alias("OrderId"), F.lit("WEB").alias("SalesChannelId"), "OrderNumber",
         "CustomerId", "CustomerAccountId", "OrderDate", F.lit("Completed").alias("OrderStatus"),
@@ -238,8 +248,7 @@ def seed_orders(t: RetailTables, seed, orders: int = 5, start="2026-01-01",
         F.col("OrderNumber").alias("OrderId"), "OrderLineNumber", "ProductId", "Quantity",
         "UnitPrice", "LineTotal", F.lit(0).cast("decimal(18,2)").alias("DiscountAmount"),
         F.lit(0).cast("decimal(18,2)").alias("TaxAmount"))
-    return {"lines": lines, "headers": headers, "order_lines": order_lines,
-            "rejects": accounts.where("rejected").select("CustomerId")}
+    return {"headers": headers, "order_lines": order_lines}
 
 
 #: A prime larger than any pool size; as a stride modulo the pool size it is
@@ -285,6 +294,12 @@ def seed_orders_distinct(t: RetailTables, seed, now, orders: int = 5) -> dict[st
         (F.col("Quantity") * F.col("ListPrice")).cast("decimal(18,2)").alias("LineTotal"))
     total = F.coalesce(F.sum("LineTotal").over(Window.partitionBy("OrderNumber")), F.lit(0))
     lines = ln.withColumn("OrderTotal", total.cast("decimal(18,2)"))
+    return {"lines": lines, **seeded_distinct_tables(lines, now)}
+
+
+def seeded_distinct_tables(lines: DataFrame, now) -> dict[str, DataFrame]:
+    """Order headers and order lines of seeded ``lines`` (:func:`seed_orders_distinct`)."""
+    now_ts = F.lit(now).cast("timestamp_ntz")
     stamp = F.date_format(now_ts, "yyyyMMddHHmmss")
     headers = lines.select(
         F.concat(F.lit("ORD-"), stamp, F.lit("-"), F.col("OrderNumber")).alias("OrderId"),
@@ -297,7 +312,7 @@ def seed_orders_distinct(t: RetailTables, seed, now, orders: int = 5) -> dict[st
     order_lines = lines.select(
         F.concat(F.lit("ORD-"), stamp, F.lit("-"), F.col("OrderNumber")).alias("OrderId"),
         "OrderLineNumber", "ProductId", "Quantity", "UnitPrice", "LineTotal")
-    return {"lines": lines, "headers": headers, "order_lines": order_lines}
+    return {"headers": headers, "order_lines": order_lines}
 
 
 # Reference SQL (DuckDB) over the raw tables, registered as views by name.

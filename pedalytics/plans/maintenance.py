@@ -73,18 +73,22 @@ def seed_orders_job(spark: SparkSession, root: str, seed=SEED) -> DataFrame:
     t = load_tables(spark, root)
     parts = M.seed_orders(t, seed, 5, SEED_START, 31)
     out = new_location(spark, "seeded")
-    paths = write_tables({"retail_order": parts["headers"], "order_line": parts["order_lines"],
-                          "lines": parts["lines"], "rejects": parts["rejects"]}, out)
-    return spark.read.parquet(paths["lines"])
+    # Generate once: both order tables are derived from the stored lines.
+    lines = spark.read.parquet(write_table(parts["lines"], f"{out}/lines"))
+    derived = M.seeded_tables(lines)
+    write_tables({"retail_order": derived["headers"], "order_line": derived["order_lines"],
+                  "rejects": parts["rejects"]}, out)
+    return lines
 
 
 def seed_orders_distinct_job(spark: SparkSession, root: str, seed=SEED) -> DataFrame:
     t = load_tables(spark, root)
     parts = M.seed_orders_distinct(t, seed, SEED_NOW, 5)
     out = new_location(spark, "seeded-distinct")
-    paths = write_tables({"retail_order": parts["headers"], "order_line": parts["order_lines"],
-                          "lines": parts["lines"]}, out)
-    return spark.read.parquet(paths["lines"])
+    lines = spark.read.parquet(write_table(parts["lines"], f"{out}/lines"))
+    derived = M.seeded_distinct_tables(lines, SEED_NOW)
+    write_tables({"retail_order": derived["headers"], "order_line": derived["order_lines"]}, out)
+    return lines
 
 
 def load_retail_tables_job(spark: SparkSession, root: str) -> DataFrame:

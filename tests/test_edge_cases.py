@@ -140,6 +140,11 @@ def test_seeding_is_repeatable_and_independent_of_partitioning(spark):
         assert 1 <= len(rs) <= 5
         assert rs[0].OrderTotal == sum(x.LineTotal for x in rs)
     assert sorted(la) != sorted(M.seed_orders(t, 8, 5, "2026-01-01", 31)["lines"].collect())
+    headers = {r.OrderId: r for r in a["headers"].collect()}
+    assert set(headers) == set(per_order) and len(headers) == 28 * 5
+    assert all(headers[n].OrderTotal == rs[0].OrderTotal for n, rs in per_order.items())
+    assert sorted((r.OrderId, r.OrderLineNumber) for r in a["order_lines"].collect()) == \
+        sorted((r.OrderNumber, r.OrderLineNumber) for r in la)
 
 
 def test_distinct_seeding_with_a_pool_of_two(spark):
