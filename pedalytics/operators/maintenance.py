@@ -144,31 +144,43 @@ def with_placeholders(t: RetailTables, stubs: DataFrame) -> DataFrame:
 
 # Appending a batch ---------------------------------------------------------------
 
-def append_orders(t: RetailTables, cutoff) -> dict[str, DataFrame]:
+def judge_batch(t: RetailTables, cutoff) -> DataFrame:
+    """The distinct orders loaded after ``cutoff``, each with an ``accepted`` flag.
+
+    A batch order is accepted when its ``OrderId`` is in no existing row (one
+    loaded on or before ``cutoff``) and no other, differing batch row carries
+    it. The batch is small next to the table; the existing ids are a
+    semi-join key set, never a broadcast.
+    """
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    orders = t.retail_order.distinct()
+    existing = orders.where(F.col("GoldLoadTimestamp") <= cut)
+    batch = orders.where(F.col("GoldLoadTimestamp") > cut)
+    clash_existing = existing.select("OrderId").distinct().withColumn("clash", F.lit(True))
+    multi = (batch.groupBy("OrderId").agg(F.count("*").alias("n")).where("n > 1")
+             .select("OrderId", F.lit(True).alias("multi")))
+    return (batch.join(clash_existing, "OrderId", "left").join(multi, "OrderId", "left")
+            .withColumn("accepted", F.col("clash").isNull() & F.col("multi").isNull())
+            .drop("clash", "multi"))
+
+
+def append_orders(t: RetailTables, cutoff, judged: DataFrame | None = None) -> dict[str, DataFrame]:
     """Split the orders at ``cutoff`` into the existing table and a new batch, then merge.
 
-    A batch order is accepted when its ``OrderId`` is in no existing row and
-    no other, differing batch row carries it. Batch lines follow their
+    Batch orders are judged by :func:`judge_batch` (pass ``judged`` to reuse a
+    stored copy: every output below depends on it). Batch lines follow their
     order's fate; lines of no batch order are rejected. Returns ``result``
     (one row per distinct batch order), the merged ``retail_order`` and
     ``order_line`` tables and the ``rejected_orders``/``rejected_lines``.
     """
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    orders = t.retail_order.distinct()
-    existing = orders.where(F.col("GoldLoadTimestamp") <= cut)
-    batch = orders.where(F.col("GoldLoadTimestamp") > cut)
+    judged = judge_batch(t, cutoff) if judged is None else judged
+    existing = t.retail_order.distinct().where(F.col("GoldLoadTimestamp") <= cut)
     lines = t.order_line.distinct()
     # Load times arrive as text, with or without fractional seconds.
     line_ts = F.col("GoldLoadTimestamp").try_cast("timestamp_ntz")
     batch_lines = lines.where(line_ts > cut)
     old_lines = lines.where(~(line_ts > cut) | line_ts.isNull())
-
-    clash_existing = existing.select("OrderId").distinct().withColumn("clash", F.lit(True))
-    multi = (batch.groupBy("OrderId").agg(F.count("*").alias("n")).where("n > 1")
-             .select("OrderId", F.lit(True).alias("multi")))
-    judged = (batch.join(clash_existing, "OrderId", "left").join(multi, "OrderId", "left")
-              .withColumn("accepted", F.col("clash").isNull() & F.col("multi").isNull())
-              .drop("clash", "multi"))
     accepted_ids = judged.where("accepted").select("OrderId").distinct()
     lines_ok = batch_lines.join(accepted_ids, "OrderId", "left_semi")
     lines_bad = batch_lines.join(accepted_ids, "OrderId", "left_anti")

@@ -63,9 +63,10 @@ def add_placeholder_customers_job(spark: SparkSession, root: str, now=STUB_TIME)
 
 def append_orders_job(spark: SparkSession, root: str, cutoff=APPEND_CUTOFF) -> DataFrame:
     t = load_tables(spark, root)
-    parts = M.append_orders(t, cutoff)
     out = new_location(spark, "orders-appended")
-    paths = write_tables(parts, out)
+    # Judge the batch once; all five outputs are derived from the stored verdicts.
+    judged = spark.read.parquet(write_table(M.judge_batch(t, cutoff), f"{out}/_judged"))
+    paths = write_tables(M.append_orders(t, cutoff, judged), out)
     return spark.read.parquet(paths["result"])
 
 
