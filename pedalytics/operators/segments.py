@@ -165,6 +165,82 @@ def lapsed_customers(t: RetailTables, as_of, days: int) -> DataFrame:
     return last.where(F.col("last_order") < cutoff)
 
 
+#: RFM segment names, first matching rule wins (scores run 1-5, 5 best).
+RFM_RULES = (
+    ("champions", "r >= 4 AND f >= 4 AND m >= 4"),
+    ("at_risk", "r <= 2 AND f >= 3"),
+    ("loyal", "f >= 4"),
+    ("new", "r >= 4 AND f <= 2"),
+    ("lost", "r = 1 AND f <= 2"),
+)
+RFM_CUTS = (0.2, 0.4, 0.6, 0.8)
+
+
+def rfm_measures(t: RetailTables, as_of) -> DataFrame:
+    """Recency (days since the latest order), frequency (orders) and monetary value.
+
+    Per customer in the customer table with a dated order on or before
+    ``as_of``; monetary value is the sum of stored line totals of those
+    orders (0 without lines). Aggregated per order, then per customer, both
+    with map-side combines.
+    """
+    day = F.lit(as_of).cast("date")
+    o = (t.orders_of("CustomerId", "OrderDate", customer=True)
+         .where(F.col("OrderDate").isNotNull() & (F.col("OrderDate") <= day)))
+    spend = (t.lines.select("OrderId", "LineTotal").join(o.select("OrderId"), "OrderId")
+             .groupBy("OrderId").agg(F.sum("LineTotal").alias("s")))
+    per = (o.join(spend, "OrderId", "left")
+           .groupBy("CustomerId").agg(
+               F.datediff(day, F.max("OrderDate")).alias("recency_days"),
+               F.count("*").alias("frequency"),
+               F.coalesce(F.sum("s"), F.lit(0)).cast("decimal(28,2)").alias("monetary")))
+    return per.join(t.retail_customer.select("CustomerId"), "CustomerId", "left_semi")
+
+
+def rfm_segments(t: RetailTables, as_of, accuracy: int = 10_000,
+                 measures: DataFrame | None = None) -> DataFrame:
+    """Score every buyer 1-5 on recency, frequency and monetary value, and name a segment.
+
+    Scores come from quintile cut points over all buyers, taken with
+    ``percentile_approx`` (a mergeable quantile sketch: one small buffer
+    per task, merged into a one-row result that is broadcast). A value
+    scores one more than the number of cut points it beats: larger
+    frequency and value beat a cut point by exceeding it, fewer days since
+    the latest order by falling below it. Ties share a score, so groups
+    need not be equal in size. ``segment`` is the first rule of
+    :data:`RFM_RULES` that holds, else ``regular``. The measures feed both
+    the cut points and the scores; pass a stored copy of
+    :func:`rfm_measures` as ``measures`` to compute them once.
+    """
+    m = rfm_measures(t, as_of) if measures is None else measures
+    cuts = [F.lit(c) for c in RFM_CUTS]
+    q = m.agg(*[F.percentile_approx(c, F.array(*cuts), accuracy).alias(f"q_{c}")
+                for c in ("recency_days", "frequency", "monetary")])
+
+    def beats(col: str, lower_is_better: bool) -> Column:
+        hits = [F.when((F.col(col) < F.col(f"q_{col}")[i]) if lower_is_better
+                       else (F.col(col) > F.col(f"q_{col}")[i]), 1).otherwise(0)
+                for i in range(len(RFM_CUTS))]
+        total = hits[0]
+        for h in hits[1:]:
+            total = total + h
+        return (total + 1).cast("int")
+
+    scored = m.crossJoin(F.broadcast(q)).select(
+        "CustomerId", F.col("recency_days").cast("int").alias("recency_days"),
+        F.col("frequency").cast("long").alias("frequency"), "monetary",
+        beats("recency_days", True).alias("r"), beats("frequency", False).alias("f"),
+        beats("monetary", False).alias("m"))
+    seg = F.lit("regular")
+    for name, rule in reversed(RFM_RULES):
+        seg = F.when(F.expr(rule), F.lit(name)).otherwise(seg)
+    return scored.select(
+        "CustomerId", "recency_days", "frequency", "monetary",
+        F.col("r").alias("r_score"), F.col("f").alias("f_score"), F.col("m").alias("m_score"),
+        F.concat(F.col("r").cast("string"), F.col("f").cast("string"), F.col("m").cast("string"))
+        .alias("rfm"), seg.alias("segment"))
+
+
 # Reference SQL (DuckDB) over the raw tables, registered as views by name.
 
 CONTACTABLE_CUSTOMERS_SQL = """

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalytics.operators import campaigns, segments
-from pedalytics.sources.sinks import new_location, write_json_lines
+from pedalytics.sources.sinks import new_location, write_json_lines, write_table
 from pedalytics.sources.tables import load_tables
 
 #: The first day after the last order in the tables; used as the default
@@ -37,6 +37,18 @@ def customer_segment_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(seg.schema).json(path)
 
 
+def rfm_segments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and value scores with a segment name for every buyer.
+
+    The per-customer measures are stored once in the shared folder, since
+    both the quintile cut points and the scores read them.
+    """
+    t = load_tables(spark, root)
+    measures = segments.rfm_measures(t, DEFAULT_AS_OF)
+    measures = spark.read.parquet(write_table(measures, new_location(spark, "rfm-measures")))
+    return segments.rfm_segments(t, DEFAULT_AS_OF, measures=measures)
+
+
 def buyers_of_category_job(spark: SparkSession, root: str) -> DataFrame:
     """Buyers of every road-cycling category (bikes and frames)."""
     return segments.buyers_of_category(

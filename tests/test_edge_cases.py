@@ -6,6 +6,7 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
 
 import pytest
@@ -339,3 +340,55 @@ def test_invoice_aging_buckets_and_payments(spark):
     assert (r.current, r.d1_30, r.d31_60, r.d61_90, r.d90_plus) == (
         money(10 + 70), money(20 + 30), money(40 + 45), money(50), money(60))
     assert r.total_open == money(10 + 70 + 20 + 30 + 40 + 45 + 50 + 60)
+
+
+def test_rfm_scores_and_segments_match_brute_force(spark):
+    as_of = D("2026-02-01")
+    # Made-up shop: customer i has i orders of one line worth 1000 + i, the
+    # latest placed a distinct number of days before the as-of day.
+    n = 100
+    orders, lines = [], []
+    for i in range(1, n + 1):
+        latest = as_of - dt.timedelta(days=(i * 37) % n + 1)
+        for k in range(i):
+            oid = f"O{i}-{k}"
+            orders.append(order(oid, f"CID-{i:03d}", date=str(latest - dt.timedelta(days=3 * k))))
+            lines.append(line(oid, 1, q=1, p=1000 + i))
+    orders.append(order("LATE", "CID-001", date="2026-03-01"))  # after the as-of day
+    orders.append(order("GHOST", "CID-999"))  # no such customer
+    t = bundle(spark, retail_customer=[customer(f"CID-{i:03d}") for i in range(1, n + 1)],
+               retail_order=orders, order_line=lines)
+    got = {r.CustomerId: r for r in SG.rfm_segments(t, as_of).collect()}
+
+    rec = {f"CID-{i:03d}": (i * 37) % n + 1 for i in range(1, n + 1)}
+    freq = {f"CID-{i:03d}": i for i in range(1, n + 1)}
+    mon = {f"CID-{i:03d}": money(i * (1000 + i)) for i in range(1, n + 1)}
+
+    def cuts(values):
+        s = sorted(values)
+        return [s[math.ceil(p * len(s)) - 1] for p in SG.RFM_CUTS]
+
+    rc, fc, mc = cuts(rec.values()), cuts(freq.values()), cuts(mon.values())
+
+    def label(r, f, m):
+        if r >= 4 and f >= 4 and m >= 4:
+            return "champions"
+        if r <= 2 and f >= 3:
+            return "at_risk"
+        if f >= 4:
+            return "loyal"
+        if r >= 4 and f <= 2:
+            return "new"
+        if r == 1 and f <= 2:
+            return "lost"
+        return "regular"
+
+    assert set(got) == set(rec)
+    for cid, row in got.items():
+        r = 1 + sum(rec[cid] < c for c in rc)
+        f = 1 + sum(freq[cid] > c for c in fc)
+        m = 1 + sum(mon[cid] > c for c in mc)
+        assert (row.recency_days, row.frequency, row.monetary) == (rec[cid], freq[cid], mon[cid])
+        assert (row.r_score, row.f_score, row.m_score) == (r, f, m)
+        assert row.rfm == f"{r}{f}{m}" and row.segment == label(r, f, m)
+    assert {row.segment for row in got.values()} >= {"champions", "lost", "regular"}
