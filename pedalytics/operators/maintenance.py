@@ -144,7 +144,7 @@ def with_placeholders(t: RetailTables, stubs: DataFrame) -> DataFrame:
 
 # Appending a batch ---------------------------------------------------------------
 
-def judge_batch(t: RetailTables, cutoff) -> DataFrame:
+def classify_batch(t: RetailTables, cutoff) -> DataFrame:
     """The distinct orders loaded after ``cutoff``, each with an ``accepted`` flag.
 
     A batch order is accepted when its ``OrderId`` is in no existing row (one
@@ -167,14 +167,14 @@ def judge_batch(t: RetailTables, cutoff) -> DataFrame:
 def append_orders(t: RetailTables, cutoff, judged: DataFrame | None = None) -> dict[str, DataFrame]:
     """Split the orders at ``cutoff`` into the existing table and a new batch, then merge.
 
-    Batch orders are judged by :func:`judge_batch` (pass ``judged`` to reuse a
+    Batch orders are judged by :func:`classify_batch` (pass ``judged`` to reuse a
     stored copy: every output below depends on it). Batch lines follow their
     order's fate; lines of no batch order are rejected. Returns ``result``
     (one row per distinct batch order), the merged ``retail_order`` and
     ``order_line`` tables and the ``rejected_orders``/``rejected_lines``.
     """
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    judged = judge_batch(t, cutoff) if judged is None else judged
+    judged = classify_batch(t, cutoff) if judged is None else judged
     existing = t.retail_order.distinct().where(F.col("GoldLoadTimestamp") <= cut)
     lines = t.order_line.distinct()
     # Load times arrive as text, with or without fractional seconds.

@@ -65,7 +65,7 @@ def append_orders_job(spark: SparkSession, root: str, cutoff=APPEND_CUTOFF) -> D
     t = load_tables(spark, root)
     out = new_location(spark, "orders-appended")
     # Judge the batch once; all five outputs are derived from the stored verdicts.
-    judged = spark.read.parquet(write_table(M.judge_batch(t, cutoff), f"{out}/_judged"))
+    judged = spark.read.parquet(write_table(M.classify_batch(t, cutoff), f"{out}/_judged"))
     paths = write_tables(M.append_orders(t, cutoff, judged), out)
     return spark.read.parquet(paths["result"])
 
