@@ -75,8 +75,9 @@ def match_products(messages: DataFrame, product: DataFrame) -> DataFrame:
     text as whole words. Candidates come from an equi-join of the name's
     first two words with the message's consecutive word pairs (one word for
     one-word names), so no message is compared with the whole catalog; each
-    candidate is then confirmed with a whole-word regular expression. A
-    message naming nothing gives one row with ``found`` false.
+    distinct (message, product) candidate is then joined back to its text and
+    confirmed with a whole-word regular expression. A message naming nothing
+    gives one row with ``found`` false.
     """
     labelled = label_intents(messages)
     q = (messages.join(labelled.where(F.col("label") == "product").select("MessageId"), "MessageId",
@@ -85,14 +86,17 @@ def match_products(messages: DataFrame, product: DataFrame) -> DataFrame:
     w = q.select("MessageId", "t", _words(F.col("t")).alias("w"))
     pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("w") - 1, F.lit(1))),
                         lambda i: F.concat_ws(" ", F.try_element_at("w", i), F.try_element_at("w", i + 1)))
-    keys = w.select("MessageId", "t", F.explode(F.array_distinct(F.concat("w", pairs))).alias("key"))
+    # Keys carry only the message id: copying a long text onto each of its
+    # keys would grow with the square of its length.
+    keys = w.select("MessageId", F.explode(F.array_distinct(F.concat("w", pairs))).alias("key"))
 
     p = product.select("ProductID", "ProductName", "CategoryName", "ListPrice", "ProductStatus",
                        fold(F.trim("ProductName")).alias("name"))
     p = p.withColumn("nw", _words(F.col("name"))).where(F.size("nw") > 0)
     p = p.withColumn("key", F.when(F.size("nw") == 1, F.col("nw")[0])
                      .otherwise(F.concat_ws(" ", F.col("nw")[0], F.col("nw")[1]))).drop("nw")
-    cand = keys.join(broadcast_if_small(p), "key")
+    cand = (keys.join(broadcast_if_small(p), "key").drop("key").distinct()
+            .join(q.select("MessageId", "t"), "MessageId"))
     pattern = F.concat(F.lit(r"(^|[^\p{L}\p{N}])\Q"), F.col("name"), F.lit(r"\E($|[^\p{L}\p{N}])"))
     hits = (cand.where(F.regexp(F.col("t"), pattern))
             .select("MessageId", "ProductID", "ProductName", "CategoryName", "ListPrice",
