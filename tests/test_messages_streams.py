@@ -14,6 +14,7 @@ import pytest
 from pedalytics.operators import analytics as A
 from pedalytics.operators import messages as N
 from pedalytics.operators import reports as R
+from pedalytics.operators import segments as SG
 from pedalytics.plans import analytics as pa
 from pedalytics.plans import orders as po
 from pedalytics.plans import segments as ps
@@ -212,6 +213,24 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, data_dir, job):
         assert bad not in plan
 
 
+OPERATOR_PLANS = {
+    "segment": lambda t: SG.customer_segment(t),
+    "statement_period_totals": lambda t: R.statement_period_totals(t),
+    "statement_blocks": lambda t: R.customer_statement_blocks(t, "2025-12-01", "2025-12-31"),
+    "invoice_aging": lambda t: A.invoice_aging(t, "2026-02-01"),
+    "rfm_segments": lambda t: SG.rfm_segments(t, "2026-02-01"),
+    "match_products": lambda t: N.match_products(t.chat_message, t.product),
+}
+
+
+@pytest.mark.parametrize("name", sorted(OPERATOR_PLANS))
+def test_operator_plans_stay_in_the_jvm(spark, data_dir, name):
+    df = OPERATOR_PLANS[name](load_tables(spark, f"{data_dir}/sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Window"):
+        assert bad not in plan
+
+
 def test_scans_read_only_needed_columns(spark, data_dir):
     df = pa.customer_order_counts_job(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
