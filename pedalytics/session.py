@@ -11,7 +11,35 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
+#: Shuffle bytes one reduce task should handle: fits executor memory with room
+#: for sort and hash buffers, and keeps task count in the tens of thousands at
+#: tens of terabytes.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES,
+                           floor: int = 200, ceiling: int = 100_000) -> int:
+    """Shuffle partitions for a job that shuffles about ``shuffle_bytes``.
+
+    One partition per ``target_bytes``, within ``[floor, ceiling]``. Adaptive
+    execution merges partitions that turn out small, so erring high is cheap;
+    erring low makes tasks spill. The ceiling bounds the map-output metadata
+    the driver tracks (maps times reducers).
+    """
+    n = -(-int(shuffle_bytes) // int(target_bytes))
+    return max(floor, min(ceiling, n))
+
+
+def recommended_conf(shuffle_partitions: int | None = None,
+                     shuffle_bytes: int | None = None) -> dict[str, str]:
+    """Settings the jobs are written for.
+
+    Give ``shuffle_partitions`` directly, or ``shuffle_bytes`` (about the
+    largest shuffled input after column pruning, e.g. the order lines) to
+    size them with :func:`shuffle_partitions_for`.
+    """
+    if shuffle_partitions is None and shuffle_bytes is not None:
+        shuffle_partitions = shuffle_partitions_for(shuffle_bytes)
     conf = {
         # Runtime re-planning: coalesce small shuffle partitions, split skewed
         # join partitions (one customer places ~3 % of all orders), and turn
