@@ -11,10 +11,14 @@ Two cleaned views are shared by most operators:
   needs are projected first and the projection is deduplicated: the scan
   reads only those columns and the dedup is a hash aggregate.
 * ``lines``: distinct ``order_line`` rows. Lines have no key, so a repeat is
-  a row equal in every column. The rows are first hash-partitioned on
-  ``OrderId``: that one exchange serves both the deduplication and the
-  later joins on ``OrderId``, instead of one shuffle for each. Orders are
-  partitioned the same way, so the order-line join needs no further exchange.
+  a row equal in every column.
+
+Both are plain ``distinct()``: the aggregate runs map-side first, so copies
+collapse inside each scan task before anything is shuffled, and the shuffle
+is hashed on every column. A group of copies holding a third of the table,
+or an order with a third of the lines, is therefore never sent to one task.
+Joins on ``OrderId`` shuffle again on the (fewer) columns they need, where
+adaptive execution can split a hot key.
 """
 
 from __future__ import annotations
@@ -125,7 +129,7 @@ class RetailTables:
         names = list(cols) if cols else o.columns
         if "OrderId" not in names:
             names = ["OrderId", *names]
-        return o.select(*names).repartition("OrderId").distinct()
+        return o.select(*names).distinct()
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -134,8 +138,8 @@ class RetailTables:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Distinct order lines, hash-partitioned on ``OrderId``."""
-        return self.order_line.repartition("OrderId").distinct()
+        """Distinct order lines (every column equal), deduplicated map-side first."""
+        return self.order_line.distinct()
 
     @cached_property
     def customer_orders(self) -> DataFrame:
