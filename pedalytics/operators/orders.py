@@ -77,10 +77,13 @@ def orders_by_name(t: RetailTables, names: Iterable[str] | DataFrame) -> DataFra
         "OrderId", "OrderNumber", "OrderDate", "OrderTotal")
 
 
-def statement_lines(t: RetailTables, orders: DataFrame) -> DataFrame:
-    """The nine statement fields for the lines of ``orders`` (text product key)."""
+def statement_lines(t: RetailTables, orders: DataFrame, *line_cols: str) -> DataFrame:
+    """The nine statement fields for the lines of ``orders`` (text product key).
+
+    ``line_cols`` adds further ``order_line`` columns to each row.
+    """
     lines = t.lines.select("OrderId", "OrderLineNumber", "ProductId", "Quantity", "UnitPrice",
-                           "LineTotal")
+                           "LineTotal", *line_cols)
     prod = product_by_text(t, "ProductName", "BrandName", "CategoryName")
     return orders.join(lines, "OrderId").join(prod, "ProductId")
 

@@ -216,7 +216,8 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, data_dir, job):
 OPERATOR_PLANS = {
     "segment": lambda t: SG.customer_segment(t),
     "statement_period_totals": lambda t: R.statement_period_totals(t),
-    "statement_blocks": lambda t: R.customer_statement_blocks(t, "2025-12-01", "2025-12-31"),
+    "statement_rows": lambda t: R.statement_block_stats(
+        R.customer_statement_rows(t, "2025-12-01", "2025-12-31")),
     "invoice_aging": lambda t: A.invoice_aging(t, "2026-02-01"),
     "rfm_segments": lambda t: SG.rfm_segments(t, "2026-02-01"),
     "match_products": lambda t: N.match_products(t.chat_message, t.product),
