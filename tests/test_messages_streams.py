@@ -148,7 +148,10 @@ def test_statement_stream_handles_redelivery_once(spark, data_dir, scratch):
     assert sorted(m.request_id for m in manifest) == sorted(got)
 
 
-def test_daily_sales_stream_counts_late_and_repeated_rows_once(spark, data_dir, scratch):
+@pytest.mark.parametrize("max_lateness", [None, "3650 days"])
+def test_daily_sales_stream_counts_late_and_repeated_rows_once(spark, data_dir, scratch,
+                                                               max_lateness):
+    # A bound longer than any gap in the tables must give the exact result too.
     o_src, l_src = f"{data_dir}/odd/retail_order.parquet", f"{data_dir}/odd/order_line.parquet"
     o_parts = split_table(o_src, f"{scratch}/so", "orders", 3, "GoldLoadTimestamp")
     l_parts = split_table(l_src, f"{scratch}/sl", "lines", 3, "GoldLoadTimestamp")
@@ -158,12 +161,12 @@ def test_daily_sales_stream_counts_late_and_repeated_rows_once(spark, data_dir,
     # Lines arrive a step ahead of their orders.
     _move_in(l_parts[:2], ll)
     _move_in(o_parts[:1], lo)
-    daily_sales.start_daily_sales(spark, lo, ll, f"{scratch}/out", f"{scratch}/ck", max_files=1) \
-        .awaitTermination()
+    daily_sales.start_daily_sales(spark, lo, ll, f"{scratch}/out", f"{scratch}/ck", max_files=1,
+                                  max_lateness=max_lateness).awaitTermination()
     _move_in(l_parts[2:], ll)
     _move_in(o_parts[1:], lo)
-    daily_sales.start_daily_sales(spark, lo, ll, f"{scratch}/out", f"{scratch}/ck", max_files=1) \
-        .awaitTermination()
+    daily_sales.start_daily_sales(spark, lo, ll, f"{scratch}/out", f"{scratch}/ck", max_files=1,
+                                  max_lateness=max_lateness).awaitTermination()
     got = daily_sales.read_daily_sales(spark, f"{scratch}/out")
     want = daily_sales.daily_sales_at_rest(spark.read.schema(RETAIL_ORDER).parquet(o_src),
                                            spark.read.schema(ORDER_LINE).parquet(l_src))
