@@ -173,6 +173,21 @@ def test_daily_sales_stream_counts_late_and_repeated_rows_once(spark, data_dir,
     assert bag(got.collect()) == bag(want.select(*got.columns).collect())
 
 
+def test_lateness_bound_evicts_daily_sales_state(spark, data_dir, scratch):
+    o_src, l_src = f"{data_dir}/odd/retail_order.parquet", f"{data_dir}/odd/order_line.parquet"
+    kept = {}
+    for mode, bound in (("exact", None), ("bounded", "1 day")):
+        lo, ll = f"{scratch}/{mode}/lo", f"{scratch}/{mode}/ll"
+        split_table(o_src, lo, "orders", 4, "GoldLoadTimestamp")
+        split_table(l_src, ll, "lines", 4, "GoldLoadTimestamp")
+        q = daily_sales.start_daily_sales(spark, lo, ll, f"{scratch}/{mode}/out",
+                                          f"{scratch}/{mode}/ck", max_files=1, max_lateness=bound)
+        q.awaitTermination()
+        kept[mode] = sum(op["numRowsTotal"] for op in q.lastProgress["stateOperators"])
+    # Loads span years, so a one-day bound lets Spark drop almost every key.
+    assert kept["bounded"] < kept["exact"] / 4
+
+
 def test_approximate_buyers_within_five_percent(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     approx = {(r.month, r.CategoryName): r.buyers
