@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pedalytics.functions.joins import broadcast_if_small, one_row
 from pedalytics.functions.keys import whole_number
 from pedalytics.operators import segments
-from pedalytics.operators.segments import in_range
 from pedalytics.sources.tables import RetailTables
 
 
