@@ -52,3 +52,15 @@ def test_empty_campaign_still_lists_its_chunks(spark):
     empty = spark.createDataFrame([], EMAIL_SCHEMA)
     docs = C.campaign_document(empty, "c", "t", 2).collect()
     assert sorted((d.chunk, d.totalEmails, len(d.emails)) for d in docs) == [(1, 0, 0), (2, 0, 0)]
+
+
+def test_written_documents_round_trip_every_campaign_email(spark, data_dir):
+    from pedalytics.plans import segments as ps
+
+    root = f"{data_dir}/sf0.001"
+    docs = ps.campaign_document_job(spark, root).collect()
+    emails = ps.campaign_emails_job(spark, root).collect()
+    assert len(docs) == C.chunks_for(ps.campaign_emails_job(spark, root), ps.EMAILS_PER_DOCUMENT)
+    assert sum(d.totalEmails for d in docs) == len(emails)
+    got = Counter(tuple(e) for d in docs for e in d.emails)
+    assert got == Counter(tuple(r[f] for f in C.EMAIL_FIELDS) for r in emails)
