@@ -250,6 +250,14 @@ def test_operator_plans_stay_in_the_jvm(spark, data_dir, name):
         assert bad not in plan
 
 
+def test_statement_rows_collect_no_lists(spark, data_dir):
+    t = load_tables(spark, f"{data_dir}/sf0.001")
+    rows = R.customer_statement_rows(t, "2025-12-01", "2025-12-31")
+    for df in (rows, R.statement_block_stats(rows)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "collect_list" not in plan and "collect_set" not in plan
+
+
 def test_scans_read_only_needed_columns(spark, data_dir):
     df = pa.customer_order_counts_job(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
