@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalytics.llm.contamination import find_benchmark_items
 from pedalytics.llm.near_duplicates import near_duplicates
 from pedalytics.llm.packing import pack
+from pedalytics.llm.quality import judge_quality
 from pedalytics.llm.token_files import read_token_files, write_token_files
 from pedalytics.llm.tokens import default_tokenizer
+from pedalytics.llm.toxicity import score_toxicity
+from pedalytics.llm.url_filter import BLOCKED_WORDS, hosts_with_words, judge_urls, url_parts
+from pedalytics.llm.warc import archived_pages, read_archives, write_archives
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -33,3 +38,24 @@ def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
 def token_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files and read every document back."""
     return read_token_files(write_token_files(_table(spark, root, "documents"), default_tokenizer()))
+
+
+def quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, probability of good quality and verdict of every document."""
+    return judge_quality(_table(spark, root, "documents"))
+
+
+def judge_urls_job(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on every page's url, with hosts blocked whose name carries an unwanted word."""
+    pages = _table(spark, root, "pages")
+    return judge_urls(pages, hosts_with_words(pages.select(url_parts(F.col("url"))[0].alias("host")), BLOCKED_WORDS))
+
+
+def archive_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives and read every capture back."""
+    return archived_pages(read_archives(spark, write_archives(_table(spark, root, "pages"))))
+
+
+def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labelled ones."""
+    return score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
