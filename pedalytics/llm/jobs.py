@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalytics.llm.contamination import find_benchmark_items
+from pedalytics.llm.main_text import extract_main_text
 from pedalytics.llm.near_duplicates import near_duplicates
 from pedalytics.llm.packing import pack
 from pedalytics.llm.quality import judge_quality
+from pedalytics.llm.repeated_text import remove_repeated_text
 from pedalytics.llm.token_files import read_token_files, write_token_files
 from pedalytics.llm.tokens import default_tokenizer
 from pedalytics.llm.toxicity import score_toxicity
@@ -59,3 +61,14 @@ def archive_pages_job(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from two thirds of the labelled ones."""
     return score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def repeated_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """What was removed from every document as repeated, and a checksum of the rest."""
+    return (remove_repeated_text(_table(spark, root, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def main_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page."""
+    return extract_main_text(_table(spark, root, "pages"))

@@ -144,7 +144,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     vote = {rule: F.when(good(x), True).when(bad(x), False) for rule, (x, good, bad) in RULES.items()}
     # With ANSI errors on, nothing may be divided by a count of 0 words.
     voted = saved(measured.withColumns({rule: F.when(F.col("n_words") > 0, v) for rule, v in vote.items()}), "quality-votes")
-    prior, right = estimate(saved(voted.where("n_words > 0").groupBy(*RULES).agg(F.count("*").alias("n")), "quality-patterns"))
+    prior, right = estimate(saved(voted.where("n_words > 0").groupBy(*RULES).agg(F.count("*").alias("n"))
+                                  .coalesce(1), "quality-patterns"))
     return (voted.withColumn("quality", F.when(F.col("n_words") > 0, _probability(prior, right)).otherwise(0.0))
             .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5))
