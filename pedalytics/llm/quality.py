@@ -6,15 +6,15 @@ how often each is right on good and on bad documents, from how the rules agree o
 the whole corpus, and every document gets the probability that it is good.
 
 The estimation works on the distinct combinations of votes, at most three to the
-power of the number of rules, however many documents there are. Everything
-runs in Spark's own expressions. Every kind of fault is looked at by two rules or
+power of the number of rules, however many documents there are. Everything that looks at
+documents runs in Spark's own expressions. Every kind of fault is looked at by two rules or
 more: one that no other ever agrees with would pass for a poor rule.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from math import log
+from math import exp, log
 from string import punctuation
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,7 @@ WINDOW = 5
 SPACE = "[\\x09-\\x0D ]+"
 SYMBOLS = "#*$%&|<>"
 #: Estimation ends when no probability moves by more than this.
-TOLERANCE = 1e-3
+TOLERANCE = 1e-5
 
 #: Rule: the measure it looks at, then what is good and what is bad; between the two it abstains.
 RULES: dict[str, tuple[Column, Callable[[Column], Column], Callable[[Column], Column]]] = {
@@ -100,35 +100,34 @@ def _probability(prior: float, right: dict[str, tuple[float, float]]) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
-def estimate(votes: DataFrame) -> tuple[float, dict[str, tuple[float, float]]]:
-    """Share of good documents and how each rule votes on good and bad ones.
+def estimate(patterns: list[tuple[dict[str, bool | None], int]]) -> tuple[float, dict[str, tuple[float, float]]]:
+    """Share of good documents and how often each rule votes for good on good and on bad ones.
 
-    ``votes`` has a boolean column per rule, null where it abstains, and ``n``, the
-    number of documents with these votes. Every share starts from one made-up
-    document on either side, so none becomes 0 or 1.
+    ``patterns`` has every combination of votes, None where a rule abstains, and how many documents have it. Every share
+    starts from one made-up document on either side, so none becomes 0 or 1.
     """
     prior, right = 0.8, dict.fromkeys(RULES, (0.95, 0.5))
-    while True:
-        good = F.col("p") * F.col("n")
-        bad = F.col("n") - good
-        sums = votes.withColumn("p", _probability(prior, right)).agg(
-            F.sum(good).alias("good"), F.sum("n").alias("all"),
-            *(F.sum(F.when(vote, weight)).alias(f"{rule}_{side}_{name}")
-              for rule in RULES for side, weight in (("good", good), ("bad", bad))
-              for name, vote in (("yes", F.col(rule)), ("no", ~F.col(rule))))).first()
-        if not sums["all"]:
-            return prior, right
-
-        def share(rule: str, side: str) -> float:
-            yes, no = (sums[f"{rule}_{side}_{name}"] or 0.0 for name in ("yes", "no"))
-            return (yes + 1) / (yes + no + 2)
-
-        now = {rule: (share(rule, "good"), share(rule, "bad")) for rule in RULES}
-        new = (sums["good"] + 1) / (sums["all"] + 2)
+    moved = 1.0
+    while patterns and moved > TOLERANCE:
+        good_for, bad_for = ({rule: [1.0, 1.0] for rule in RULES} for _ in range(2))  # votes against, votes for
+        good = total = 0.0
+        for votes, n in patterns:
+            odds = log(prior / (1 - prior))
+            for rule, vote in votes.items():
+                if vote is not None:
+                    yes, no = right[rule]
+                    odds += log(yes / no) if vote else log((1 - yes) / (1 - no))
+            part = n / (1 + exp(-odds))
+            good, total = good + part, total + n
+            for rule, vote in votes.items():
+                if vote is not None:
+                    good_for[rule][vote] += part
+                    bad_for[rule][vote] += n - part
+        now = {rule: (good_for[rule][1] / sum(good_for[rule]), bad_for[rule][1] / sum(bad_for[rule])) for rule in RULES}
+        new = (good + 1) / (total + 2)
         moved = max(abs(new - prior), *(abs(a - b) for rule in RULES for a, b in zip(now[rule], right[rule])))
         prior, right = new, now
-        if moved < TOLERANCE:
-            return prior, right
+    return prior, right
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -144,8 +143,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     vote = {rule: F.when(good(x), True).when(bad(x), False) for rule, (x, good, bad) in RULES.items()}
     # With ANSI errors on, nothing may be divided by a count of 0 words.
     voted = saved(measured.withColumns({rule: F.when(F.col("n_words") > 0, v) for rule, v in vote.items()}), "quality-votes")
-    prior, right = estimate(saved(voted.where("n_words > 0").groupBy(*RULES).agg(F.count("*").alias("n"))
-                                  .coalesce(1), "quality-patterns"))
+    patterns = voted.where("n_words > 0").groupBy(*RULES).agg(F.count("*").alias("n")).collect()
+    prior, right = estimate([({rule: row[rule] for rule in RULES}, row.n) for row in patterns])
     return (voted.withColumn("quality", F.when(F.col("n_words") > 0, _probability(prior, right)).otherwise(0.0))
             .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5))
