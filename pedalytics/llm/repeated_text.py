@@ -13,6 +13,7 @@ is the one whose 20 bytes hash lowest. Equal strings sample the same place, and
    Strings are compared, and each counts as repeated if a smaller document has it.
 3. The repeated stretches go back to their documents.
 
+Documents whose whole text an earlier one has are settled by a hash of the text beforehand.
 Text that thousands of documents share is met in every batch of documents. A batch sends it on once
 and settles its other documents itself, so no task gets more than one copy from each batch.
 """
@@ -90,11 +91,11 @@ def _runs(values: np.ndarray) -> np.ndarray:
 
 
 def _shared_names(docs: DataFrame, buckets: int) -> DataFrame:
-    """Documents with the names they share with others: ``doc_id``, ``key``."""
+    """Texts with the names they share with different texts: ``version``, ``key``."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
+            ids = batch.column("version").to_numpy()
             docs, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for first, _, _, sample in _places(batch.column("text")):
                 docs.append(ids[first + sample.owner])
@@ -136,15 +137,18 @@ def _shared_names(docs: DataFrame, buckets: int) -> DataFrame:
         for row in table.filter(table.column("settled")).select(["docs", "names"]).to_pylist():
             docs.append(np.frombuffer(row["docs"], np.int64))
             keys.append(np.frombuffer(row["names"], np.int64))
-        return pa.table({"doc_id": np.concatenate(docs), "key": np.concatenate(keys)})
+        return pa.table({"version": np.concatenate(docs), "key": np.concatenate(keys)})
 
-    return (docs.select("doc_id", "text")
+    return (docs.select(F.xxhash64("text").alias("version"), "text")
             .mapInArrow(send, "bucket long, settled boolean, docs binary, names binary, several binary")
-            .groupBy("bucket").applyInArrow(meet, "doc_id long, key long"))
+            .groupBy("bucket").applyInArrow(meet, "version long, key long"))
 
 
-def _repeated(docs: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
-    """Stretches that a smaller document has too: ``doc_id``, ``version``, ``first``, ``end``."""
+def _repeated(docs: DataFrame, named: DataFrame, buckets: int) -> DataFrame:
+    """Stretches that a smaller document has too: ``doc_id``, ``version``, ``first``, ``end``.
+
+    ``named`` has the shared ``keys`` of each document to look at and its text's ``version``.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,8 +200,7 @@ def _repeated(docs: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
                           "first": a + shift, "end": b + shift})
         return pa.concat_tables([settled, found])
 
-    named = shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-    return (docs.join(named, "doc_id").withColumn("version", F.xxhash64("text"))
+    return (docs.join(named, "doc_id").where(F.xxhash64("text") == F.col("version"))
             .mapInArrow(send, "bucket long, doc_id long, version long, first long, end long, around binary")
             .groupBy("bucket").applyInArrow(compare, "doc_id long, version long, first long, end long"))
 
@@ -213,15 +216,22 @@ def _cut(text: bytes, stretches: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*left, text[at:]]), runs
 
 
-def _with_stretches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` with the repeated ``_stretches`` of texts with their id, and the ``_version`` of their own."""
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
+
+
+def _stretches(texts: DataFrame) -> DataFrame:
+    """All repeated stretches of each document: ``_in``, its id, and ``_stretches`` with the version of the text they are of."""
+    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sized = saved(texts.select("doc_id", F.xxhash64("text").alias("version"), F.octet_length("text").cast("bigint").alias("end")), "texts")
+    first = sized.groupBy("version").agg(F.min("doc_id").alias("first_id"))
     shared = saved(_shared_names(texts, buckets), "shared-names")
-    found = (_repeated(texts, shared, buckets).groupBy(F.col("doc_id").alias("_in"))
-             .agg(F.collect_list(F.struct("version", "first", "end")).alias("_stretches")))
-    return (docs.join(found, docs[id_col].cast("bigint") == found["_in"], "left").drop("_in")
-            .withColumn("_version", F.xxhash64(docs[text_col])))
+    named = (shared.groupBy("version").agg(F.collect_list("key").alias("keys")).join(first, "version")
+             .select(F.col("first_id").alias("doc_id"), "version", "keys"))
+    copies = (sized.join(first, "version").where((F.col("doc_id") > F.col("first_id")) & (F.col("end") >= LENGTH))
+              .select("doc_id", "version", F.lit(0).cast("bigint").alias("first"), "end"))
+    return (_repeated(texts, named, buckets).union(copies).groupBy(F.col("doc_id").alias("_in"))
+            .agg(F.collect_list(F.struct("version", "first", "end")).alias("_stretches")))
 
 
 def _left(batch: pa.RecordBatch, text_col: str) -> Iterator[tuple[bytes, bytes, int]]:
@@ -248,8 +258,13 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    return _with_stretches(docs, "doc_id", "text").mapInArrow(
+    texts = _texts(docs, id_col, text_col)
+    found = _stretches(texts)
+    # The same texts by the same key as before, so that Spark shuffles them once.
+    marked = texts.join(found, texts.doc_id == found["_in"], "left").select("doc_id", "text", "_stretches")
+    nameless = docs.where(F.col(id_col).cast("bigint").isNull()).select(
+        F.lit(None).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), F.lit(None).cast(marked.schema["_stretches"].dataType))
+    return marked.union(nameless).withColumn("_version", F.xxhash64("text")).mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
@@ -269,4 +284,6 @@ def without_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
             columns[place] = pa.array(texts, columns[place].type)
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return _with_stretches(docs, id_col, text_col).mapInArrow(run, docs.schema)
+    found = _stretches(_texts(docs, id_col, text_col))
+    return (docs.join(found, docs[id_col].cast("bigint") == found["_in"], "left").drop("_in")
+            .withColumn("_version", F.xxhash64(docs[text_col])).mapInArrow(run, docs.schema))
