@@ -4,10 +4,10 @@ A byte goes if it lies in a string of 50 bytes that also starts in a document wi
 smaller id. A suffix array would bring equal strings together by sorting every
 suffix, or, with a difference cover, a fixed third or so of them first. That takes
 several times the corpus in working space. The sample taken here
-follows the text instead: among the 31 places where 20 bytes can start inside a string of 50, it
-is the one whose 20 bytes hash lowest. Equal strings sample the same place, and one place in 16 is enough.
+follows the text instead: among the 26 places where 25 bytes can start inside a string of 50, it
+is the one whose 25 bytes hash lowest. Equal strings sample the same place, and one place in 13 is enough.
 
-1. Sampled places get names, the hashes of their 20 bytes. Names are brought together to find
+1. Sampled places get names, the hashes of their 25 bytes. Names are brought together to find
    those that stand in several documents.
 2. Around those places only, the text of all strings that sample them is brought together by name.
    Strings are compared, and each counts as repeated if a smaller document has it.
@@ -32,7 +32,7 @@ from pedalytics.llm.hashing import chunks, mix, running_hash, span_hash, utf8
 from pedalytics.llm.storage import saved
 
 LENGTH = 50
-NAMED = 20
+NAMED = 25
 _CHOICE = LENGTH - NAMED + 1
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -90,57 +90,65 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.r_[np.flatnonzero(np.r_[True, values[1:] != values[:-1]]), len(values)] if len(values) else np.zeros(1, np.int64)
 
 
+_PACKED = pa.ipc.IpcWriteOptions(compression="zstd")
+
+
+def _parcels(table: pa.Table, bucket: np.ndarray) -> pa.RecordBatch:
+    """Rows of a table parted by bucket, each part compressed into one value."""
+    order = np.argsort(bucket, kind="stable")
+    table, bucket = table.take(pa.array(order)).combine_chunks(), bucket[order]
+    edges = _runs(bucket)
+    parcels = []
+    for a, b in zip(edges, edges[1:]):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=_PACKED) as out:
+            out.write_table(table.slice(a, b - a))
+        parcels.append(sink.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([pa.array(bucket[edges[:-1]], pa.int64()), pa.array(parcels, pa.binary())], ["bucket", "rows"])
+
+
+def _opened(table: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(rows.as_buffer()).read_all() for rows in table.column("rows")).combine_chunks()
+
+
 def _shared_names(docs: DataFrame, buckets: int) -> DataFrame:
     """Texts with the names they share with different texts: ``version``, ``key``."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("version").to_numpy()
-            docs, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            versions = batch.column("version").to_numpy()
+            texts, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for first, _, _, sample in _places(batch.column("text")):
-                docs.append(ids[first + sample.owner])
+                texts.append(versions[first + sample.owner])
                 keys.append(_key(sample.name, buckets))
-            doc, key = np.concatenate(docs), np.concatenate(keys)
-            order = np.lexsort((doc, key))
-            doc, key = doc[order], key[order]
-            once = np.r_[True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])] if len(key) else np.zeros(0, bool)
-            doc, key = doc[once], key[once]
-            starts = _runs(key)
-            several = np.repeat(np.diff(starts) > 1, np.diff(starts))
-            rows = []
-            if several.any():  # settled here: under no name's bucket, spread over all
-                rows.append((int(ids[0]) % buckets, True, doc[several].tobytes(), key[several].tobytes(), b""))
-            doc, key, several = doc[starts[:-1]], key[starts[:-1]], several[starts[:-1]]
-            order = np.lexsort((doc, key >> 32))
-            doc, key, several = doc[order], key[order], several[order]
-            edges = _runs(key >> 32)
-            rows += [(int(key[a] >> 32), False, doc[a:b].tobytes(), key[a:b].astype("<u4").tobytes(), several[a:b].tobytes())
-                     for a, b in zip(edges, edges[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()))]
-                if rows else [pa.array([], t) for t in (pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary())],
-                ["bucket", "settled", "docs", "names", "several"])
+            text, key = np.concatenate(texts), np.concatenate(keys)
+            order = np.lexsort((text, key))
+            text, key = text[order], key[order]
+            once = np.r_[True, (key[1:] != key[:-1]) | (text[1:] != text[:-1])][:len(key)]
+            text, key = text[once], key[once]
+            sizes = np.diff(_runs(key))
+            several, sent = np.repeat(sizes > 1, sizes), np.zeros(len(key), bool)
+            sent[_runs(key)[:-1]] = True
+            # A name met in several texts is settled for all of them here, under any bucket, and sent on once.
+            text, key = np.r_[text[sent], text[several]], np.r_[key[sent], key[several]]
+            state = np.r_[several[sent].astype(np.int8), np.full(int(several.sum()), 2, np.int8)]
+            bucket = np.where(state == 2, text % buckets, key >> 32)
+            order = np.argsort(text, kind="stable")
+            yield _parcels(pa.table({"version": text[order], "key": key[order], "state": state[order]}), bucket[order])
 
     def meet(table: pa.Table) -> pa.Table:
-        bucket = table.column("bucket")[0].as_py()
-        docs, keys = [], []
-        sent = table.filter(pa.compute.invert(table.column("settled")))
-        doc = np.frombuffer(b"".join(sent.column("docs").to_pylist()), np.int64)
-        name = np.frombuffer(b"".join(sent.column("names").to_pylist()), "<u4")
-        several = np.frombuffer(b"".join(sent.column("several").to_pylist()), bool)
-        order = np.argsort(name, kind="stable")
-        doc, name, several = doc[order], name[order], several[order]
-        sizes = np.diff(_runs(name))
-        shared = np.repeat((sizes > 1) | (np.add.reduceat(several, _runs(name)[:-1]) > 0 if len(name) else False), sizes)
-        docs.append(doc[shared])
-        keys.append(name[shared].astype(np.int64) | bucket << 32)
-        for row in table.filter(table.column("settled")).select(["docs", "names"]).to_pylist():
-            docs.append(np.frombuffer(row["docs"], np.int64))
-            keys.append(np.frombuffer(row["names"], np.int64))
-        return pa.table({"version": np.concatenate(docs), "key": np.concatenate(keys)})
-
-    return (docs.select(F.xxhash64("text").alias("version"), "text")
-            .mapInArrow(send, "bucket long, settled boolean, docs binary, names binary, several binary")
+        rows = _opened(table)
+        state = rows.column("state").to_numpy()
+        sent = np.flatnonzero(state < 2)
+        key = rows.column("key").to_numpy()
+        sent = sent[np.argsort(key[sent], kind="stable")]
+        edges = _runs(key[sent])
+        shared = np.zeros(len(sent), bool)
+        if len(sent):
+            shared = np.repeat((np.diff(edges) > 1) | (np.maximum.reduceat(state[sent], edges[:-1]) == 1), np.diff(edges))
+        return rows.take(pa.array(np.r_[sent[shared], np.flatnonzero(state == 2)])).select(["version", "key"])
+
+    return (docs.select(F.xxhash64("text").alias("version"), "text").mapInArrow(send, "bucket long, rows binary")
             .groupBy("bucket").applyInArrow(meet, "version long, key long"))
 
 
@@ -153,32 +161,30 @@ def _repeated(docs: DataFrame, named: DataFrame, buckets: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, versions = (batch.column(c).to_numpy() for c in ("doc_id", "version"))
-            known = batch.column("keys")
+            known, parts, buckets_of = batch.column("keys"), [], [np.zeros(0, np.int64)]
             for first, data, bounds, sample in _places(batch.column("text")):
-                pick = []
                 edges = np.searchsorted(sample.owner, np.arange(len(bounds)))
                 keys = _key(sample.name, buckets)
-                for i in range(len(bounds) - 1):
-                    own = keys[edges[i]:edges[i + 1]]
-                    pick.append(edges[i] + np.flatnonzero(np.isin(own, known[first + i].values.to_numpy())))
-                pick = np.concatenate(pick)
+                pick = np.concatenate([a + np.flatnonzero(np.isin(keys[a:b], known[first + i].values.to_numpy()))
+                                       for i, (a, b) in enumerate(zip(edges, edges[1:]))])
                 row = first + sample.owner[pick]
                 start, stop = sample.first[pick], sample.last[pick] + LENGTH
                 at = start - bounds[sample.owner[pick]]
                 order = np.lexsort((ids[row], sample.around[pick]))
-                around, doc = sample.around[pick][order], ids[row][order]
-                lowest = np.repeat(doc[_runs(around)[:-1]], np.diff(_runs(around)))
+                edges = _runs(sample.around[pick][order])
                 settled = np.zeros(len(pick), bool)
-                settled[order] = doc > lowest
+                settled[order] = ids[row][order] > np.repeat(ids[row][order][edges[:-1]], np.diff(edges))
                 text = [None if done else data[a:b].tobytes() for done, a, b in zip(settled, start, stop)]
-                bucket = np.where(settled, ids[row] % buckets, keys[pick] >> 32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket), pa.array(ids[row]), pa.array(versions[row]), pa.array(at), pa.array(at + stop - start),
-                     pa.array(text, pa.binary())], ["bucket", "doc_id", "version", "first", "end", "around"])
+                buckets_of.append(np.where(settled, ids[row] % buckets, keys[pick] >> 32))
+                parts.append(pa.table({"doc_id": ids[row], "version": versions[row], "first": at, "end": at + stop - start,
+                                       "around": pa.array(text, pa.binary())}))
+            if parts:
+                yield _parcels(pa.concat_tables(parts), np.concatenate(buckets_of))
 
     def compare(table: pa.Table) -> pa.Table:
-        settled = table.filter(table.column("around").is_null()).drop_columns(["bucket", "around"])
-        sent = table.filter(table.column("around").is_valid()).combine_chunks()
+        rows = _opened(table)
+        settled = rows.filter(rows.column("around").is_null()).drop_columns(["around"])
+        sent = rows.filter(rows.column("around").is_valid()).combine_chunks()
         if not sent.num_rows:
             return settled
         data, bounds = utf8(pa.concat_arrays(sent.column("around").chunks))
@@ -193,15 +199,15 @@ def _repeated(docs: DataFrame, named: DataFrame, buckets: int) -> DataFrame:
         repeated = np.zeros(len(start), bool)
         repeated[order] = doc[order] > np.repeat(doc[order][edges[:-1]], np.diff(edges))
         start, row = start[repeated], row[repeated]
-        new = np.r_[True, (start[1:] != start[:-1] + 1) | (row[1:] != row[:-1])] if len(start) else np.zeros(0, bool)
-        row, a, b = row[new], start[new], start[np.r_[new[1:], True] if len(new) else new] + LENGTH
-        shift = sent.column("first").to_numpy()[row] - bounds[row]
-        found = pa.table({"doc_id": sent.column("doc_id").to_numpy()[row], "version": sent.column("version").to_numpy()[row],
-                          "first": a + shift, "end": b + shift})
+        new = np.r_[True, (start[1:] != start[:-1] + 1) | (row[1:] != row[:-1])][:len(start)]
+        last = np.r_[new[1:], True][:len(start)]
+        shift = sent.column("first").to_numpy() - bounds[:-1]
+        found = pa.table({"doc_id": sent.column("doc_id").to_numpy()[row[new]], "version": sent.column("version").to_numpy()[row[new]],
+                          "first": start[new] + shift[row[new]], "end": start[last] + LENGTH + shift[row[new]]})
         return pa.concat_tables([settled, found])
 
     return (docs.join(named, "doc_id").where(F.xxhash64("text") == F.col("version"))
-            .mapInArrow(send, "bucket long, doc_id long, version long, first long, end long, around binary")
+            .mapInArrow(send, "bucket long, rows binary")
             .groupBy("bucket").applyInArrow(compare, "doc_id long, version long, first long, end long"))
 
 
@@ -222,7 +228,7 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _stretches(texts: DataFrame) -> DataFrame:
     """All repeated stretches of each document: ``_in``, its id, and ``_stretches`` with the version of the text they are of."""
-    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sized = saved(texts.select("doc_id", F.xxhash64("text").alias("version"), F.octet_length("text").cast("bigint").alias("end")), "texts")
     first = sized.groupBy("version").agg(F.min("doc_id").alias("first_id"))
     shared = saved(_shared_names(texts, buckets), "shared-names")
