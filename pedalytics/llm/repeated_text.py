@@ -33,6 +33,8 @@ from pedalytics.llm.storage import saved
 
 LENGTH = 50
 NAMED = 25
+#: Documents whose places are sorted and sent together.
+PORTION = 3_000
 _CHOICE = LENGTH - NAMED + 1
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -111,11 +113,17 @@ def _opened(table: pa.Table) -> pa.Table:
     return pa.concat_tables(pa.ipc.open_stream(rows.as_buffer()).read_all() for rows in table.column("rows")).combine_chunks()
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, PORTION):
+            yield batch.slice(at, PORTION)
+
+
 def _shared_names(docs: DataFrame, buckets: int) -> DataFrame:
     """Texts with the names they share with different texts: ``version``, ``key``."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             versions = batch.column("version").to_numpy()
             texts, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for first, _, _, sample in _places(batch.column("text")):
@@ -159,14 +167,16 @@ def _repeated(docs: DataFrame, named: DataFrame, buckets: int) -> DataFrame:
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             ids, versions = (batch.column(c).to_numpy() for c in ("doc_id", "version"))
-            known, parts, buckets_of = batch.column("keys"), [], [np.zeros(0, np.int64)]
+            known, named = batch.column("keys"), versions == batch.column("own").to_numpy()
+            parts, buckets_of = [], [np.zeros(0, np.int64)]
             for first, data, bounds, sample in _places(batch.column("text")):
                 edges = np.searchsorted(sample.owner, np.arange(len(bounds)))
                 keys = _key(sample.name, buckets)
                 pick = np.concatenate([a + np.flatnonzero(np.isin(keys[a:b], known[first + i].values.to_numpy()))
                                        for i, (a, b) in enumerate(zip(edges, edges[1:]))])
+                pick = pick[named[first + sample.owner[pick]]]
                 row = first + sample.owner[pick]
                 start, stop = sample.first[pick], sample.last[pick] + LENGTH
                 at = start - bounds[sample.owner[pick]]
@@ -206,7 +216,8 @@ def _repeated(docs: DataFrame, named: DataFrame, buckets: int) -> DataFrame:
                           "first": start[new] + shift[row[new]], "end": start[last] + LENGTH + shift[row[new]]})
         return pa.concat_tables([settled, found])
 
-    return (docs.join(named, "doc_id").where(F.xxhash64("text") == F.col("version"))
+    # Versions are compared in the tasks: as a filter here they would become join keys, and texts be shuffled twice.
+    return (docs.join(named, "doc_id").withColumn("own", F.xxhash64("text"))
             .mapInArrow(send, "bucket long, rows binary")
             .groupBy("bucket").applyInArrow(compare, "doc_id long, version long, first long, end long"))
 
@@ -269,8 +280,8 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # The same texts by the same key as before, so that Spark shuffles them once.
     marked = texts.join(found, texts.doc_id == found["_in"], "left").select("doc_id", "text", "_stretches")
     nameless = docs.where(F.col(id_col).cast("bigint").isNull()).select(
-        F.lit(None).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), F.lit(None).cast(marked.schema["_stretches"].dataType))
-    return marked.union(nameless).withColumn("_version", F.xxhash64("text")).mapInArrow(
+        F.lit(None).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), F.lit(None).cast(marked.schema["_stretches"].dataType).alias("_stretches"))
+    return nameless.union(marked).withColumn("_version", F.xxhash64("text")).mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
