@@ -1,26 +1,10 @@
-"""Join helpers that keep broadcasts behind a proven size bound."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension (rows) that is ever hinted for broadcast. The product
-#: catalog (20,000 rows) and the category tree (40 rows) are fixed in size;
-#: anything that grows with the order tables is left to the planner and AQE.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame is
-    returned unhinted: the join then shuffles (sort-merge), and AQE may still
-    switch to a broadcast or split skewed partitions from runtime sizes.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def one_row(df: DataFrame) -> DataFrame:
     """Broadcast a global aggregate, which has exactly one row by construction."""

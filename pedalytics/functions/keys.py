@@ -23,7 +23,7 @@ def whole_number(col: Column | str) -> Column:
     """``col`` read as a whole number (spaces and leading zeros allowed), else null."""
     c = F.col(col) if isinstance(col, str) else col
     t = F.trim(c)
-    return F.when(t.rlike("^[0-9]{1,18}$"), t.cast("bigint"))
+    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
 
 
 def decimal_text(col: Column | str) -> Column:

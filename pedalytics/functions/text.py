@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 # Accented lower-case letters of Spanish, Portuguese, French and German text,
 # and the plain letter each one folds to (same position in both strings).
-ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüñçý"
-PLAIN = "aaaaaaeeeeiiiiooooouuuuncy"
+ACCENTED = "áàâäãåāăąéèêëēėęěíìîïīįóòôöõøōőúùûüūůűñńňçćčýÿšśžźżďťřğ"
+PLAIN = "aaaaaaaaaeeeeeeeeiiiiiioooooooouuuuuuunnncccyysszzzdtrg"
 
 
 def _c(col: Column | str) -> Column:
@@ -20,8 +20,8 @@ def _c(col: Column | str) -> Column:
 
 
 def fold(col: Column | str) -> Column:
-    """Lower case with accents removed; null becomes the empty string."""
-    return F.translate(F.lower(F.coalesce(_c(col), F.lit(""))), ACCENTED, PLAIN)
+    """Lower case with accents removed, also those typed as marks of their own; null becomes the empty string."""
+    return F.regexp_replace(F.translate(F.lower(F.coalesce(_c(col), F.lit(""))), ACCENTED, PLAIN), r"\p{M}", "")
 
 
 def is_blank(col: Column | str) -> Column:

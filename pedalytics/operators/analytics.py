@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalytics.functions.joins import broadcast_if_small, one_row
+from pedalytics.functions.joins import one_row
 from pedalytics.functions.keys import whole_number
 from pedalytics.operators import segments
 from pedalytics.sources.tables import RetailTables
@@ -57,14 +57,14 @@ def _numeric_product_lines(t: RetailTables, *product_cols: str) -> DataFrame:
     """Distinct lines of distinct customer orders, joined to products by the numeric key."""
     o = t.orders_of("CustomerId", customer=True)
     lines = t.lines.withColumn("pnum", whole_number("ProductId"))
-    prod = broadcast_if_small(t.product.select(F.col("ProductID").alias("pnum"), *product_cols))
+    prod = t.product.select(F.col("ProductID").alias("pnum"), *product_cols)
     return o.join(lines, "OrderId").join(prod, "pnum")
 
 
 def category_spend_gross(t: RetailTables) -> DataFrame:
     """Sum of quantity × price per customer and category-table name."""
-    cats = broadcast_if_small(t.product_category.select(
-        F.col("CategoryID").alias("cnum"), "CategoryName"))
+    cats = t.product_category.select(
+        F.col("CategoryID").alias("cnum"), "CategoryName")
     j = (_numeric_product_lines(t, "ProductCategoryID")
          .withColumn("cnum", whole_number("ProductCategoryID")).join(cats, "cnum"))
     return (j.groupBy("CustomerId", "CategoryName")
@@ -124,11 +124,11 @@ def audit_line_totals(t: RetailTables, tolerance: float = 0.0001) -> DataFrame:
     """
     o = t.orders_of("CustomerId", "OrderNumber", customer=True)
     lines = t.lines.withColumn("pnum", whole_number("ProductId"))
-    prod = broadcast_if_small(t.product.select(
+    prod = t.product.select(
         F.col("ProductID").alias("pnum"), "ProductCategoryID",
-        whole_number("ProductCategoryID").alias("cnum")))
-    cats = broadcast_if_small(t.product_category.select(
-        F.col("CategoryID").alias("cnum"), "CategoryID", "CategoryName"))
+        whole_number("ProductCategoryID").alias("cnum"))
+    cats = t.product_category.select(
+        F.col("CategoryID").alias("cnum"), "CategoryID", "CategoryName")
     j = o.join(lines, "OrderId").join(prod, "pnum").join(cats, "cnum", "left")
     z = F.lit(0)
     calc = F.col("Quantity") * F.col("UnitPrice")
@@ -315,7 +315,7 @@ def order_total_percentiles(t: RetailTables, accuracy: int = 10_000) -> DataFram
 
 _O = "(SELECT DISTINCT * FROM retail_order)"
 _L = "(SELECT DISTINCT * FROM order_line)"
-_NUM = "CASE WHEN regexp_full_match(trim({c}), '[0-9]{{1,18}}') THEN CAST(trim({c}) AS BIGINT) END"
+_NUM = "CASE WHEN regexp_full_match(trim({c}), '[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
 
 CUSTOMER_ORDER_COUNTS_SQL = f"""
 SELECT CustomerId, COUNT(*) AS OrderCount FROM {_O} WHERE CustomerId IS NOT NULL GROUP BY CustomerId

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalytics.functions.joins import broadcast_if_small
 from pedalytics.operators import hierarchy, segments
 from pedalytics.sources.tables import RetailTables
 
@@ -41,7 +40,7 @@ def best_event_per_category(t: RetailTables, as_of, topics=None) -> DataFrame:
           .where(F.col("EventDate").isNotNull() & (F.col("EventDate") >= F.lit(as_of).cast("date")))
           .select(F.lower(F.trim("Topic")).alias("topic"), "EventId", "Title", "EventDate",
                   "Relevance"))
-    cand = ev.join(broadcast_if_small(cat_topics.select("CategoryName", "topic")), "topic")
+    cand = ev.join(cat_topics.select("CategoryName", "topic"), "topic")
     key = F.struct(
         F.col("Relevance").isNull().alias("rel_null"),
         (-F.col("Relevance")).alias("neg_rel"),
@@ -60,7 +59,7 @@ def segment_with_events(t: RetailTables, as_of, audience=None, topics=None) -> D
     best = best_event_per_category(t, as_of, topics).withColumnRenamed(
         "CategoryName", "FavoriteCategory")
     # At most one row per category name: bounded by the category table.
-    return seg.join(broadcast_if_small(best), "FavoriteCategory", "left")
+    return seg.join(best, "FavoriteCategory", "left")
 
 
 def match_events(t: RetailTables, as_of, audience=None, topics=None) -> DataFrame:
@@ -158,8 +157,8 @@ def match_events_sql(as_of: str) -> str:
     return f"""
 WITH RECURSIVE seg AS ({CUSTOMER_SEGMENT_SQL}),
 pc AS (SELECT CategoryID AS id, CategoryName AS name,
-         CASE WHEN regexp_full_match(trim(ParentCategoryId), '[0-9]{{1,18}}')
-              THEN CAST(trim(ParentCategoryId) AS BIGINT) END AS pid FROM product_category),
+         CASE WHEN regexp_full_match(trim(ParentCategoryId), '[0-9]+')
+              THEN TRY_CAST(trim(ParentCategoryId) AS BIGINT) END AS pid FROM product_category),
 e AS (SELECT pc.id, pc.name, CASE WHEN b.id IS NOT NULL THEN pc.pid END AS parent
       FROM pc LEFT JOIN pc b ON b.id = pc.pid),
 walk(start, cur, steps) AS (

@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalytics.functions.joins import broadcast_if_small
 from pedalytics.functions.keys import whole_number
 from pedalytics.sources.sinks import ensure_checkpoint_dir
 from pedalytics.sources.tables import RetailTables
@@ -63,7 +62,7 @@ def ancestor_pairs(edges: DataFrame, cut_every: int = CUT_EVERY) -> DataFrame:
         frontier = new
 
 
-def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_roots(nodes: DataFrame) -> DataFrame:
     """Root and step count of each node of (node, parent); null in or into a cycle.
 
     ``parent`` must name an existing node or be null. A node without parent
@@ -75,24 +74,20 @@ def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
         F.coalesce("parent", "node").alias("ptr"),
         F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("steps"),
         F.col("parent").isNull().alias("done")))
-    rounds = 0
+    state = _cut(state)
     while True:
         active = state.where(~F.col("done"))
         # A chain longer than the node count has looped; stop jumping then.
         if active.where(F.col("steps") <= n_nodes).isEmpty():
             break
-        if max_rounds is not None and rounds >= max_rounds:
-            break
         look = state.select(F.col("node").alias("p"), F.col("ptr").alias("p_ptr"),
                             F.col("steps").alias("p_steps"), F.col("done").alias("p_done"))
         jumped = (active.join(look, active.ptr == look.p)
                   .select("node", F.col("p_ptr").alias("ptr"),
                           (F.col("steps") + F.col("p_steps")).alias("steps"),
                           F.col("p_done").alias("done")))
-        state = state.where("done").unionByName(jumped)
-        rounds += 1
-        if rounds % CUT_EVERY == 0:
-            state = _cut(state)
+        # Every round uses the state several times, so it is stored each time.
+        state = _cut(state.where("done").unionByName(jumped))
     return state.select(
         "node",
         F.when(F.col("done"), F.col("ptr")).alias("root"),
@@ -158,7 +153,7 @@ def category_tree_spend(t: RetailTables) -> DataFrame:
     prod = t.product.select(F.col("ProductID").alias("pnum"),
                             whole_number("ProductCategoryID").alias("cat"))
     line_rev = (t.lines.select(whole_number("ProductId").alias("pnum"), "LineTotal")
-                .join(broadcast_if_small(prod), "pnum")
+                .join(prod, "pnum")
                 .groupBy("cat").agg(F.sum("LineTotal").alias("direct")))
     direct = (edges.select("node", "name")
               .join(line_rev.withColumnRenamed("cat", "node"), "node", "left"))
@@ -201,8 +196,8 @@ FROM e LEFT JOIN ends ON ends.start = e.id
 CATEGORY_TREE_SPEND_SQL = """
 WITH RECURSIVE pc AS (
   SELECT CategoryID AS id, CategoryName AS name,
-         CASE WHEN regexp_full_match(trim(ParentCategoryId), '[0-9]{1,18}')
-              THEN CAST(trim(ParentCategoryId) AS BIGINT) END AS pid
+         CASE WHEN regexp_full_match(trim(ParentCategoryId), '[0-9]+')
+              THEN TRY_CAST(trim(ParentCategoryId) AS BIGINT) END AS pid
   FROM product_category),
 e AS (SELECT pc.id, pc.name, CASE WHEN b.id IS NOT NULL THEN pc.pid END AS parent
       FROM pc LEFT JOIN pc b ON b.id = pc.pid),
@@ -217,11 +212,11 @@ cyc AS (SELECT DISTINCT node FROM pairs WHERE node = a),
 roots AS (SELECT id FROM e WHERE parent IS NULL),
 reach AS (SELECT node FROM pairs WHERE a IN (SELECT id FROM roots) UNION SELECT id FROM roots),
 lines AS (SELECT DISTINCT * FROM order_line),
-rev AS (SELECT CASE WHEN regexp_full_match(trim(p.ProductCategoryID), '[0-9]{1,18}')
-                    THEN CAST(trim(p.ProductCategoryID) AS BIGINT) END AS cat, SUM(l.LineTotal) AS r
+rev AS (SELECT CASE WHEN regexp_full_match(trim(p.ProductCategoryID), '[0-9]+')
+                    THEN TRY_CAST(trim(p.ProductCategoryID) AS BIGINT) END AS cat, SUM(l.LineTotal) AS r
         FROM lines l JOIN product p
-          ON CASE WHEN regexp_full_match(trim(l.ProductId), '[0-9]{1,18}')
-                  THEN CAST(trim(l.ProductId) AS BIGINT) END = p.ProductID
+          ON CASE WHEN regexp_full_match(trim(l.ProductId), '[0-9]+')
+                  THEN TRY_CAST(trim(l.ProductId) AS BIGINT) END = p.ProductID
         GROUP BY 1),
 direct AS (SELECT e.id, e.name, COALESCE(rev.r, 0) AS r FROM e LEFT JOIN rev ON rev.cat = e.id),
 below AS (SELECT pairs.a AS id, SUM(direct.r) AS r FROM pairs JOIN direct ON direct.id = pairs.node

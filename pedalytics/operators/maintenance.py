@@ -17,7 +17,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalytics.functions.joins import broadcast_if_small
 from pedalytics.functions.keys import decimal_text
 from pedalytics.sources.tables import RetailTables
 
@@ -268,14 +267,22 @@ def seeded_tables(lines: DataFrame) -> dict[str, DataFrame]:
 DISTINCT_STRIDE = 7919
 
 
-def seed_orders_distinct(t: RetailTables, seed, now, orders: int = 5) -> dict[str, DataFrame]:
+def _as_digits(text: str) -> Column:
+    """A text's bytes as three digits each, so that different texts stay different."""
+    return F.regexp_replace(F.array_join(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(F.hex(text)) - 1, F.lit(1)), F.lit(2)),
+        lambda i: F.lpad(F.conv(F.substring(F.hex(text), i, F.lit(2)), 16, 10), 3, "0")), ""), "[^0-9]", "")
+
+
+def seed_orders_distinct(t: RetailTables, seed, now, orders: int = 5, start: dt.date = dt.date(2026, 1, 1),
+                         days: int = 31) -> dict[str, DataFrame]:
     """Generate orders whose products are distinct within each order, from the priced pool.
 
-    Per order: a date in the 30 days up to ``now``, 1-5 lines (never more than
+    Per order: a date in the ``days`` from ``start`` on, 1-5 lines (never more than
     the pool size), quantity 1-5, the list price. Products are a hashed start
     plus ``k`` strides of a prime larger than the pool, modulo the pool size:
     distinct within the order without comparing pairs. The number is
-    ``SO-<yyyyMM>-<customer digits><order index>``, unique within the run.
+    ``SO-<yyyyMM of now>-<customer id in digits><order index>``, unique within the run.
     """
     pool = product_pool(t, "priced")
     size = pool.count()
@@ -284,14 +291,14 @@ def seed_orders_distinct(t: RetailTables, seed, now, orders: int = 5) -> dict[st
     o = cust.select("*", F.explode(F.sequence(F.lit(1), F.lit(int(orders)))).alias("k"))
     o = o.select(
         "*",
-        F.date_sub(F.to_date(now_ts), (draw(seed, "CustomerId", "k", purpose="date") % 30).cast("int"))
+        F.date_add(F.lit(start), (draw(seed, "CustomerId", "k", purpose="date") % int(days)).cast("int"))
         .alias("OrderDate"),
         F.least((draw(seed, "CustomerId", "k", purpose="lines") % 5 + 1), F.lit(size))
         .cast("int").alias("n_lines"),
         (draw(seed, "CustomerId", "k", purpose="start") % size).alias("start"))
     o = o.withColumn("OrderNumber", F.concat(
-        F.lit("SO-"), F.date_format("OrderDate", "yyyyMM"), F.lit("-"),
-        F.regexp_replace("CustomerId", "[^0-9]", ""), F.format_string("%03d", F.col("k"))))
+        F.lit("SO-"), F.date_format(now_ts, "yyyyMM"), F.lit("-"),
+        _as_digits("CustomerId"), F.lpad(F.col("k").cast("string"), len(str(int(orders))), "0")))
     ln = o.select("*", F.explode(F.sequence(F.lit(1), F.col("n_lines"))).alias("OrderLineNumber"))
     ln = ln.select(
         "*",
@@ -299,7 +306,7 @@ def seed_orders_distinct(t: RetailTables, seed, now, orders: int = 5) -> dict[st
         .cast("int").alias("pool_index"),
         (draw(seed, "CustomerId", "k", "OrderLineNumber", purpose="quantity") % 5 + 1)
         .cast("decimal(18,2)").alias("Quantity"))
-    ln = ln.join(broadcast_if_small(pool), "pool_index").select(
+    ln = ln.join(pool, "pool_index").select(
         "OrderNumber", "CustomerId", "OrderDate", "OrderLineNumber",
         decimal_text("ProductID").alias("ProductId"), "Quantity",
         F.col("ListPrice").alias("UnitPrice"),

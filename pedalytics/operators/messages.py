@@ -12,7 +12,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalytics.functions.joins import broadcast_if_small
 from pedalytics.functions.text import fold, is_blank
 
 # Intent phrases, in precedence order: the first label whose phrase occurs
@@ -95,7 +94,7 @@ def match_products(messages: DataFrame, product: DataFrame) -> DataFrame:
     p = p.withColumn("nw", _words(F.col("name"))).where(F.size("nw") > 0)
     p = p.withColumn("key", F.when(F.size("nw") == 1, F.col("nw")[0])
                      .otherwise(F.concat_ws(" ", F.col("nw")[0], F.col("nw")[1]))).drop("nw")
-    cand = (keys.join(broadcast_if_small(p), "key").drop("key").distinct()
+    cand = (keys.join(p, "key").drop("key").distinct()
             .join(q.select("MessageId", "t"), "MessageId"))
     pattern = F.concat(F.lit(r"(^|[^\p{L}\p{N}])\Q"), F.col("name"), F.lit(r"\E($|[^\p{L}\p{N}])"))
     hits = (cand.where(F.regexp(F.col("t"), pattern))

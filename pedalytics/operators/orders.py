@@ -56,7 +56,8 @@ def customer_orders(t: RetailTables, start=None, end=None) -> DataFrame:
 
 
 def _name_key(col):
-    return F.lower(F.trim(col))
+    """A full name without its case and without spaces at the ends of its parts."""
+    return F.regexp_replace(F.lower(F.trim(col)), " +", " ")
 
 
 def orders_by_name(t: RetailTables, names: Iterable[str] | DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def orders_by_name(t: RetailTables, names: Iterable[str] | DataFrame) -> DataFra
         .withColumn("k", _name_key(F.col("RequestedName")))
     c = t.retail_customer.select(
         "CustomerId", "FirstName", "LastName", "PrimaryEmail",
-        F.lower(F.concat(F.trim("FirstName"), F.lit(" "), F.trim("LastName"))).alias("k"))
+        _name_key(F.concat("FirstName", F.lit(" "), "LastName")).alias("k"))
     matched = req.join(c, "k").drop("k")
     o = t.orders_of("CustomerId", "OrderNumber", "OrderDate", "OrderTotal", customer=True)
     return matched.join(o, "CustomerId").select(

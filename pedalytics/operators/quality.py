@@ -80,7 +80,7 @@ def referential_integrity_report(t: RetailTables) -> DataFrame:
 
 # Reference SQL (DuckDB) over the raw tables, registered as views by name.
 
-_NUM = "CASE WHEN regexp_full_match(trim({c}), '[0-9]{{1,18}}') THEN CAST(trim({c}) AS BIGINT) END"
+_NUM = "CASE WHEN regexp_full_match(trim({c}), '[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
 
 
 def _rel_sql(name, child, ref, parent, pkey, key=None):

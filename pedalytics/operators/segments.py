@@ -13,7 +13,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalytics.functions.joins import broadcast_if_small
 from pedalytics.functions.keys import decimal_text
 from pedalytics.sources.tables import RetailTables
 
@@ -56,7 +55,7 @@ def product_by_text(t: RetailTables, *cols: str) -> DataFrame:
     of all lines, from becoming one hot shuffle partition.
     """
     p = t.product.select(decimal_text("ProductID").alias("ProductId"), *cols)
-    return broadcast_if_small(p)
+    return p
 
 
 def purchased_lines(t: RetailTables, start=None, end=None, *product_cols: str) -> DataFrame:
@@ -147,7 +146,7 @@ def buyers_of_category(t: RetailTables, categories: Iterable[str] | DataFrame,
     else:
         cats = t.spark.createDataFrame([(c,) for c in sorted(set(categories))], "CategoryName string")
     prod = t.product.select(decimal_text("ProductID").alias("ProductId"), "CategoryName")
-    prod = broadcast_if_small(prod.join(cats, "CategoryName", "left_semi"))
+    prod = prod.join(cats, "CategoryName", "left_semi")
     o = t.orders_of("CustomerId", "OrderDate", customer=True)
     cond = in_range(F.col("OrderDate"), start, end)
     if cond is not None:

@@ -85,4 +85,4 @@ def campaign_document_job(spark: SparkSession, root: str) -> DataFrame:
     doc = campaigns.campaign_document(emails, "Campaña de temporada", "2026-02-01T00:00:00Z",
                                       campaigns.chunks_for(emails, EMAILS_PER_DOCUMENT))
     path = campaigns.write_campaign_documents(doc, new_location(spark, "campaign"))
-    return spark.read.schema(doc.schema).json(path).orderBy("chunk")
+    return spark.read.schema(doc.schema).json(path).select(*doc.columns).orderBy("chunk")

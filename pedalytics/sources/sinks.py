@@ -8,7 +8,6 @@ which every executor can reach, and can be set with ``pedalytics.output.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -91,10 +90,15 @@ def write_json_lines(df: DataFrame, path: str) -> str:
     return path
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path for it.
+
+    It resolves every form in which Spark takes a path, with or without a scheme.
+    """
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = file_system(spark, path)
     return fs.exists(p)

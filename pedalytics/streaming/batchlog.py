@@ -17,13 +17,12 @@ any shared file system that Spark can write works.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalytics.sources.sinks import _exists
+from pedalytics.sources.sinks import _exists, file_system
 
 
 class BatchLog:
@@ -59,12 +58,21 @@ class BatchLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def latest(self, name: str, schema) -> DataFrame:
-        """Dataset ``name`` of the last committed attempt that wrote it."""
-        for _, a in reversed(self.attempts()):
-            if _exists(self.spark, f"{a}/{name}"):
-                return self.spark.read.schema(schema).parquet(f"{a}/{name}")
-        return self.spark.createDataFrame([], schema)
+    def latest(self, name: str, schema, before: int | None = None) -> DataFrame:
+        """Dataset ``name`` of the last committed batch, or of the one just before batch ``before``.
+
+        Every batch must write it. Only one marker is read.
+        """
+        if before is not None:
+            last = self._marker(before - 1)
+        else:
+            fs, folder = file_system(self.spark, f"{self.root}/_commits")
+            names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+            last = f"{self.root}/_commits/{max(names)}" if names else None
+        if last is None or not _exists(self.spark, last):
+            return self.spark.createDataFrame([], schema)
+        attempt = self.spark.read.schema("attempt string").json(last).first().attempt
+        return self.spark.read.schema(schema).parquet(f"{attempt}/{name}")
 
 
 def table_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -76,9 +84,9 @@ def table_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     r = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    if "://" not in path and os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return r.option("pathGlobFilter", name).parquet(folder)
+    fs, p = file_system(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return r.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return r.parquet(path)
 
 

@@ -20,15 +20,6 @@ into a small daily table (one row per calendar day) through a
 Without a watermark the state keeps every order and line key: that is what
 exact deduplication of arbitrarily late deliveries needs. It lives in the
 checkpointed state store (RocksDB on a cluster), partitioned by key.
-
-Where deliveries are known to arrive within a bound, ``max_lateness`` (an
-interval such as ``"30 days"``) bounds the state instead: both streams get a
-watermark on their load time, repeats are dropped with
-``dropDuplicatesWithinWatermark``, and a line pairs with its order only when
-their load times lie within the bound of each other, so Spark can evict
-keys the watermark has passed. The result equals the exact one whenever every
-repeat and every order-line pair arrives within the bound; rows later than
-that are dropped by the watermark.
 """
 
 from __future__ import annotations
@@ -43,27 +34,15 @@ from pedalytics.streaming.batchlog import BatchLog, table_stream, with_row_key
 DAILY_SCHEMA = "OrderDate date, orders bigint, revenue decimal(28,2)"
 
 
-def daily_deltas(orders: DataFrame, lines: DataFrame, max_lateness: str | None = None
-                 ) -> DataFrame:
+def daily_deltas(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per-day deltas (``OrderDate``, ``orders``, ``revenue``) from two streams."""
-    o = orders.select("OrderId", "OrderDate",
-                      F.col("GoldLoadTimestamp").cast("timestamp").alias("o_load"))
+    o = orders.select("OrderId", "OrderDate").dropDuplicates(["OrderId"])
     ln = (with_row_key(lines, [f.name for f in ORDER_LINE.fields])
-          .select("row_key", F.col("OrderId").alias("line_order"), "LineTotal",
-                  F.col("GoldLoadTimestamp").try_cast("timestamp").alias("l_load")))
-    on = o.OrderId == ln.line_order
-    if max_lateness is None:
-        o = o.dropDuplicates(["OrderId"])
-        ln = ln.dropDuplicates(["row_key"])
-    else:
-        bound = F.expr(f"INTERVAL {max_lateness}")
-        o = o.withWatermark("o_load", max_lateness).dropDuplicatesWithinWatermark(["OrderId"])
-        ln = ln.withWatermark("l_load", max_lateness).dropDuplicatesWithinWatermark(["row_key"])
-        on = (o.OrderId == ln.line_order) & ln.l_load.between(o.o_load - bound, o.o_load + bound)
+          .select("row_key", F.col("OrderId").alias("line_order"), "LineTotal").dropDuplicates(["row_key"]))
     new_orders = o.where(F.col("OrderDate").isNotNull()).select(
         "OrderDate", F.lit(1).cast("long").alias("orders"),
         F.lit(0).cast("decimal(28,2)").alias("revenue"))
-    pairs = (o.join(ln, on)
+    pairs = (o.join(ln, o.OrderId == ln.line_order)
              .where(F.col("OrderDate").isNotNull())
              .select("OrderDate", F.lit(0).cast("long").alias("orders"),
                      F.coalesce("LineTotal", F.lit(0)).cast("decimal(28,2)").alias("revenue")))
@@ -75,7 +54,7 @@ def fold_deltas(batch: DataFrame, batch_id: int, log: BatchLog) -> None:
     if log.committed(batch_id):
         return
     spark = batch.sparkSession
-    prev = log.latest("daily", DAILY_SCHEMA)
+    prev = log.latest("daily", DAILY_SCHEMA, before=batch_id)
     d = batch.groupBy("OrderDate").agg(F.sum("orders").alias("d_orders"),
                                        F.sum("revenue").alias("d_revenue"))
     z = F.lit(0)
@@ -93,17 +72,12 @@ def fold_deltas(batch: DataFrame, batch_id: int, log: BatchLog) -> None:
 
 def start_daily_sales(spark: SparkSession, orders_source: str, lines_source: str, out: str,
                       checkpoint: str, available_now: bool = True, interval: str = "1 minute",
-                      max_files: int | None = None, max_lateness: str | None = None
-                      ) -> StreamingQuery:
-    """Start maintaining the daily table at ``out`` from the two table streams.
-
-    ``max_lateness`` bounds the state (see the module notes); by default
-    every key is kept and the result is exact for any delay.
-    """
+                      max_files: int | None = None) -> StreamingQuery:
+    """Start maintaining the daily table at ``out`` from the two table streams."""
     log = BatchLog(spark, out)
     orders = table_stream(spark, orders_source, RETAIL_ORDER, max_files)
     lines = table_stream(spark, lines_source, ORDER_LINE, max_files)
-    w = (daily_deltas(orders, lines, max_lateness).writeStream.outputMode("append")
+    w = (daily_deltas(orders, lines).writeStream.outputMode("append")
          .option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: fold_deltas(df, bid, log)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)

@@ -1,8 +1,8 @@
 """Streaming statements: render requests as they arrive, one file per request.
 
-Redeliveries are dropped by ``dropDuplicates("request_id")``, whose state
-Spark checkpoints, so a request id is handled in exactly one micro-batch:
-the one holding its earliest delivery. Each micro-batch then parses,
+Of the deliveries of a request in one micro-batch the earliest counts, and
+requests that an earlier micro-batch has published are left out, so each is
+handled once. Each micro-batch then parses,
 renders and publishes through a :class:`BatchLog`, which makes the files,
 manifest, quarantine and result rows of a batch appear exactly once even
 when Spark replays the batch after a restart.
@@ -26,11 +26,12 @@ QUARANTINE_SCHEMA = "request_id string, received_at timestamp_ntz, body string,
 
 
 def publish_batch(batch: DataFrame, batch_id: int, log: BatchLog, issued_on) -> None:
-    """Parse, render and publish one micro-batch of first deliveries."""
+    """Parse, render and publish the new requests of one micro-batch."""
     if log.committed(batch_id):
         return
     attempt = log.new_attempt(batch_id)
-    judged = R.judge_requests(R.earliest_deliveries(batch)).persist()
+    done = log.read("result", RESULT_SCHEMA).select("request_id")
+    judged = R.judge_requests(R.earliest_deliveries(batch).join(done, "request_id", "left_anti")).persist()
     lines = R.request_lines(judged)
     pages = R.render_statements(lines, issued_on)
     pages.write.mode("errorifexists").parquet(f"{attempt}/pages")
@@ -53,7 +54,7 @@ def start_statements(spark: SparkSession, source: str, out: str, checkpoint: str
                      interval: str = "30 seconds", max_files: int | None = None) -> StreamingQuery:
     """Start rendering the request table at ``source`` into ``out``."""
     log = BatchLog(spark, out)
-    reqs = table_stream(spark, source, REPORT_REQUEST, max_files).dropDuplicates(["request_id"])
+    reqs = table_stream(spark, source, REPORT_REQUEST, max_files)
     w = (reqs.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: publish_batch(df, bid, log, issued_on)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)

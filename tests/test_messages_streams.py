@@ -148,10 +148,8 @@ def test_statement_stream_handles_redelivery_once(spark, data_dir, scratch):
     assert sorted(m.request_id for m in manifest) == sorted(got)
 
 
-@pytest.mark.parametrize("max_lateness", [None, "3650 days"])
-def test_daily_sales_stream_counts_late_and_repeated_rows_once(spark, data_dir, scratch,
-                                                               max_lateness):
-    # A bound longer than any gap in the tables must give the exact result too.
+@pytest.mark.parametrize("scheme", ["", "file:"])
+def test_daily_sales_stream_counts_late_and_repeated_rows_once(spark, data_dir, scratch, scheme):
     o_src, l_src = f"{data_dir}/odd/retail_order.parquet", f"{data_dir}/odd/order_line.parquet"
     o_parts = split_table(o_src, f"{scratch}/so", "orders", 3, "GoldLoadTimestamp")
     l_parts = split_table(l_src, f"{scratch}/sl", "lines", 3, "GoldLoadTimestamp")
@@ -161,33 +159,16 @@ def test_daily_sales_stream_counts_late_and_repeated_rows_once(spark, data_dir,
     # Lines arrive a step ahead of their orders.
     _move_in(l_parts[:2], ll)
     _move_in(o_parts[:1], lo)
-    daily_sales.start_daily_sales(spark, lo, ll, f"{scratch}/out", f"{scratch}/ck", max_files=1,
-                                  max_lateness=max_lateness).awaitTermination()
+    daily_sales.start_daily_sales(spark, lo, ll, f"{scheme}{scratch}/out", f"{scratch}/ck", max_files=1).awaitTermination()
     _move_in(l_parts[2:], ll)
     _move_in(o_parts[1:], lo)
-    daily_sales.start_daily_sales(spark, lo, ll, f"{scratch}/out", f"{scratch}/ck", max_files=1,
-                                  max_lateness=max_lateness).awaitTermination()
-    got = daily_sales.read_daily_sales(spark, f"{scratch}/out")
+    daily_sales.start_daily_sales(spark, lo, ll, f"{scheme}{scratch}/out", f"{scratch}/ck", max_files=1).awaitTermination()
+    got = daily_sales.read_daily_sales(spark, f"{scheme}{scratch}/out")
     want = daily_sales.daily_sales_at_rest(spark.read.schema(RETAIL_ORDER).parquet(o_src),
                                            spark.read.schema(ORDER_LINE).parquet(l_src))
     assert bag(got.collect()) == bag(want.select(*got.columns).collect())
 
 
-def test_lateness_bound_evicts_daily_sales_state(spark, data_dir, scratch):
-    o_src, l_src = f"{data_dir}/odd/retail_order.parquet", f"{data_dir}/odd/order_line.parquet"
-    kept = {}
-    for mode, bound in (("exact", None), ("bounded", "1 day")):
-        lo, ll = f"{scratch}/{mode}/lo", f"{scratch}/{mode}/ll"
-        split_table(o_src, lo, "orders", 4, "GoldLoadTimestamp")
-        split_table(l_src, ll, "lines", 4, "GoldLoadTimestamp")
-        q = daily_sales.start_daily_sales(spark, lo, ll, f"{scratch}/{mode}/out",
-                                          f"{scratch}/{mode}/ck", max_files=1, max_lateness=bound)
-        q.awaitTermination()
-        kept[mode] = sum(op["numRowsTotal"] for op in q.lastProgress["stateOperators"])
-    # Loads span years, so a one-day bound lets Spark drop almost every key.
-    assert kept["bounded"] < kept["exact"] / 4
-
-
 def test_approximate_buyers_within_five_percent(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     approx = {(r.month, r.CategoryName): r.buyers
