@@ -16,8 +16,8 @@ from functools import lru_cache
 import numpy as np
 
 ID = np.dtype("<u4")
-#: Words remembered by a process, about 100 MB; further words are encoded each time.
-CACHED_WORDS = 500_000
+#: Words remembered by a process, about 300 MB; further words are encoded each time.
+CACHED_WORDS = 1_500_000
 CACHED_LENGTH = 64
 _CUT = re.compile(r" (?=\S)")
 
@@ -34,6 +34,10 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + k) for k, b in enumerate(others)}
 
 
+class _Spaced(Exception):
+    """White space follows the space before a piece, so the text is not split there."""
+
+
 class Encoder(dict):
     """Maps what follows a space to the bytes of its ids, little-endian and unsigned."""
 
@@ -53,10 +57,15 @@ class Encoder(dict):
 
     def _word(self, word: str) -> bytes:
         """Ids of letters alone, with or without a space before them, which are never split."""
-        letters = word.encode().decode("latin-1").translate(self.letters)
+        if word.isascii():
+            letters = word.replace(" ", self.letters[32])
+        else:
+            letters = word.encode().decode("latin-1").translate(self.letters)
         return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
+        if piece[0].isspace():
+            raise _Spaced
         if piece.isalpha():
             ids = self._word(" " + piece)
         elif piece[-1] in self.marks and piece[:-1].isalpha():
@@ -74,6 +83,12 @@ class Encoder(dict):
         """Ids of a whole text; none for a null or empty one."""
         if not text:
             return b""
+        first, *rest = text.split(" ")
+        if first and "" not in rest:
+            try:
+                return self._encode(first) + b"".join(map(self.__getitem__, rest))
+            except _Spaced:
+                pass
         first, *rest = _CUT.split(text)
         return self._encode(first) + b"".join(map(self.__getitem__, rest))
 
