@@ -15,9 +15,9 @@ def _hang(pairs: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """The component of every node that has an edge: ``node``, ``root``.
+    """The component of every node that has an edge, other than the roots: ``node``, ``root``.
 
-    ``edges`` has columns ``a`` and ``b``, nodes that can be ordered; ``root``
+    ``edges`` has columns ``a`` and ``b``, nodes that can be ordered; the root
     is the component's least node. Edges are rehung in turns, larger
     neighbours then smaller ones, onto the least neighbour until every node
     hangs from its root, which takes about as many turns as the logarithm of

@@ -67,7 +67,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = column.buffers()[2]
-    return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
+    return np.frombuffer(data, np.uint8)[:offsets[-1]] if data else np.zeros(0, np.uint8), offsets
 
 
 def chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:

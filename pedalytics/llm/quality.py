@@ -28,15 +28,15 @@ SYMBOLS = "#*$%&|<>"
 #: Estimation ends when no probability moves by more than this.
 TOLERANCE = 1e-5
 
-#: Rule: the measure it looks at, then what is good and what is bad; between the two it abstains.
-RULES: dict[str, tuple[Column, Callable[[Column], Column], Callable[[Column], Column]]] = {
-    "length": (F.col("n_words"), lambda x: x >= 50, lambda x: x < 20),
-    "word_length": (F.col("word_chars") / F.col("n_words"), lambda x: x.between(3, 10), lambda x: ~x.between(2, 14)),
-    "symbols": (F.col("n_symbols") / F.col("n_words"), lambda x: x < 0.02, lambda x: x > 0.1),
-    "repeated_lines": (F.col("n_dup_lines") / F.col("n_lines"), lambda x: x < 0.05, lambda x: x > 0.3),
-    "repeated_words": (F.col("n_repeat_words") / F.col("n_words"), lambda x: x < 0.05, lambda x: x > 0.15),
-    "punctuation": (F.col("n_marks") / F.col("word_chars"), lambda x: x < 0.05, lambda x: x > 0.1),
-    "shouting": ((F.col("n_capitals") + F.col("n_shouts")) / F.col("word_chars"), lambda x: x < 0.1, lambda x: x > 0.3),
+#: Rule: when it votes for good text and when for bad; otherwise it abstains.
+RULES = {
+    "length": ("n_words >= 50", "n_words < 20"),
+    "word_length": ("word_chars / n_words between 3 and 10", "word_chars / n_words not between 2 and 14"),
+    "symbols": ("n_symbols / n_words < 0.02", "n_symbols / n_words > 0.1"),
+    "repeated_lines": ("n_dup_lines / n_lines < 0.05", "n_dup_lines / n_lines > 0.3"),
+    "repeated_words": ("n_repeat_words / n_words < 0.05", "n_repeat_words / n_words > 0.15"),
+    "punctuation": ("n_marks / word_chars < 0.05", "n_marks / word_chars > 0.1"),
+    "shouting": ("(n_capitals + n_shouts) / word_chars < 0.1", "(n_capitals + n_shouts) / word_chars > 0.3"),
 }
 
 
@@ -140,7 +140,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     null or empty text has no words and fails. Other columns are ignored.
     """
     measured = measures(docs, id_col, text_col)
-    vote = {rule: F.when(good(x), True).when(bad(x), False) for rule, (x, good, bad) in RULES.items()}
+    vote = {rule: F.when(F.expr(good), True).when(F.expr(bad), False) for rule, (good, bad) in RULES.items()}
     # With ANSI errors on, nothing may be divided by a count of 0 words.
     voted = saved(measured.withColumns({rule: F.when(F.col("n_words") > 0, v) for rule, v in vote.items()}), "quality-votes")
     patterns = voted.where("n_words > 0").groupBy(*RULES).agg(F.count("*").alias("n")).collect()

@@ -239,7 +239,7 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _stretches(texts: DataFrame) -> DataFrame:
     """All repeated stretches of each document: ``_in``, its id, and ``_stretches`` with the version of the text they are of."""
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 6 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sized = saved(texts.select("doc_id", F.xxhash64("text").alias("version"), F.octet_length("text").cast("bigint").alias("end")), "texts")
     first = sized.groupBy("version").agg(F.min("doc_id").alias("first_id"))
     shared = saved(_shared_names(texts, buckets), "shared-names")
