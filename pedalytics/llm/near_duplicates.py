@@ -19,6 +19,11 @@ near duplicate and gets no long signature.
 Large groups of copies: equal sets are one class from the start. A first pass
 links each class to one central class under the same postings instead of to
 all; the second pass compares only classes that the first left apart.
+
+Crowds of texts that quote one long passage and are nearly, but not quite, alike
+stay apart. Linked sets of a and b shingles share at least 3/7 (a + b). If the
+central class of either holds fewer of its shingles, the two also share some that
+this class lacks, and are found by those instead of by the passage.
 """
 
 from __future__ import annotations
@@ -71,15 +76,16 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Long signature and distinct shingles of each document."""
+    """Size, long signature and distinct shingles of each document."""
     for batch in batches:
         signatures, sets = [], []
         for _, bounds, hashes in shingles(batch.column("text")):
             signatures += [row.tobytes() for row in _sketch(bounds, hashes, COORDINATES)]
             sets += [np.unique(hashes[bounds[i]:bounds[i + 1]]).tobytes() for i in range(len(bounds) - 1)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(signatures, pa.binary()), pa.array(sets, pa.binary())],
-            ["doc_id", "signature", "shingles"])
+            [batch.column("doc_id"), pa.array([len(own) // 8 for own in sets], pa.int64()),
+             pa.array(signatures, pa.binary()), pa.array(sets, pa.binary())],
+            ["doc_id", "size", "signature", "shingles"])
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,6 +122,42 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each ``b`` is linked to its central ``a``; if ``a`` holds too few of its shingles, the others."""
+    for batch in batches:
+        linked, outside = [], []
+        for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b")):
+            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            rest = np.setdiff1d(b, a, assume_unique=True)
+            linked.append(100 * (len(b) - len(rest)) >= PERCENT * (len(a) + len(rest)))
+            outside.append(rest.tobytes() if (100 + PERCENT) * (len(b) - len(rest)) < 2 * PERCENT * len(b) else None)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(outside, pa.binary())],
+            ["a", "b", "linked", "outside"])
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each document, with what is known of the document."""
+    for batch in batches:
+        for i, own in enumerate(batch.column("token")):
+            own = np.frombuffer(own.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own), *(pa.array(np.full(len(own), column[i].as_py())) for column in batch.columns[1:])],
+                batch.schema.names)
+
+
+def _apart(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs under one token that are in different groups and that ``held`` allows to be linked."""
+    a, b = (side.select("token", *(F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "size", "held", "root")))
+            for side, end in ((left, "a"), (right, "b")))
+    return a.join(b, "token").where("doc_id_a != doc_id_b and root_a != root_b")
+
+
+def _enough(shared: str) -> str:
+    """Whether two sets that share at most so many shingles can be linked."""
+    return f"{100 + PERCENT} * ({shared}) >= {PERCENT} * (size_a + size_b)"
+
+
 def _with_both(pairs: DataFrame, side: DataFrame, column: str) -> DataFrame:
     for end in ("a", "b"):
         pairs = pairs.join(side.select(F.col("doc_id").alias(end), F.col(column).alias(f"{column}_{end}")), end)
@@ -152,7 +194,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     short = named.join(classes, "set_name").where("doc_id = first_id").dropDuplicates(["doc_id"])
     likely = _shared_tokens(short, SHORT_LEAST_MATCHES).select("doc_id")
     sets = saved(docs.join(likely, "doc_id").dropDuplicates(["doc_id"])
-                 .mapInArrow(_sets, "doc_id long, signature binary, shingles binary"), "shingles")
+                 .mapInArrow(_sets, "doc_id long, size long, signature binary, shingles binary"), "shingles")
 
     # Values that one document alone has are its rarest and take up the prefix first.
     prefix = F.slice("shared", F.lit(1), F.size("shared") - (LEAST_MATCHES - 1))
@@ -166,15 +208,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spokes = posts.join(hubs, "token").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
     nearest = (_with_both(spokes, sets, "signature").mapInArrow(_matches, "a long, b long, n long")
                .groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", "b"))
-    links = saved(_with_both(nearest, sets, "shingles").mapInArrow(_confirmed, "a long, b long"), "links")
+    nearest = saved(_with_both(nearest, sets, "shingles").mapInArrow(
+        _compared, "a long, b long, linked boolean, outside binary"), "nearest")
+    links = nearest.where("linked").select("a", "b")
 
     groups = components(links)
-    grouped = posts.join(groups, posts.doc_id == groups.node, "left").select(
-        "token", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    grouped = (posts.join(groups, posts.doc_id == groups.node, "left").join(sets.select("doc_id", "size"), "doc_id")
+               .select("token", "doc_id", "size", F.coalesce("root", "doc_id").alias("root")))
     mixed = grouped.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     apart = saved(grouped.join(mixed.select("token"), "token"), "apart")
-    left, right = (apart.toDF("token", end, f"root_{end}") for end in ("a", "b"))
-    pairs = left.join(right, "token").where("a < b and root_a != root_b").select("a", "b").distinct()
+    crowd = nearest.where("outside is not null").select(F.col("b").alias("doc_id"), "outside")
+    held = F.col("size") - F.coalesce(F.expr("octet_length(outside) div 8"), F.lit(0))
+    apart = apart.join(crowd, "doc_id", "left").withColumn("held", held).drop("outside")
+    by_passage = _apart(apart, apart).where("doc_id_a < doc_id_b").where(_enough("least(held_a, held_b)"))
+
+    known = apart.select("doc_id", "size", "held", "root").distinct()
+    listed = "token long, doc_id long, size long, held long, root long"
+    outside = crowd.join(known, "doc_id").select(
+        F.col("outside").alias("token"), "doc_id", "size", "held", "root").mapInArrow(_listed, listed)
+    inside = sets.select("doc_id", F.col("shingles").alias("token")).join(known, "doc_id").select(
+        "token", "doc_id", "size", "held", "root").mapInArrow(_listed, listed)
+    by_rest = (_apart(outside, inside).where(_enough("least(size_a, size_b)"))
+               .groupBy("doc_id_a", "doc_id_b", "size_a", "size_b", "held_a").agg(F.count("*").alias("n"))
+               .where(_enough("held_a + n")))
+    pairs = (by_passage.select("doc_id_a", "doc_id_b").union(by_rest.select("doc_id_a", "doc_id_b"))
+             .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
     more = saved(_with_both(pairs, sets, "signature").mapInArrow(_matches, "a long, b long, n long"), "pairs")
     rest = _with_both(more.select("a", "b"), sets, "shingles").mapInArrow(_confirmed, "a long, b long")
 

@@ -61,8 +61,21 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(docs, nothing):
-    rows = corpus()
+def crowd() -> list[tuple]:
+    """Texts that quote one long passage: some nearly alike, most not quite, a few alike in their own part too."""
+    passage, r, texts = prose(98, 150), random.Random(5), []
+    for k in range(60):
+        own = prose(1000 + k, r.randint(10, 50))
+        texts.append([*own, *passage])
+        if k % 6 == 0:
+            texts += [[*own, *passage[:140 - k]], [*own[:-3], "other", *passage, "end"]]
+    texts.append(passage[:130])
+    return [(k * 7 % 97, " ".join(t), "en", 1, "b", "k") for k, t in enumerate(texts)]
+
+
+@pytest.mark.parametrize("rows", [corpus(), crowd()], ids=["mixed", "crowd"])
+def test_near_duplicates_equal_brute_force(spark, nothing, rows):
+    docs = spark.createDataFrame(rows, DOCS).repartition(5)
     sets = {doc: shingle_set(text) for doc, text, *_ in rows}
     root = {doc: doc for doc in sets}
 
