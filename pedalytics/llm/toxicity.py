@@ -29,7 +29,7 @@ EXAMPLES = 2_000
 #: Most terms, and how strongly (chi squared) and how often they must go with a label.
 TERMS, LEAST_CHI, LEAST_COUNT = 5_000, 15.0, 5
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 256
 PREFIX = 4
 #: Votes of the average document that every score starts from.
 PRIOR_VOTES = 0.5
@@ -37,11 +37,12 @@ TOXIC_FROM = 0.7
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def _parts(text: str | None) -> Iterator[str]:
-    """Words and word starts of a text, lower-cased, as often as they stand in it."""
-    words = _WORD.findall((text or "").lower())
-    yield from words
-    yield from (word[:PREFIX] + "~" for word in words)
+def _parts(text: str | None) -> dict[str, int]:
+    """Words and word starts of a text, lower-cased, and how often they stand in it."""
+    counts = Counter(_WORD.findall((text or "").lower()))
+    for word, n in list(counts.items()):
+        counts[word[:PREFIX] + "~"] += n
+    return counts
 
 
 def _often(counts: dict[str, int]) -> Iterator[str]:
@@ -57,7 +58,7 @@ def choose_terms(texts: list[str | None], toxic: np.ndarray) -> list[str]:
     """The terms whose presence goes most strongly with toxic texts."""
     counts = (Counter(), Counter())
     for text, label in zip(texts, toxic):
-        counts[int(label)].update(_often(Counter(_parts(text))))
+        counts[int(label)].update(_often(_parts(text)))
     n0, n1 = int((toxic == 0).sum()), int((toxic == 1).sum())
     chosen = []
     for term, a in counts[1].items():
@@ -75,13 +76,13 @@ class Terms:
 
     def __init__(self, terms: list[str]):
         self.number = {term: k for k, term in enumerate(terms)}
-        self.parts = {part: part for part in (term.split(" ")[0] for term in terms)}
+        self.parts = {term.split(" ")[0] for term in terms}
 
     def of(self, text: str | None) -> list[int]:
         """Numbers, rising, of the chosen terms that stand in a text."""
-        counts = Counter(map(self.parts.get, _parts(text)))
-        counts.pop(None, None)
-        return sorted(self.number[term] for term in _often(counts) if term in self.number)
+        counts = _parts(text)
+        found = {part: counts[part] for part in self.parts.intersection(counts)}
+        return sorted(self.number[term] for term in _often(found) if term in self.number)
 
 
 class Examples:
