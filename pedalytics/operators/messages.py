@@ -78,9 +78,7 @@ def match_products(messages: DataFrame, product: DataFrame) -> DataFrame:
     confirmed with a whole-word regular expression. A message naming nothing
     gives one row with ``found`` false.
     """
-    labelled = label_intents(messages)
-    q = (messages.join(labelled.where(F.col("label") == "product").select("MessageId"), "MessageId",
-                       "left_semi")
+    q = (messages.where(F.col("MessageId").isNotNull() & (intent_label(F.col("Text")) == "product"))
          .select("MessageId", fold("Text").alias("t")))
     w = q.select("MessageId", "t", _words(F.col("t")).alias("w"))
     pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("w") - 1, F.lit(1))),
@@ -100,14 +98,9 @@ def match_products(messages: DataFrame, product: DataFrame) -> DataFrame:
     hits = (cand.where(F.regexp(F.col("t"), pattern))
             .select("MessageId", "ProductID", "ProductName", "CategoryName", "ListPrice",
                     "ProductStatus").distinct())
-    found = hits.withColumn("found", F.lit(True))
-    none = (q.select("MessageId").join(hits.select("MessageId"), "MessageId", "left_anti")
-            .select("MessageId", F.lit(False).alias("found"),
-                    *[F.lit(None).cast(p.schema[c].dataType).alias(c)
-                      for c in ("ProductID", "ProductName", "CategoryName", "ListPrice", "ProductStatus")]))
-    cols = ["MessageId", "found", "ProductID", "ProductName", "CategoryName", "ListPrice",
-            "ProductStatus"]
-    return found.select(*cols).unionByName(none.select(*cols))
+    return (q.select("MessageId").distinct().join(hits.withColumn("hit", F.lit(True)), "MessageId", "left")
+            .select("MessageId", F.coalesce("hit", F.lit(False)).alias("found"), "ProductID", "ProductName",
+                    "CategoryName", "ListPrice", "ProductStatus"))
 
 
 DEFAULT_SUBJECT = "Latest chat update"
@@ -180,7 +173,7 @@ h AS (SELECT DISTINCT m.MessageId, p.ProductID, p.ProductName, p.CategoryName, p
         AND regexp_matches(m.t, '(^|[^\\pL\\pN])\\Q' || p.name || '\\E($|[^\\pL\\pN])'))
 SELECT MessageId, TRUE AS found, ProductID, ProductName, CategoryName, ListPrice, ProductStatus FROM h
 UNION ALL
-SELECT MessageId, FALSE, NULL, NULL, NULL, NULL, NULL FROM m WHERE MessageId NOT IN (SELECT MessageId FROM h)
+SELECT DISTINCT MessageId, FALSE, NULL, NULL, NULL, NULL, NULL FROM m WHERE MessageId NOT IN (SELECT MessageId FROM h)
 """
 
 

@@ -136,14 +136,12 @@ def order_ledger(t: RetailTables, start=None, end=None) -> DataFrame:
                            "InvoiceStatus")
     lines = t.lines.select("OrderId", "OrderLineNumber", "ProductId", "Quantity", "UnitPrice")
     pay = t.payment.where(F.col("InvoiceId").isNotNull()).select(
-        "InvoiceId", "PaymentId", "PaymentDate", "PaymentAmount", "PaymentMethod")
+        F.col("InvoiceId").alias("paid_invoice"), "PaymentId", "PaymentDate", "PaymentAmount", "PaymentMethod")
     j = o.join(lines, "OrderId", "left").join(inv, "OrderId", "left")
-    # Orders without an invoice have a null key; hashing would send them all
-    # to one shuffle partition, so they skip the payment join instead.
-    pay_cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in pay.schema.fields
-                if f.name != "InvoiceId"]
-    j = (j.where(F.col("InvoiceId").isNotNull()).join(pay, "InvoiceId", "left")
-         .unionByName(j.where(F.col("InvoiceId").isNull()).select("*", *pay_cols)))
+    # Orders without an invoice would all hash to one shuffle partition, so
+    # each gets a key of its own that no invoice has.
+    key = F.coalesce("InvoiceId", F.concat(F.lit("\0"), "OrderId"))
+    j = j.withColumn("invoice_key", key).join(pay, F.col("invoice_key") == F.col("paid_invoice"), "left")
     return j.select(
         "CustomerId", "OrderId", "OrderNumber", "OrderDate", "OrderStatus", "OrderTotal",
         "InvoiceId", "InvoiceNumber", "InvoiceDate", "TotalAmount", "InvoiceStatus",

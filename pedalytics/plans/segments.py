@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalytics.operators import campaigns, segments
+from pedalytics.operators import audiences, campaigns, segments
 from pedalytics.sources.sinks import new_location, write_json_lines, write_table
 from pedalytics.sources.tables import load_tables
 
@@ -37,6 +37,13 @@ def customer_segment_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(seg.schema).json(path)
 
 
+def segments_from_sql_job(spark: SparkSession, root: str) -> DataFrame:
+    """The segments that marketers' own SQL statements select, exported as JSON lines and read back."""
+    statements = spark.read.parquet(f"{root}/marketer_text.parquet").where("Kind = 'sql'").select(
+        F.col("TextKey").alias("QueryKey"), F.col("Text").alias("sql"))
+    return audiences.segments_from_sql(spark, root, statements, new_location(spark, "sql-segments"))
+
+
 def rfm_segments_job(spark: SparkSession, root: str) -> DataFrame:
     """Recency, frequency and value scores with a segment name for every buyer.
 
