@@ -47,8 +47,7 @@ def top_customers_by_orders(t: RetailTables, top: int = 5) -> DataFrame:
 
 def order_date_span(t: RetailTables) -> DataFrame:
     """Earliest and latest order date of every customer row (nulls without dated orders)."""
-    span = (t.orders_of("CustomerId", "OrderDate", customer=True)
-            .groupBy("CustomerId")
+    span = (t.retail_order.where("CustomerId IS NOT NULL").groupBy("CustomerId")
             .agg(F.min("OrderDate").alias("MinOrderDate"), F.max("OrderDate").alias("MaxOrderDate")))
     return t.retail_customer.select("CustomerId").join(span, "CustomerId", "left")
 
@@ -105,7 +104,7 @@ def boundary_orders(t: RetailTables) -> DataFrame:
 
 def oldest_newest_order(t: RetailTables) -> DataFrame:
     """The oldest order (lowest id on the first date) and the newest (highest id on the last)."""
-    o = t.orders_of("CustomerId", "OrderDate").where(F.col("OrderDate").isNotNull())
+    o = t.retail_order.where(F.col("OrderDate").isNotNull())
     ext = o.agg(
         F.min(F.struct("OrderDate", "OrderId", "CustomerId")).alias("old"),
         F.max(F.struct("OrderDate", "OrderId", "CustomerId")).alias("new"),
@@ -285,9 +284,10 @@ def approx_buyers_per_category_month(t: RetailTables, lg_k: int = 14) -> DataFra
     error about 0.8 % at lg_k = 14) as it grows, which keeps estimates well
     inside 5 %. Sketches merge map-side; no group's ids are ever gathered.
     """
-    o = (t.orders_of("CustomerId", "OrderDate", customer=True)
-         .where(F.col("OrderDate").isNotNull()))
-    j = (o.join(t.lines.select("OrderId", "ProductId"), "OrderId")
+    # Repeated rows don't change a distinct count, so they are left in.
+    o = (t.retail_order.where("CustomerId IS NOT NULL AND OrderDate IS NOT NULL")
+         .select("OrderId", "CustomerId", "OrderDate"))
+    j = (o.join(t.order_line.select("OrderId", "ProductId"), "OrderId")
          .join(segments.product_by_text(t, "CategoryName"), "ProductId"))
     return (j.groupBy(F.trunc("OrderDate", "month").alias("month"), "CategoryName")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("CustomerId", lg_k))

@@ -157,8 +157,7 @@ def latest_order(t: RetailTables) -> DataFrame:
     A ``max`` over a struct led by the ranking keys: an aggregate with a
     map-side combine, so the busiest customer costs no more than any other.
     """
-    o = t.orders_of("CustomerId", "OrderNumber", "OrderDate", "OrderStatus", "OrderTotal",
-                    customer=True).where(F.col("OrderDate").isNotNull())
+    o = t.retail_order.where("CustomerId IS NOT NULL AND OrderDate IS NOT NULL")
     best = o.groupBy("CustomerId").agg(F.max(F.struct(
         "OrderDate", "OrderId", "OrderNumber", "OrderStatus", "OrderTotal")).alias("b"))
     return best.select("CustomerId", "b.OrderId", "b.OrderNumber", "b.OrderDate",

@@ -157,8 +157,7 @@ def buyers_of_category(t: RetailTables, categories: Iterable[str] | DataFrame,
 
 def lapsed_customers(t: RetailTables, as_of, days: int) -> DataFrame:
     """Customers whose latest dated order is strictly before ``as_of - days``."""
-    last = (t.orders_of("CustomerId", "OrderDate", customer=True)
-            .where(F.col("OrderDate").isNotNull())
+    last = (t.retail_order.where("CustomerId IS NOT NULL AND OrderDate IS NOT NULL")
             .groupBy("CustomerId").agg(F.max("OrderDate").alias("last_order")))
     cutoff = F.date_sub(F.lit(as_of).cast("date"), int(days))
     return last.where(F.col("last_order") < cutoff)
