@@ -1,14 +1,13 @@
 """Toxicity of documents by their nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over the terms that set toxic examples
-apart: words, and the first four letters of words, which find inflected
-forms; standing there once, twice or four times are terms of their own. A document's score is the share of toxic ones among its nearest examples
-by cosine, each vote weighted by closeness and by how many labelled documents the
+Examples and documents are TF-IDF vectors over words and the first four letters of
+words, which find inflected forms: those that go with a label, and the most common
+ones, which toxic and clean texts share. Common terms make up most of
+any text, so the angle between two vectors shows how densely the telling ones stand, and a few
+chance hits in a long text count for little. A document's score is the share of toxic ones among
+its nearest examples by cosine, each vote weighted by closeness and by how many labelled documents the
 example stands for, so scores are probabilities; the examples are the evidence.
-
-The nearest are exact. Examples are posted under their terms in blocks, with
-each term's largest weight in each block. That bounds what a block can reach, and
-blocks that cannot reach the examples found so far are left out.
+The nearest are exact: a document is compared with every example that shares a term.
 """
 
 from __future__ import annotations
@@ -26,10 +25,11 @@ from pyspark.sql import functions as F
 
 #: Most labelled documents of either label that become examples.
 EXAMPLES = 2_000
-#: Most terms, and how strongly (chi squared) and how often they must go with a label.
+#: Most telling terms, and how strongly (chi squared) and how often they must go with a label.
 TERMS, LEAST_CHI, LEAST_COUNT = 5_000, 15.0, 5
+#: Most common terms that are used whether they go with a label or not.
+COMMON_TERMS = 100
 NEIGHBOURS = 15
-BLOCK = 256
 PREFIX = 4
 #: Votes of the average document that every score starts from.
 PRIOR_VOTES = 0.5
@@ -37,75 +37,60 @@ TOXIC_FROM = 0.7
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def _parts(text: str | None) -> dict[str, int]:
-    """Words and word starts of a text, lower-cased, and how often they stand in it."""
-    counts = Counter(_WORD.findall((text or "").lower()))
-    for word, n in list(counts.items()):
-        counts[word[:PREFIX] + "~"] += n
-    return counts
-
-
-def _often(counts: dict[str, int]) -> Iterator[str]:
-    for part, n in counts.items():
-        yield part
-        if n >= 2:
-            yield f"{part} 2"
-        if n >= 4:
-            yield f"{part} 4"
-
-
 def choose_terms(texts: list[str | None], toxic: np.ndarray) -> list[str]:
-    """The terms whose presence goes most strongly with toxic texts."""
+    """The terms whose presence goes most strongly with either label, then the most common others.
+
+    Word starts end in ``~``.
+    """
     counts = (Counter(), Counter())
     for text, label in zip(texts, toxic):
-        counts[int(label)].update(_often(_parts(text)))
+        found = set(_WORD.findall((text or "").lower()))
+        counts[int(label)].update(found | {word[:PREFIX] + "~" for word in found})
     n0, n1 = int((toxic == 0).sum()), int((toxic == 1).sum())
-    chosen = []
-    for term, a in counts[1].items():
-        b = counts[0][term]
-        if a >= LEAST_COUNT and a * n0 > b * n1:
-            rest = (a + b) * (n0 + n1 - a - b)
-            chi = (n0 + n1) * (a * (n0 - b) - b * (n1 - a)) ** 2 / (rest * n0 * n1) if rest else 0.0
+    telling, common = [], []
+    for term, n in (counts[0] + counts[1]).items():
+        if n >= LEAST_COUNT:
+            a, b, rest = counts[1][term], counts[0][term], n * (n0 + n1 - n)
+            chi = (n0 + n1) * (a * (n0 - b) - b * (n1 - a)) ** 2 / (rest * n0 * n1) if rest and n0 and n1 else 0.0
             if chi >= LEAST_CHI:
-                chosen.append((-chi, term))
-    return [term for _, term in sorted(chosen)[:TERMS]]
+                telling.append((-chi, term))
+            common.append((-n, term))
+    return list(dict.fromkeys(term for _, term in sorted(telling)[:TERMS] + sorted(common)[:COMMON_TERMS]))
 
 
 class Terms:
     """The chosen terms, numbered."""
 
     def __init__(self, terms: list[str]):
-        self.number = {term: k for k, term in enumerate(terms)}
-        self.parts = {term.split(" ")[0] for term in terms}
+        self.words = {term: k for k, term in enumerate(terms) if term[-1] != "~"}
+        self.starts = {term[:-1]: k for k, term in enumerate(terms) if term[-1] == "~"}
 
-    def of(self, text: str | None) -> list[int]:
-        """Numbers, rising, of the chosen terms that stand in a text."""
-        counts = _parts(text)
-        found = {part: counts[part] for part in self.parts.intersection(counts)}
-        return sorted(self.number[term] for term in _often(found) if term in self.number)
+    def of(self, text: str | None) -> dict[int, int]:
+        """Numbers of the chosen terms that stand in a text, and how often each does."""
+        found, words, starts = {}, self.words, self.starts
+        for word, n in Counter(_WORD.findall((text or "").lower())).items():
+            if word in words:
+                found[words[word]] = n
+            start = word[:PREFIX]
+            if start in starts:
+                found[starts[start]] = found.get(starts[start], 0) + n
+        return found
 
 
 class Examples:
-    """Labelled examples, indexed by term in blocks with their largest weights."""
+    """Labelled examples, indexed by term."""
 
     def __init__(self, terms: list[str], idf: np.ndarray, names: list[int], texts: list[str | None],
                  toxic: np.ndarray, votes: np.ndarray):
         self.terms, self.idf = Terms(terms), idf
+        self.names, self.toxic, self.votes = np.array(names, np.int64), toxic.astype(float), votes
         vectors = [self.vector(text) for text in texts]
-        # Examples with the same leading term stand together, so that few blocks hold a document's nearest.
-        order = sorted(range(len(texts)), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]) if len(vectors[i][0]) else len(terms), i))
-        vectors = [vectors[i] for i in order]
-        self.names, self.toxic, self.votes = np.array(names, np.int64)[order], toxic[order].astype(float), votes[order]
-        row = np.repeat(np.arange(len(order)), [len(v[0]) for v in vectors])
+        row = np.repeat(np.arange(len(texts)), [len(v[0]) for v in vectors])
         term = np.concatenate([*(v[0] for v in vectors), np.zeros(0, np.int64)]).astype(np.int64)
         weight = np.concatenate([*(v[1] for v in vectors), np.zeros(0)])
         by = np.lexsort((row, term))
         self.row, self.weight = row[by], weight[by]
-        self.blocks = -(-len(order) // BLOCK)
-        self.start = np.searchsorted(term[by] * self.blocks + self.row // BLOCK, np.arange(len(terms) * self.blocks + 1))
-        self.largest = np.zeros(len(terms) * self.blocks)
-        np.maximum.at(self.largest, term * self.blocks + row // BLOCK, weight)
-        self.largest = self.largest.reshape(len(terms), self.blocks)
+        self.start = np.searchsorted(term[by], np.arange(len(terms) + 1))
         total = self.votes.sum()
         self.average = float((self.toxic * self.votes).sum() / total) if total else 0.0
         plain = np.array([not len(v[0]) for v in vectors], bool)
@@ -113,28 +98,23 @@ class Examples:
         self.plain = float(((self.toxic * self.votes)[plain].sum() + PRIOR_VOTES * self.average) / (alike + PRIOR_VOTES))
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Terms of a text and their weights, of length 1 together."""
-        term = np.array(self.terms.of(text), np.int64)
-        weight = self.idf[term]
+        """Terms of a text and their weights, of length 1 together; terms of every document have none."""
+        counts = self.terms.of(text)
+        term, count = np.array(list(counts), np.int64), np.array(list(counts.values()), float)
+        weight = count * self.idf[term]
+        term, weight = term[weight > 0], weight[weight > 0]
         return term, weight / (np.sqrt((weight ** 2).sum()) or 1.0)
 
     def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the nearest examples that share a term, the nearest first; ties go to the first row."""
-        bound = weight @ self.largest[term]
-        rows, cosines, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or bound[block] < least - 1e-9:
-                break
-            at = term * self.blocks + block
-            spans = [slice(a, b) for a, b in zip(self.start[at], self.start[at + 1])]
-            found = np.bincount(np.concatenate([self.row[s] for s in spans]) - block * BLOCK,
-                                np.concatenate([self.weight[s] * w for s, w in zip(spans, weight)]), BLOCK)
-            hit = np.flatnonzero(found)
-            rows, cosines = np.r_[rows, hit + block * BLOCK], np.r_[cosines, found[hit]]
-            best = np.lexsort((rows, -cosines.round(9)))[:NEIGHBOURS]
-            rows, cosines = rows[best], cosines[best]
-            least = cosines[-1] if len(rows) == NEIGHBOURS else 0.0
-        return rows, cosines
+        spans = [slice(a, b) for a, b in zip(self.start[term].tolist(), self.start[term + 1].tolist())]
+        cosines = np.bincount(np.concatenate([self.row[s] for s in spans]),
+                              np.concatenate([self.weight[s] * w for s, w in zip(spans, weight.tolist())]), len(self.names))
+        level = cosines.round(9)
+        least = np.partition(level, -NEIGHBOURS)[-NEIGHBOURS] if len(level) > NEIGHBOURS else 0.0
+        rows = np.flatnonzero((level >= least) & (cosines > 0))
+        rows = rows[np.lexsort((rows, -level[rows]))[:NEIGHBOURS]]
+        return rows, cosines[rows]
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """Probability that a text is toxic, and the examples that say so."""
@@ -155,7 +135,7 @@ def _document_counts(docs: DataFrame, terms: list[str]) -> np.ndarray:
         counts = Counter()
         for batch in batches:
             for text in batch.column(0):
-                counts.update(known.value.of(text.as_py()))
+                counts.update(known.value.of(text.as_py()).keys())
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())],
                                          ["term", "n"])
 
@@ -186,7 +166,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     texts = [row.text for row in picked]
     terms = choose_terms(texts, toxic)
     n = docs.count()
-    idf = np.log((n + 1) / (_document_counts(docs.select("text"), terms) + 1)) + 1
+    idf = np.log((n + 1) / (_document_counts(docs.select("text"), terms) + 1))
     return docs.sparkSession.sparkContext.broadcast(
         Examples(terms, idf, [row.doc_id for row in picked], texts, toxic, votes))
 
@@ -197,7 +177,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     Returns a row per row of ``docs``: ``doc_id``, ``held_out`` (its label, if any, was not learnt
     from), ``score`` from 0 to 1, ``predicted`` (1 from 0.7 on) and ``evidence``, the ids of the nearest
-    examples. A text without telling terms, a null or an empty one too, scores as such
+    examples. A text without any of the chosen terms, a null or an empty one too, scores as such
     examples do. Without labels every score is 0. Other columns are ignored.
     """
     examples = learn(docs, labels, id_col, text_col, label_col)

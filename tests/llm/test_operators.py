@@ -293,6 +293,22 @@ def test_nearest_examples_equal_brute_force():
             assert examples.nearest(term, weight)[0].tolist() == want
 
 
+def test_toxicity_goes_by_how_densely_terms_stand():
+    # "grumbol" is a made-up insult; clean texts have it by chance, once in 500 words.
+    r, words = random.Random(4), prose(7, 40)
+
+    def text(n: int, hits: int) -> str:
+        return " ".join(r.sample([*r.choices(words, k=n - hits), *["grumbol"] * hits], n))
+
+    toxic = np.array([k % 3 == 0 for k in range(300)], int)
+    texts = [text(100, r.randint(3, 6)) if label else text(500, r.randint(0, 2)) for label in toxic]
+    terms = toxicity.choose_terms(texts, toxic)
+    assert "grumbol" in terms and set(words) & set(terms)
+    examples = toxicity.Examples(terms, np.array([2.0 if t.startswith("grum") else 0.5 for t in terms]), list(range(300)), texts, toxic, np.ones(300))
+    assert all(examples.score(text(10_000, 20))[0] < 0.3 for _ in range(20))
+    assert all(examples.score(text(60, 3))[0] > toxicity.TOXIC_FROM for _ in range(20))
+
+
 def test_toxicity_of_held_out_documents(spark, nothing, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     scored = toxicity.score_toxicity(docs, labels)
