@@ -2,8 +2,9 @@
 
 The ids of the documents form one stream. A dynamic program chooses where to
 cut it into windows of at most 1,024 ids so that padding plus penalties for
-truncation is least: a cut is free at the end of a document, costs 2 at the
-end of a sentence and 8 inside one, where only every 64th id is considered.
+truncation is least: a cut is free at the end of a document and costs 2 at the
+end of a sentence. Only a sentence that no window can hold is cut inside, at
+a multiple of 64 ids from its start, for 8.
 The cheapest cut before each place lies in a window that slides over the
 earlier cuts; a queue kept in rising order of cost finds it in constant time.
 """
@@ -62,15 +63,6 @@ def choose_cuts(places: list[int], penalties: list[int], length: int = LENGTH) -
     return cuts[::-1]
 
 
-def _tail(n: int, length: int) -> list[int]:
-    """Cuts of the last ``n`` ids into full windows, then powers of two, which need no padding."""
-    cuts, at = [], 0
-    while at < n:
-        at += min(length, 1 << ((n - at).bit_length() - 1))
-        cuts.append(at)
-    return cuts
-
-
 class _Packer:
     """Packs one partition's documents as they come."""
 
@@ -92,16 +84,18 @@ class _Packer:
         stream = np.frombuffer(self.ids, ID)
         n = len(stream)
         penalty = np.full(n + 1, -1)
-        penalty[::INNER_STEP] = INNER_PENALTY
         penalty[1:][self.sentence_ends[stream]] = SENTENCE_PENALTY
         ends = np.array([start + length for _, start, length in self.docs], np.int64)
         penalty[ends] = 0
         penalty[0] = -1
+        bounds = np.concatenate([[0], np.flatnonzero(penalty >= 0)])
+        for k in np.flatnonzero(np.diff(bounds) > LENGTH):
+            penalty[bounds[k] + INNER_STEP:bounds[k + 1]:INNER_STEP] = INNER_PENALTY
         places = np.flatnonzero(penalty >= 0)
         cuts = choose_cuts(places.tolist(), penalty[places].tolist())
         done = cuts[-1] if cuts else 0
-        if last:
-            cuts += [done + cut for cut in _tail(n - done, LENGTH)]
+        if last and done < n:
+            cuts.append(n)
             done = n
         doc = 0
         for begin, end in zip([0, *cuts], cuts):
@@ -125,8 +119,8 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     piece: ``doc_id``, ``start`` (the document's ids before the piece),
     ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset`` in
     the sequence. Documents keep the order in which they are stored, and each
-    partition packs its own, so nothing is shuffled; its last ids fill
-    sequences of power-of-two lengths. A null or empty text is its end id
+    partition packs its own, so nothing is shuffled; its last sequence may be
+    short. A null or empty text is its end id
     alone. Rows with a null id are packed too, and rows that repeat an id are
     packed each on its own. Other columns are ignored.
     """

@@ -173,6 +173,21 @@ def test_packing_places_every_id_once(docs, nothing):
     assert packing.pack(nothing, default_tokenizer()).count() == 0
 
 
+def test_only_sentences_longer_than_a_sequence_are_cut_inside():
+    r = random.Random(8)
+    lengths = [r.randint(5, 120) for _ in range(400)] + [3000] + [r.randint(5, 120) for _ in range(100)]
+    stream = np.concatenate([[2] * (n - 1) + [1] for n in lengths]).astype("<u4")  # id 1 ends a sentence
+    packer = packing._Packer(np.array([False, True, False]), 0)
+    packer.add([(1, stream[:9000].tobytes()), (2, stream[9000:].tobytes())])
+    sizes = Counter()
+    for _, _, length, _, _, sequence, _ in packer.pack(last=True):
+        sizes[sequence] += length
+    cuts, ends = np.cumsum([sizes[k] for k in sorted(sizes)]), np.cumsum(lengths)
+    inside = set(cuts.tolist()) - {9000, *ends.tolist()}
+    assert cuts[-1] == len(stream) and max(sizes.values()) <= 1024
+    assert 2 <= len(inside) <= 3 and all(ends[399] < cut < ends[400] for cut in inside)
+
+
 def test_cuts_cost_least():
     r = random.Random(1)
     for _ in range(50):
