@@ -351,6 +351,11 @@ def test_blocks_of_untidy_markup():
         ("a&b cd e", ("article post", "p")), ("f g", ("article post", "p")), ("h", ("div ad x",)), ("j < k", ())]
 
 
+def test_a_self_closed_drawing_is_empty():
+    page = """<svg class="icon" /><article><p>a <svg/>b</p><svg><text>no</text></svg><p>c</p></article><svg width='1'/><p>d"""
+    assert [b.text for b in main_text.blocks(page)] == ["a b", "c", "d"]
+
+
 def test_pipeline_runs_on_a_small_corpus(spark, tmp_path, data_dir):
     import corpus_pipeline
 
