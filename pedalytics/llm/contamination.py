@@ -6,7 +6,8 @@ least under each of several hash functions. A document that holds a share c
 of the item's shingles holds each of these with probability c. Items are
 partitioned by size: small ones are looked for by all their shingles,
 larger ones by 16 coordinates, at least 4 of which must be found. Found items
-are verified by exact containment of their shingles.
+are verified by exact containment of their shingles. An item of fewer than five
+words is looked for among all runs of as many words.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pedalytics.llm.hashing import shingles
 
+WIDTH = 5
 PERCENT = 75
 SMALL = 16
 COORDINATES, LEAST_FOUND = 16, 4
@@ -36,7 +38,16 @@ class Items:
     def __init__(self, names: list[int], texts: list[str]):
         self.names, self.sets, self.least = [], [], []
         keys, owners = [], []
-        for first, bounds, hashes in shingles(pa.array(texts, pa.string())):
+        lengths = np.array([len(text.encode().split()) for text in texts], np.int64)
+        #: By number of words: hashes of the items that have fewer than a shingle, and their names.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for width in np.unique(lengths[(lengths > 0) & (lengths < WIDTH)]).tolist():
+            own = np.flatnonzero(lengths == width)
+            runs = [hashes for *_, hashes in shingles(pa.array([texts[i] for i in own], pa.string()), width)]
+            self.short[width] = np.concatenate(runs), np.array(names, np.int64)[own]
+        long = np.flatnonzero(lengths >= WIDTH).tolist()
+        names, texts = [names[i] for i in long], [texts[i] for i in long]
+        for first, bounds, hashes in shingles(pa.array(texts, pa.string()), WIDTH):
             for i in range(len(bounds) - 1):
                 own = np.unique(hashes[bounds[i]:bounds[i + 1]])
                 if not len(own):
@@ -73,6 +84,13 @@ class Items:
                     shared = int(np.isin(self.sets[item], own, assume_unique=True).sum())
                     if 100 * shared >= PERCENT * size:
                         yield first + int(i), self.names[item], size, shared
+        for width, (keys, names) in self.short.items():
+            for first, bounds, hashes in shingles(texts, width):
+                at = np.flatnonzero(np.isin(hashes, keys))
+                owner = np.searchsorted(bounds, at, "right") - 1
+                for i, run in set(zip(owner.tolist(), hashes[at].tolist())):
+                    for name in names[keys == np.uint64(run)].tolist():
+                        yield first + i, name, 1, 1
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator:
@@ -89,7 +107,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     """Every benchmark item that stands in a document.
 
     Returns ``doc_id``, ``item_id``, ``n_shingles`` (distinct shingles of five words of the
-    item, A-Z lower-cased; a shorter item is one shingle) and ``n_found``, those
+    item, A-Z lower-cased; a shorter item is one shingle, found wherever its words stand in a row) and ``n_found``, those
     that the document holds: three quarters of them or more. Large benchmarks
     are searched for in blocks, each in one pass over the documents. Documents
     or items with a null id or text, and items without words, match nothing;

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pedalytics.llm import main_text, packing, quality, token_files, toxicity, url_filter, warc
 from pedalytics.llm.components import components
-from pedalytics.llm.contamination import find_benchmark_items, without_benchmark_items
+from pedalytics.llm.contamination import Items, find_benchmark_items, without_benchmark_items
 from pedalytics.llm.near_duplicates import near_duplicates
 from pedalytics.llm.repeated_text import remove_repeated_text, without_repeated_text
 from pedalytics.llm.tokens import default_tokenizer, encoder
@@ -146,6 +146,12 @@ def test_benchmark_items_in_documents(spark, docs, nothing):
     assert find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_inside_longer_documents():
+    items = Items([1, 2, 3, 4, 5], ["one two", "Three", "a b c d", "ONE  two", " "])
+    texts = pa.array(["x y one Two z w one two q", "one x two y z three", None, "a b c", "z a b c d", "one two"])
+    assert sorted(items.found(texts)) == [(0, 1, 1, 1), (0, 4, 1, 1), (1, 2, 1, 1), (4, 3, 1, 1), (5, 1, 1, 1), (5, 4, 1, 1)]
+
+
 ODD_TEXTS = ["", " ", "a  b", "a \n b", "don't  stop 's. it's ok, 12.5%  \t z", "<|endoftext|> a <|endoftext|>", "é. ß, 日本語 text", "\x1c a \x1f b",
              "a  b ", " ,", "Line.\nNext line\n\nend", "word " * 50 + "é́ ñ"]
 
