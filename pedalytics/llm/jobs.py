@@ -11,6 +11,7 @@ from pedalytics.llm.near_duplicates import near_duplicates
 from pedalytics.llm.packing import pack
 from pedalytics.llm.quality import judge_quality
 from pedalytics.llm.repeated_text import remove_repeated_text
+from pedalytics.llm.similar_vectors import similar_vectors
 from pedalytics.llm.token_files import read_token_files, write_token_files
 from pedalytics.llm.tokens import default_tokenizer
 from pedalytics.llm.toxicity import score_toxicity
@@ -72,3 +73,8 @@ def repeated_text_job(spark: SparkSession, root: str) -> DataFrame:
 def main_text_job(spark: SparkSession, root: str) -> DataFrame:
     """The article of every page."""
     return extract_main_text(_table(spark, root, "pages"))
+
+
+def similar_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every embedding."""
+    return similar_vectors(_table(spark, root, "embeddings"))
