@@ -33,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalytics.llm.components import components
@@ -43,6 +43,8 @@ from pedalytics.llm.storage import saved
 COORDINATES, LEAST_MATCHES = 256, 164
 SHORT_COORDINATES, SHORT_LEAST_MATCHES = 32, 13
 PERCENT = 75
+#: Shingles that a document shares at least with a linked one that isn't smaller.
+_LEAST_SHARED = f"ceil({2 * PERCENT} * size / {100 + PERCENT})"
 
 _random = np.random.default_rng(64)
 _TIMES = _random.integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -220,7 +222,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     crowd = nearest.where("outside is not null").select(F.col("b").alias("doc_id"), "outside")
     held = F.col("size") - F.coalesce(F.expr("octet_length(outside) div 8"), F.lit(0))
     apart = apart.join(crowd, "doc_id", "left").withColumn("held", held).drop("outside")
-    by_passage = _apart(apart, apart).where("doc_id_a < doc_id_b").where(_enough("least(held_a, held_b)"))
+    # What a central class holds never suffices for two documents that it holds too little of.
+    by_passage = (_apart(apart.where("held = size"), apart).where("held_b < size_b or doc_id_a < doc_id_b")
+                  .where(_enough("least(held_a, held_b)")))
 
     known = apart.select("doc_id", "size", "held", "root").distinct()
     listed = "token long, doc_id long, size long, held long, root long"
@@ -228,10 +232,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("outside").alias("token"), "doc_id", "size", "held", "root").mapInArrow(_listed, listed)
     inside = sets.select("doc_id", F.col("shingles").alias("token")).join(known, "doc_id").select(
         "token", "doc_id", "size", "held", "root").mapInArrow(_listed, listed)
-    by_rest = (_apart(outside, inside).where(_enough("least(size_a, size_b)"))
-               .groupBy("doc_id_a", "doc_id_b", "size_a", "size_b", "held_a").agg(F.count("*").alias("n"))
-               .where(_enough("held_a + n")))
-    pairs = (by_passage.select("doc_id_a", "doc_id_b").union(by_rest.select("doc_id_a", "doc_id_b"))
+    # The smaller of two linked documents shares 6/7 of its shingles: so many outside, that the commonest can be left out.
+    common = Window.partitionBy("doc_id").orderBy(F.desc("documents"), "token")
+    rare = (outside.join(inside.groupBy("token").agg(F.count("*").alias("documents")), "token")
+            .withColumn("place", F.row_number().over(common)).where(f"place >= {_LEAST_SHARED} - held"))
+    from_smaller = _apart(rare, inside).where("size_a <= size_b").where(_enough("size_a"))
+    from_larger = (_apart(outside, inside.where("held = size")).where("size_a > size_b").where(_enough("size_b"))
+                   .groupBy("doc_id_a", "doc_id_b", "size_a", "size_b", "held_a").agg(F.count("*").alias("n"))
+                   .where(_enough("held_a + n")))
+    pairs = (by_passage.select("doc_id_a", "doc_id_b").union(from_smaller.select("doc_id_a", "doc_id_b"))
+             .union(from_larger.select("doc_id_a", "doc_id_b"))
              .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
     more = saved(_with_both(pairs, sets, "signature").mapInArrow(_matches, "a long, b long, n long"), "pairs")
     rest = _with_both(more.select("a", "b"), sets, "shingles").mapInArrow(_confirmed, "a long, b long")

@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +34,8 @@ from pedalytics.llm.storage import saved
 
 LENGTH = 50
 NAMED = 25
-#: Documents whose places are sorted and sent together.
-PORTION = 3_000
+#: Bytes of text whose places are sorted and sent together, and bytes of the corpus for each bucket of names.
+PORTION_BYTES, BUCKET_BYTES = 10 << 20, 2 << 20
 _CHOICE = LENGTH - NAMED + 1
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -43,7 +44,8 @@ class _Sample:
     """The sampled places of a run of texts.
 
     Place ``k`` is the choice of all strings that start from ``first[k]`` to ``last[k]`` of text ``owner[k]``;
-    ``name`` is the hash of the bytes there and ``around`` that of all these strings together.
+    ``name`` is the hash of the bytes there and ``around`` that of all these strings together. Neighbouring
+    places with one name, as in a long line of dashes, count as one.
     """
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray):
@@ -54,20 +56,19 @@ class _Sample:
             return
         sums = running_hash(data)
         names = mix(span_hash(sums, slice(0, len(data) - NAMED + 1), slice(NAMED, None)))
-        least, place, width = names, np.arange(len(names)), 1
+        width = 1
         while width < _CHOICE:
             step = min(width, _CHOICE - width)
-            lower = least[step:] < least[:-step]
-            least, place = np.where(lower, least[step:], least[:-step]), np.where(lower, place[step:], place[:-step])
+            names = np.minimum(names[step:], names[:-step])
             width += step
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         whole = text[:count] == text[LENGTH - 1:]
-        new = np.r_[True, (place[1:] != place[:-1]) | (text[1:count] != text[:count - 1])] & whole
+        new = np.r_[True, (names[1:] != names[:-1]) | (text[1:count] != text[:count - 1])] & whole
         self.first = np.flatnonzero(new)
         ends = np.r_[new[1:] | ~whole[1:], True] & whole
         self.last = np.flatnonzero(ends)
         self.owner = text[self.first]
-        self.name = names[place[self.first]]
+        self.name = names[self.first]
         self.around = mix(span_hash(sums, self.first, self.last + LENGTH) ^ self.name)
 
 
@@ -115,8 +116,9 @@ def _opened(table: pa.Table) -> pa.Table:
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, PORTION):
-            yield batch.slice(at, PORTION)
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        for first, end in chunks(np.r_[0, np.cumsum(sizes, dtype=np.int64)], PORTION_BYTES):
+            yield batch.slice(first, end - first)
 
 
 def _shared_names(docs: DataFrame, buckets: int) -> DataFrame:
@@ -197,17 +199,22 @@ def _repeated(docs: DataFrame, named: DataFrame, buckets: int) -> DataFrame:
         sent = rows.filter(rows.column("around").is_valid()).combine_chunks()
         if not sent.num_rows:
             return settled
+        sent = sent.sort_by("doc_id").combine_chunks()
         data, bounds = utf8(pa.concat_arrays(sent.column("around").chunks))
-        data, bounds = data[bounds[0]:bounds[-1]], bounds - bounds[0]
-        sums = running_hash(data)
-        text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        start = np.flatnonzero(text[:len(data) - LENGTH + 1] == text[LENGTH - 1:])
-        value, row = span_hash(sums, start, start + LENGTH), text[start]
-        doc = sent.column("doc_id").to_numpy()[row]
-        order = np.lexsort((doc, value))
+        starts, values, rows = [], [], []
+        for first, end in chunks(bounds):
+            text = np.repeat(np.arange(first, end, dtype=np.int32), np.diff(bounds[first:end + 1]))
+            start = np.flatnonzero(text[:len(text) - LENGTH + 1] == text[LENGTH - 1:])
+            values.append(span_hash(running_hash(data[bounds[first]:bounds[end]]), start, start + LENGTH))
+            rows.append(text[start])
+            starts.append(start + bounds[first])
+        start, value, row = (np.concatenate(x) for x in (starts, values, rows))
+        # Rows go by document, so the first of equal strings is in the smallest one that has it.
+        order = np.argsort(value, kind="stable")
         edges = _runs(value[order])
+        doc = sent.column("doc_id").to_numpy()
         repeated = np.zeros(len(start), bool)
-        repeated[order] = doc[order] > np.repeat(doc[order][edges[:-1]], np.diff(edges))
+        repeated[order] = doc[row[order]] > np.repeat(doc[row[order[edges[:-1]]]], np.diff(edges))
         start, row = start[repeated], row[repeated]
         new = np.r_[True, (start[1:] != start[:-1] + 1) | (row[1:] != row[:-1])][:len(start)]
         last = np.r_[new[1:], True][:len(start)]
@@ -239,8 +246,8 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _stretches(texts: DataFrame) -> DataFrame:
     """All repeated stretches of each document: ``_in``, its id, and ``_stretches`` with the version of the text they are of."""
-    buckets = 6 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sized = saved(texts.select("doc_id", F.xxhash64("text").alias("version"), F.octet_length("text").cast("bigint").alias("end")), "texts")
+    buckets = (sized.agg(F.sum("end")).first()[0] or 0) // BUCKET_BYTES + 1
     first = sized.groupBy("version").agg(F.min("doc_id").alias("first_id"))
     shared = saved(_shared_names(texts, buckets), "shared-names")
     named = (shared.groupBy("version").agg(F.collect_list("key").alias("keys")).join(first, "version")
@@ -290,17 +297,18 @@ def without_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A character that loses some of its bytes goes too.
     """
-    names = docs.columns
-    place = names.index(text_col)
+    place, own = docs.columns.index(text_col), docs.columns.index(id_col)
+    names, docs_names = [str(i) for i in range(len(docs.columns))], docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [left.decode(errors="ignore") if runs else old.as_py()
-                     for old, (_, left, runs) in zip(batch.column(text_col), _left(batch, text_col))]
+                     for old, (_, left, runs) in zip(batch.column(names[place]), _left(batch, names[place]))]
             columns = batch.columns[:len(names)]
             columns[place] = pa.array(texts, columns[place].type)
-            yield pa.RecordBatch.from_arrays(columns, names)
+            yield pa.RecordBatch.from_arrays(columns, docs_names)
 
     found = _stretches(_texts(docs, id_col, text_col))
-    return (docs.join(found, docs[id_col].cast("bigint") == found["_in"], "left").drop("_in")
-            .withColumn("_version", F.xxhash64(docs[text_col])).mapInArrow(run, docs.schema))
+    # Numbered columns cannot clash with the working ones.
+    return (docs.toDF(*names).join(found, F.col(names[own]).cast("bigint") == F.col("_in"), "left").drop("_in")
+            .withColumn("_version", F.xxhash64(names[place])).mapInArrow(run, docs.schema))
