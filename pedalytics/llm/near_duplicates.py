@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,6 @@ from pedalytics.llm.storage import saved
 COORDINATES, LEAST_MATCHES = 256, 164
 SHORT_COORDINATES, SHORT_LEAST_MATCHES = 32, 13
 PERCENT = 75
-#: Shingles that a document shares at least with a linked one that isn't smaller.
-_LEAST_SHARED = f"ceil({2 * PERCENT} * size / {100 + PERCENT})"
 
 _random = np.random.default_rng(64)
 _TIMES = _random.integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -103,14 +102,14 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "token"])
 
 
-def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _matches(batches: Iterator[pa.RecordBatch], least: int = LEAST_MATCHES) -> Iterator[pa.RecordBatch]:
     """Pairs whose signatures agree often enough, with the number of agreements."""
     for batch in batches:
         a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, COORDINATES)
                 for c in ("signature_a", "signature_b"))
         count = (a == b).sum(1)
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(count)],
-                                         ["a", "b", "n"]).filter(pa.array(count >= LEAST_MATCHES))
+                                         ["a", "b", "n"]).filter(pa.array(count >= least))
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +149,7 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _apart(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs under one token that are in different groups and that ``held`` allows to be linked."""
-    a, b = (side.select("token", *(F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "size", "held", "root")))
+    a, b = (side.select("token", *(F.col(c).alias(f"{c}_{end}") for c in side.columns if c != "token"))
             for side, end in ((left, "a"), (right, "b")))
     return a.join(b, "token").where("doc_id_a != doc_id_b and root_a != root_b")
 
@@ -175,6 +174,16 @@ def _shared_tokens(signatures: DataFrame, least: int) -> DataFrame:
             .where(F.size("shared") >= least))
 
 
+def _nearest(posts: DataFrame, sets: DataFrame) -> DataFrame:
+    """The central class ``a`` that each document ``b`` agrees with most, compared with it."""
+    # The document that others were copied from agrees with more of them than they do with each other.
+    hubs = posts.groupBy("token").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("a"))
+    spokes = posts.join(hubs, "token").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
+    nearest = (_with_both(spokes, sets, "signature").mapInArrow(partial(_matches, least=1), "a long, b long, n long")
+               .groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", "b"))
+    return _with_both(nearest, sets, "shingles").mapInArrow(_compared, "a long, b long, linked boolean, outside binary")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -205,13 +214,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                           F.explode(prefix).alias("post"))
                   .select("doc_id", "weight", "post.token"), "posts")
 
-    # The document that others were copied from agrees with more of them than they do with each other.
-    hubs = posts.groupBy("token").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("a"))
-    spokes = posts.join(hubs, "token").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
-    nearest = (_with_both(spokes, sets, "signature").mapInArrow(_matches, "a long, b long, n long")
-               .groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", "b"))
-    nearest = saved(_with_both(nearest, sets, "shingles").mapInArrow(
-        _compared, "a long, b long, linked boolean, outside binary"), "nearest")
+    nearest = saved(_nearest(posts, sets), "nearest")
     links = nearest.where("linked").select("a", "b")
 
     groups = components(links)
@@ -232,16 +235,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("outside").alias("token"), "doc_id", "size", "held", "root").mapInArrow(_listed, listed)
     inside = sets.select("doc_id", F.col("shingles").alias("token")).join(known, "doc_id").select(
         "token", "doc_id", "size", "held", "root").mapInArrow(_listed, listed)
-    # The smaller of two linked documents shares 6/7 of its shingles: so many outside, that the commonest can be left out.
+    # Linked documents share 3/7 of both sizes. What the central class doesn't hold of that is shared outside,
+    # and if so many shingles are, then also one that isn't among the commonest.
     common = Window.partitionBy("doc_id").orderBy(F.desc("documents"), "token")
-    rare = (outside.join(inside.groupBy("token").agg(F.count("*").alias("documents")), "token")
-            .withColumn("place", F.row_number().over(common)).where(f"place >= {_LEAST_SHARED} - held"))
-    from_smaller = _apart(rare, inside).where("size_a <= size_b").where(_enough("size_a"))
-    from_larger = (_apart(outside, inside.where("held = size")).where("size_a > size_b").where(_enough("size_b"))
-                   .groupBy("doc_id_a", "doc_id_b", "size_a", "size_b", "held_a").agg(F.count("*").alias("n"))
-                   .where(_enough("held_a + n")))
-    pairs = (by_passage.select("doc_id_a", "doc_id_b").union(from_smaller.select("doc_id_a", "doc_id_b"))
-             .union(from_larger.select("doc_id_a", "doc_id_b"))
+    ranked = (outside.join(inside.groupBy("token").agg(F.count("*").alias("documents")), "token")
+              .withColumn("place", F.row_number().over(common)).drop("documents"))
+    by_rest = (_apart(ranked, inside).where("size_a <= size_b or held_b = size_b").where(_enough("least(size_a, size_b)"))
+               .where(_enough("held_a + place_a")))
+    pairs = (by_passage.select("doc_id_a", "doc_id_b").union(by_rest.select("doc_id_a", "doc_id_b"))
              .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
     more = saved(_with_both(pairs, sets, "signature").mapInArrow(_matches, "a long, b long, n long"), "pairs")
     rest = _with_both(more.select("a", "b"), sets, "shingles").mapInArrow(_confirmed, "a long, b long")
