@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pedalytics.operators.cross_sell import cross_sell_products
 from pedalytics.operators import analytics, hierarchy
 from pedalytics.sources.tables import load_tables
 
@@ -85,3 +86,8 @@ AGING_AS_OF = dt.date(2026, 2, 1)
 def invoice_aging_job(spark: SparkSession, root: str) -> DataFrame:
     """Open receivables of every customer on the aging day, by days past due."""
     return analytics.invoice_aging(load_tables(spark, root), AGING_AS_OF)
+
+
+def cross_sell_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """The five products most often bought together with each product."""
+    return cross_sell_products(load_tables(spark, root))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalytics.operators import messages as N
+from pedalytics.operators.catalog import answer_product_questions
+from pedalytics.operators.prose import order_lines_from_prose
 from pedalytics.sources.sinks import new_location, write_table
 from pedalytics.sources.tables import load_tables
 
@@ -28,3 +30,16 @@ def prepare_outbox_job(spark: SparkSession, root: str) -> DataFrame:
     out = spark.read.parquet(path)
     write_table(out.where("status = 'rejected'"), new_location(spark, "outbox-rejected"))
     return out
+
+
+def product_question_answers_job(spark: SparkSession, root: str) -> DataFrame:
+    """An answer from the product catalog, or none, for every product question."""
+    return answer_product_questions(spark.read.parquet(f"{root}/product_question.parquet"),
+                                    spark.read.parquet(f"{root}/catalog_page.parquet"))
+
+
+def order_lines_from_prose_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines that customers' prose tells of; pieces that can't be read go to a quarantine table."""
+    lines, unread = order_lines_from_prose(spark.read.parquet(f"{root}/purchase_prose.parquet"), load_tables(spark, root).product)
+    write_table(unread, new_location(spark, "prose-unread"))
+    return lines

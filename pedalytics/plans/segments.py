@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalytics.operators import audiences, campaigns, segments
+from pedalytics.operators import audiences, campaigns, questions, segments, templates
 from pedalytics.sources.sinks import new_location, write_json_lines, write_table
 from pedalytics.sources.tables import load_tables
 
@@ -93,3 +93,16 @@ def campaign_document_job(spark: SparkSession, root: str) -> DataFrame:
                                       campaigns.chunks_for(emails, EMAILS_PER_DOCUMENT))
     path = campaigns.write_campaign_documents(doc, new_location(spark, "campaign"))
     return spark.read.schema(doc.schema).json(path).select(*doc.columns).orderBy("chunk")
+
+
+def segments_from_questions_job(spark: SparkSession, root: str) -> DataFrame:
+    """The segments that marketers describe in plain Spanish, with the condition behind each."""
+    asked = spark.read.parquet(f"{root}/marketer_text.parquet").where("Kind = 'question'").select(
+        F.col("TextKey").alias("QuestionKey"), "Text")
+    return questions.segments_from_questions(load_tables(spark, root), asked)
+
+
+def campaign_from_templates_job(spark: SparkSession, root: str) -> DataFrame:
+    """An email for every segment customer from the marketers' templates."""
+    texts = spark.read.parquet(f"{root}/marketer_text.parquet").where("Kind = 'template'")
+    return templates.emails_from_templates(campaigns.segment_with_events(load_tables(spark, root), as_of=EVENTS_FROM), texts)
