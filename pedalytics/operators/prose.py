@@ -138,3 +138,50 @@ def stated_sums(texts: DataFrame) -> DataFrame:
     """The sum over all purchases that a text states, to check its lines against: ``ProseKey``, ``StatedTotal``."""
     said = _extracted("Text", rf"(?i)(?:acumulado|suma total|total general) de ({_NUMBER})")
     return texts.select("ProseKey", F.coalesce(_amount(said, "."), _amount(said, ",")).alias("StatedTotal")).where("StatedTotal is not null")
+
+
+#: Typing mistakes that a name may have, and so many parts of it and one more that can't all be hit.
+MISTAKES = 2
+
+
+def _plain_name(name: Column | str) -> Column:
+    return F.trim(F.regexp_replace(fold(name), r"\s+", " "))
+
+
+def _parts(name: Column, length: Column, shifts: range) -> Column:
+    """The parts of a name of ``length`` letters, as they stand in ``name`` if moved by ``shifts``."""
+    found = []
+    for k in range(MISTAKES + 1):
+        start, end = (F.floor(length * i / (MISTAKES + 1)).cast("int") for i in (k, k + 1))
+        found += [F.when(start + shift >= 0, F.struct(length.alias("length"), F.lit(k).alias("part"),
+                                                      F.substr(name, start + shift + 1, end - start).alias("letters"))) for shift in shifts]
+    return F.array_distinct(F.array_compact(F.array(*found)))
+
+
+def prose_customers(texts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customer each purchase text is about, even if the name has up to two typing mistakes.
+
+    Letter case, accents and extra spaces don't matter. Only customers at the smallest distance are
+    candidates. ``status``: ``matched``, ``ambiguous`` (several candidates), ``not_found`` or ``no_name``.
+
+    Names aren't compared with all customers: of three parts of a name, two mistakes leave one as it is,
+    moved by two letters at most. So names meet under such a part, and the edit distance confirms them.
+    """
+    named = texts.select("ProseKey", F.when(F.col("Text").rlike(r"\S"), F.coalesce(
+        *(_extracted(F.regexp_replace("Text", _ASKED_ONLY, ""), p) for p in _CUSTOMER))).alias("Name")).withColumn("typed", _plain_name("Name"))
+    known = (customers.where("FirstName is not null and LastName is not null")
+             .groupBy(_plain_name(F.concat("FirstName", F.lit(" "), "LastName")).alias("known"))
+             .agg(F.count("*").alias("customers"), F.min("CustomerId").alias("CustomerId")))
+    typed = named.where("Name is not null").select("typed").distinct()
+    lengths = F.sequence(F.greatest(F.length("typed") - MISTAKES, F.lit(0)), F.length("typed") + MISTAKES)
+    ours = typed.select("typed", F.explode(lengths).alias("n")).select("typed", F.inline(_parts(F.col("typed"), F.col("n"), range(-MISTAKES, MISTAKES + 1))))
+    theirs = known.select("known", F.inline(_parts(F.col("known"), F.length("known"), range(1))))
+    near = (ours.join(theirs, ["length", "part", "letters"]).select("typed", "known").distinct()
+            .withColumn("distance", F.levenshtein("typed", "known", MISTAKES)).where("distance >= 0").join(known, "known")
+            .groupBy("typed", "distance").agg(F.sum("customers").alias("candidates"), F.min("CustomerId").alias("CustomerId"))
+            .groupBy("typed").agg(F.min(F.struct("distance", "candidates", "CustomerId")).alias("c")))
+    status = (F.when(F.col("Name").isNull(), "no_name").when(F.col("c").isNull(), "not_found")
+              .when(F.col("c.candidates") == 1, "matched").otherwise("ambiguous"))
+    return named.join(near, "typed", "left").select(
+        "ProseKey", "Name", status.alias("status"), F.when(F.col("c.candidates") == 1, F.col("c.CustomerId")).alias("CustomerId"),
+        "c.distance", F.coalesce("c.candidates", F.lit(0)).cast("long").alias("candidates"))

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalytics.operators.cross_sell import cross_sell_products
-from pedalytics.operators import analytics, hierarchy
+from pedalytics.operators import analytics, hierarchy, trends
+from pedalytics.operators.receivables import apply_payments
 from pedalytics.sources.tables import load_tables
 
 
@@ -91,3 +92,18 @@ def invoice_aging_job(spark: SparkSession, root: str) -> DataFrame:
 def cross_sell_products_job(spark: SparkSession, root: str) -> DataFrame:
     """The five products most often bought together with each product."""
     return cross_sell_products(load_tables(spark, root))
+
+
+def category_sales_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales of every product category."""
+    return trends.category_sales_trend(load_tables(spark, root))
+
+
+def sales_signals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a category's sales moved to a lasting new level."""
+    return trends.sales_signals(load_tables(spark, root))
+
+
+def apply_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every completed payment spread over its customer's open invoices."""
+    return apply_payments(load_tables(spark, root))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalytics.operators import messages as N
 from pedalytics.operators.catalog import answer_product_questions
-from pedalytics.operators.prose import order_lines_from_prose
+from pedalytics.operators.prose import order_lines_from_prose, prose_customers
 from pedalytics.sources.sinks import new_location, write_table
 from pedalytics.sources.tables import load_tables
 
@@ -43,3 +43,8 @@ def order_lines_from_prose_job(spark: SparkSession, root: str) -> DataFrame:
     lines, unread = order_lines_from_prose(spark.read.parquet(f"{root}/purchase_prose.parquet"), load_tables(spark, root).product)
     write_table(unread, new_location(spark, "prose-unread"))
     return lines
+
+
+def prose_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """The customer that each purchase text is about."""
+    return prose_customers(spark.read.parquet(f"{root}/purchase_prose.parquet"), load_tables(spark, root).retail_customer)
