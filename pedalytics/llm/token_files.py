@@ -12,6 +12,7 @@ decompresses one frame.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
@@ -22,12 +23,12 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalytics.llm.storage import saved
 from pedalytics.llm.tokens import ID, encoder
-from pedalytics.sources.sinks import new_location
+from pedalytics.sources.sinks import file_system, new_location
 
 FRAME_BYTES = 1 << 20
 END_ID = 0
@@ -36,8 +37,15 @@ _HEAD, _ENTRY, _FOOTER, _RANGE = (struct.Struct(x) for x in ("<II", "<III", "<IB
 _CHECKSUMS = 0x80
 
 
+def location(spark: SparkSession, folder: str) -> str:
+    """A folder as a uri that tasks can open: on the file system where Spark would look for it."""
+    store, path = file_system(spark, folder)
+    uri = store.makeQualified(path).toString()
+    return re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "file:///", uri))
+
+
 def _file(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+    return fs.FileSystem.from_uri(path)
 
 
 class Writer:
@@ -120,7 +128,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
     completed tasks are listed. A null text counts as empty; rows without an id
     are left out; rows that repeat an id are written each on its own.
     """
-    folder = folder or new_location(docs.sparkSession, "tokens")
+    folder = location(docs.sparkSession, folder or new_location(docs.sparkSession, "tokens"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer), np.array([END_ID], ID).tobytes()

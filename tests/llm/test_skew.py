@@ -7,6 +7,8 @@ import random
 import numpy as np
 import pytest
 
+from pedalytics.llm import token_files
+from pedalytics.llm.contamination import without_benchmark_items
 from pedalytics.llm.near_duplicates import near_duplicates
 from pedalytics.llm.repeated_text import _Sample, remove_repeated_text, without_repeated_text
 from tests.llm.test_operators import DOCS, prose, removed, shingle_set
@@ -57,3 +59,27 @@ def test_column_names_of_documents_are_free(spark):
     cut = without_repeated_text(docs, id_col="_in")
     assert cut.columns == docs.columns
     assert {tuple(r) for r in cut.collect()} == {(1, "x" * 60, "a", 1, 9), (2, "y", "b", 2, 8), (None, "x" * 60, "c", 3, 7)}
+
+
+def test_token_folders_lie_where_spark_looks(spark, tmp_path):
+    assert token_files.location(spark, str(tmp_path)) == f"file://{tmp_path}"
+    assert token_files.location(spark, f"file:{tmp_path}") == f"file://{tmp_path}"
+
+
+def test_token_folders_on_object_stores(spark, monkeypatch):
+    class Store:
+        def makeQualified(self, path):
+            return path
+
+    class Path(str):
+        toString = str.__str__
+
+    monkeypatch.setattr(token_files, "file_system", lambda spark, folder: (Store(), Path(folder)))
+    assert token_files.location(spark, "s3a://bucket/tokens") == "s3://bucket/tokens"
+
+
+def test_a_name_on_the_benchmark_deletes_no_document(spark):
+    # Made-up items and documents.
+    benchmark = spark.createDataFrame([(1, "Paris"), (2, "one two three four five")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Paris is a town"), (2, "x one two three four five y"), (3, None)], "doc_id long, text string")
+    assert {r.doc_id for r in without_benchmark_items(docs, benchmark).collect()} == {1, 3}
