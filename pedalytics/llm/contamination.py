@@ -65,10 +65,10 @@ class Items:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.keys >> np.uint64(44)] = True
 
-    def found(self, texts: pa.Array, short: bool = True) -> Iterator[tuple[int, int, int, int]]:
+    def found(self, texts: pa.Array, inside: bool = True) -> Iterator[tuple[int, int, int, int]]:
         """Number of the text, item, item's shingles and how many of them the text holds.
 
-        Items of fewer words than a shingle are left out unless ``short``.
+        Items of fewer words than a shingle are only found ``inside`` longer texts if asked for.
         """
         for first, bounds, hashes in shingles(texts):
             likely = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
@@ -87,10 +87,13 @@ class Items:
                     shared = int(np.isin(self.sets[item], own, assume_unique=True).sum())
                     if 100 * shared >= PERCENT * size:
                         yield first + int(i), self.names[item], size, shared
-        for width, (keys, names) in self.short.items() if short else ():
+        for width, (keys, names) in self.short.items():
             for first, bounds, hashes in shingles(texts, width):
                 at = np.flatnonzero(np.isin(hashes, keys))
                 owner = np.searchsorted(bounds, at, "right") - 1
+                if not inside:
+                    alone = np.diff(bounds)[owner] == 1
+                    at, owner = at[alone], owner[alone]
                 for i, run in set(zip(owner.tolist(), hashes[at].tolist())):
                     for name in names[keys == np.uint64(run)].tolist():
                         yield first + i, name, 1, 1
@@ -136,16 +139,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                             item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """``docs``, with all its columns, less the documents that hold a benchmark item of five words or more.
+    """``docs``, with all its columns, less the documents that hold a benchmark item.
 
-    Shorter items, such as a single name, stand in too many documents that have nothing to do with the benchmark.
+    Items of fewer than five words, such as a single name, stand in many documents that have nothing to do with the
+    benchmark. Only documents that say nothing else go for them.
     """
     for items in _blocks(benchmark, item_col, item_text_col):
 
         def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)
-                clean[[row for row, *_ in items.value.found(batch.column(text_col), short=False)]] = False
+                clean[[row for row, *_ in items.value.found(batch.column(text_col), inside=False)]] = False
                 yield batch.filter(pa.array(clean))
 
         docs = docs.mapInArrow(run, docs.schema)

@@ -81,5 +81,5 @@ def test_token_folders_on_object_stores(spark, monkeypatch):
 def test_a_name_on_the_benchmark_deletes_no_document(spark):
     # Made-up items and documents.
     benchmark = spark.createDataFrame([(1, "Paris"), (2, "one two three four five")], "item_id long, text string")
-    docs = spark.createDataFrame([(1, "Paris is a town"), (2, "x one two three four five y"), (3, None)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "Paris is a town"), (2, "x one two three four five y"), (3, None), (4, "PARIS")], "doc_id long, text string")
     assert {r.doc_id for r in without_benchmark_items(docs, benchmark).collect()} == {1, 3}
