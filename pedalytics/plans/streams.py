@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pedalytics.plans.messages import DEFAULT_TO
 from pedalytics.plans.reports import ISSUED_ON
 from pedalytics.sources.sinks import new_location
-from pedalytics.streaming import daily_sales, messages, statements
+from pedalytics.streaming import daily_sales, lapses, messages, statements
 
 
 def _run(*queries: StreamingQuery) -> None:
@@ -51,3 +51,14 @@ def streaming_daily_sales_job(spark: SparkSession, root: str) -> DataFrame:
                                        f"{root}/order_line.parquet", f"{base}/out",
                                        f"{base}/_checkpoint"))
     return daily_sales.read_daily_sales(spark, f"{base}/out")
+
+
+#: Days without an order after which a customer counts as lapsed.
+LAPSED_AFTER = 180
+
+
+def customer_lapses_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every lapse of every customer, from the orders read as a stream."""
+    base = new_location(spark, "customer-lapses")
+    _run(lapses.start_order_days(spark, f"{root}/retail_order.parquet", f"{base}/days", f"{base}/_checkpoint"))
+    return lapses.read_customer_lapses(spark, f"{base}/days", LAPSED_AFTER)
