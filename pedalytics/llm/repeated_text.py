@@ -20,7 +20,6 @@ and settles its other documents itself, so no task gets more than one copy from
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
