@@ -7,7 +7,12 @@ any text, so the angle between two vectors shows how densely the telling ones st
 chance hits in a long text count for little. A document's score is the share of toxic ones among
 its nearest examples by cosine, each vote weighted by closeness and by how many labelled documents the
 example stands for, so scores are probabilities; the examples are the evidence.
-The nearest are exact: a document is compared with every example that shares a term.
+The nearest are exact. The index keeps its postings in blocks of similar examples and, for each term, the
+greatest weight in the block. From these follows the highest cosine that a block can hold, and
+blocks that can't reach the nearest examples found so far are skipped.
+
+Words that don't go with a label stay out, except for the common ones. With every word of the
+examples in the vectors the subject of a text decides, not its tone, and nearly no toxic text is found.
 """
 
 from __future__ import annotations
@@ -25,11 +30,13 @@ from pyspark.sql import functions as F
 
 #: Most labelled documents of either label that become examples.
 EXAMPLES = 2_000
-#: Most telling terms, and how strongly (chi squared) and how often they must go with a label.
-TERMS, LEAST_CHI, LEAST_COUNT = 5_000, 15.0, 5
+#: How strongly (chi squared) and how often telling terms must go with a label.
+LEAST_CHI, LEAST_COUNT = 15.0, 5
 #: Most common terms that are used whether they go with a label or not.
 COMMON_TERMS = 100
 NEIGHBOURS = 15
+#: Examples in a block of the index, and blocks that are read before any is skipped.
+BLOCK, FIRST_BLOCKS = 32, 8
 PREFIX = 4
 #: Votes of the average document that every score starts from.
 PRIOR_VOTES = 0.5
@@ -55,7 +62,7 @@ def choose_terms(texts: list[str | None], toxic: np.ndarray) -> list[str]:
             if chi >= LEAST_CHI:
                 telling.append((-chi, term))
             common.append((-n, term))
-    return list(dict.fromkeys(term for _, term in sorted(telling)[:TERMS] + sorted(common)[:COMMON_TERMS]))
+    return list(dict.fromkeys(term for _, term in sorted(telling) + sorted(common)[:COMMON_TERMS]))
 
 
 class Terms:
@@ -78,7 +85,7 @@ class Terms:
 
 
 class Examples:
-    """Labelled examples, indexed by term."""
+    """Labelled examples in an inverted index of blocks with the greatest weight of every term."""
 
     def __init__(self, terms: list[str], idf: np.ndarray, names: list[int], texts: list[str | None],
                  toxic: np.ndarray, votes: np.ndarray):
@@ -88,9 +95,17 @@ class Examples:
         row = np.repeat(np.arange(len(texts)), [len(v[0]) for v in vectors])
         term = np.concatenate([*(v[0] for v in vectors), np.zeros(0, np.int64)]).astype(np.int64)
         weight = np.concatenate([*(v[1] for v in vectors), np.zeros(0)])
-        by = np.lexsort((row, term))
+        heaviest = np.array([v[0][np.lexsort((v[0], -v[1]))[0]] if len(v[0]) else -1 for v in vectors], np.int64)
+        block = np.empty(len(texts), np.int64)
+        block[np.lexsort((toxic, heaviest))] = np.arange(len(texts)) // BLOCK
+        blocks = -(-len(texts) // BLOCK)
+        place = block[row] * len(terms) + term
+        by = np.lexsort((row, place))
         self.row, self.weight = row[by], weight[by]
-        self.start = np.searchsorted(term[by], np.arange(len(terms) + 1))
+        self.start = np.searchsorted(place[by], np.arange(blocks * len(terms) + 1))
+        self.most = np.zeros(blocks * len(terms))
+        np.maximum.at(self.most, place, weight)
+        self.most = self.most.reshape(blocks, len(terms)).T.copy()
         total = self.votes.sum()
         self.average = float((self.toxic * self.votes).sum() / total) if total else 0.0
         plain = np.array([not len(v[0]) for v in vectors], bool)
@@ -105,11 +120,23 @@ class Examples:
         term, weight = term[weight > 0], weight[weight > 0]
         return term, weight / (np.sqrt((weight ** 2).sum()) or 1.0)
 
+    def cosines(self, blocks: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Cosine of every example in ``blocks`` with a vector; 0 for all other examples."""
+        place = (blocks[:, None] * len(self.most) + term).ravel()
+        first = self.start[place]
+        size = self.start[place + 1] - first
+        at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        return np.bincount(self.row[at], self.weight[at] * np.repeat(np.tile(weight, len(blocks)), size), len(self.names))
+
     def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the nearest examples that share a term, the nearest first; ties go to the first row."""
-        spans = [slice(a, b) for a, b in zip(self.start[term].tolist(), self.start[term + 1].tolist())]
-        cosines = np.bincount(np.concatenate([self.row[s] for s in spans]),
-                              np.concatenate([self.weight[s] * w for s, w in zip(spans, weight.tolist())]), len(self.names))
+        bound = weight @ self.most[term]
+        blocks = np.argsort(-bound, kind="stable")
+        cosines = self.cosines(blocks[:FIRST_BLOCKS], term, weight)
+        rest = blocks[FIRST_BLOCKS:]
+        if len(rest):
+            reached = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS]
+            cosines += self.cosines(rest[bound[rest] >= reached - 1e-8], term, weight)
         level = cosines.round(9)
         least = np.partition(level, -NEIGHBOURS)[-NEIGHBOURS] if len(level) > NEIGHBOURS else 0.0
         rows = np.flatnonzero((level >= least) & (cosines > 0))

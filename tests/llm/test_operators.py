@@ -333,8 +333,11 @@ def test_toxicity_goes_by_how_densely_terms_stand():
 def test_toxicity_of_held_out_documents(spark, nothing, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     scored = toxicity.score_toxicity(docs, labels)
-    rows = scored.where("held_out").join(labels, "doc_id").select("toxic", "predicted").collect()
+    rows = scored.where("held_out").join(labels, "doc_id").select("toxic", "predicted", "score").collect()
     hits = Counter((r.toxic, r.predicted) for r in rows)
+    # Calibration: among documents of similar score, the share of toxic ones is near that score.
+    alike = [[r.toxic - r.score for r in rows if int(r.score * 3.999) == k] for k in range(4)]
+    assert sum(abs(sum(part)) for part in alike) / len(rows) < 0.05
     assert hits[1, 1] / (hits[1, 0] + hits[1, 1]) > 0.7 and hits[0, 1] / (hits[0, 0] + hits[0, 1]) < 0.01
     assert toxicity.score_toxicity(nothing, labels).count() == 0
     odd = spark.createDataFrame([(1, None), (None, ""), (2, "idiot")], "doc_id long, text string")
