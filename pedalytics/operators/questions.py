@@ -132,6 +132,12 @@ def orders_with_spends(t: RetailTables) -> DataFrame:
             .select("CustomerId", "OrderDate", F.coalesce("spends", F.array().cast(spends.schema["spends"].dataType)).alias("spends")))
 
 
+def read_questions(t: RetailTables, questions: DataFrame) -> list[tuple[int, Audience | str]]:
+    """The key of each question and its audience, or why there is none."""
+    categories = [row[0] for row in t.product.select("CategoryName").where("CategoryName is not null").distinct().collect()]
+    return [(row.QuestionKey, read_audience(row.Text, categories)) for row in questions.select("QuestionKey", "Text").collect()]
+
+
 def segments_from_questions(t: RetailTables, questions: DataFrame) -> DataFrame:
     """The segments that ``questions`` (``QuestionKey``, ``Text``) describe.
 
@@ -140,9 +146,7 @@ def segments_from_questions(t: RetailTables, questions: DataFrame) -> DataFrame:
     :func:`read_audience`) and null fields. The questions pass through the driver, the customers don't.
     """
     spark = t.spark
-    categories = [row[0] for row in t.product.select("CategoryName").where("CategoryName is not null").distinct().collect()]
-    rows = questions.select("QuestionKey", "Text").collect()
-    read = [(row.QuestionKey, read_audience(row.Text, categories)) for row in rows]
+    read = read_questions(t, questions)
     known = spark.createDataFrame(
         [(k, key, "ok" if isinstance(a, Audience) else a, a.condition() if isinstance(a, Audience) else None)
          for k, (key, a) in enumerate(read)], "question int, QuestionKey long, status string, Condition string")

@@ -35,27 +35,36 @@ def requested_lines(t: RetailTables, requests: DataFrame) -> DataFrame:
     return told.select(*fields).unionByName(found.select(*fields))
 
 
-def answer_report_messages(t: RetailTables, issued_on, folder: str, follow_up: str) -> DataFrame:
-    """Publish a statement for each chat message that asks for a report and has lines to show.
+def publish_requested(t: RetailTables, requests: DataFrame, issued_on, folder: str) -> DataFrame:
+    """Write a statement under ``folder`` for each of ``requests`` (from ``label_intents``) that has lines to show.
 
-    One HTML file per statement is written under ``folder``, and the messages without a customer id and without
-    lines of their own to the new table ``follow_up``. Returns a row per report message with its ``status``:
-    ``published``, ``missing_id`` or ``no_orders``.
+    Returns a row per request with its ``status`` (``published``, ``missing_id`` or ``no_orders``), ``CustomerId``, ``lines``,
+    ``GrandTotal``, and the ``path`` and ``html`` of its statement.
     """
     spark = t.spark
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         return spark.read.schema(df.schema).parquet(write_table(df, new_location(spark, name)))
 
-    requests = stored(N.label_intents(t.chat_message).where("label = 'report'"), "report-messages")
+    requests = stored(requests, "report-messages")
     # Lines with equal numbers go by their other fields.
     position = F.xxhash64(*R.LINE_FIELDS).alias("position")
     pages = stored(R.render_statements(requested_lines(t, requests).select("*", position), issued_on, key="MessageId"), "report-pages")
     files = R.publish_statements(pages, folder, "MessageId")
-    answers = (requests.join(pages.select("MessageId", "lines", F.coalesce("GrandTotal", F.lit(0)).cast("decimal(28,2)").alias("GrandTotal")),
+    answers = (requests.join(pages.select("MessageId", "lines", F.coalesce("GrandTotal", F.lit(0)).cast("decimal(28,2)").alias("GrandTotal"), "html"),
                              "MessageId", "left").join(files.select("MessageId", "path"), "MessageId", "left"))
     status = F.when(F.col("lines").isNotNull(), "published").when(F.col("customer_id").isNull(), "missing_id").otherwise("no_orders")
-    answers = answers.select("MessageId", status.alias("status"), F.col("customer_id").alias("CustomerId"), "lines", "GrandTotal", "path")
+    return answers.select("MessageId", status.alias("status"), F.col("customer_id").alias("CustomerId"), "lines", "GrandTotal", "path", "html")
+
+
+def answer_report_messages(t: RetailTables, issued_on, folder: str, follow_up: str) -> DataFrame:
+    """Publish a statement for each chat message that asks for a report and has lines to show.
+
+    One HTML file per statement is written under ``folder``, and the messages without a customer id and without
+    lines of their own to the new table ``follow_up``. Returns a row per report message with its ``status``:
+    ``published``, ``missing_id`` or ``no_orders``.
+    """
+    answers = publish_requested(t, N.label_intents(t.chat_message).where("label = 'report'"), issued_on, folder).drop("html")
     waiting = answers.where("status = 'missing_id'").select("MessageId")
     write_table(t.chat_message.join(waiting, "MessageId", "left_semi"), follow_up)
     return answers

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalytics.operators import messages as N
 from pedalytics.operators.catalog import answer_product_questions
+from pedalytics.operators.chat_answers import answer_chat_messages
 from pedalytics.operators.prose import order_lines_from_prose, prose_customers
 from pedalytics.sources.sinks import new_location, write_table
 from pedalytics.sources.tables import load_tables
@@ -48,3 +51,9 @@ def order_lines_from_prose_job(spark: SparkSession, root: str) -> DataFrame:
 def prose_customers_job(spark: SparkSession, root: str) -> DataFrame:
     """The customer that each purchase text is about."""
     return prose_customers(spark.read.parquet(f"{root}/purchase_prose.parquet"), load_tables(spark, root).retail_customer)
+
+
+def answer_chat_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """An answer to every chat message; statements, emails and messages without a customer id are also written."""
+    return answer_chat_messages(load_tables(spark, root), dt.date(2026, 2, 1), DEFAULT_TO, new_location(spark, "chat-statements"),
+                                new_location(spark, "chat-outbox"), new_location(spark, "chat-follow-up"))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalytics.operators import audiences, campaigns, questions, segments, templates
+from pedalytics.operators import audiences, campaigns, questions, requested_campaigns, segments, templates
 from pedalytics.sources.sinks import new_location, write_json_lines, write_table
 from pedalytics.sources.tables import load_tables
 
@@ -106,3 +106,11 @@ def campaign_from_templates_job(spark: SparkSession, root: str) -> DataFrame:
     """An email for every segment customer from the marketers' templates."""
     texts = spark.read.parquet(f"{root}/marketer_text.parquet").where("Kind = 'template'")
     return templates.emails_from_templates(campaigns.segment_with_events(load_tables(spark, root), as_of=EVENTS_FROM), texts)
+
+
+def run_campaigns_job(spark: SparkSession, root: str) -> DataFrame:
+    """A campaign for every audience that marketers describe, also written as JSON documents."""
+    texts = spark.read.parquet(f"{root}/marketer_text.parquet")
+    asked = texts.where("Kind = 'question'").select(F.col("TextKey").alias("QuestionKey"), "Text")
+    return requested_campaigns.run_campaigns(load_tables(spark, root), asked, texts.where("Kind = 'template'"), EVENTS_FROM,
+                                             "2026-02-01T00:00:00Z", new_location(spark, "campaigns"))
