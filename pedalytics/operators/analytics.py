@@ -172,20 +172,24 @@ def sales_trend(t: RetailTables) -> DataFrame:
 
 
 def customer_order_profile(t: RetailTables) -> DataFrame:
-    """One summary row per customer: orders, date span, spend, favourite and contactability."""
+    """One summary row per customer: orders, date span, spend, favourite and contactability.
+
+    Order lines are joined once and summed by category; spend and favourite both come from those sums.
+    """
     o = t.orders_of("CustomerId", "OrderDate", customer=True)
     per_cust = o.groupBy("CustomerId").agg(
         F.count("*").alias("orders"), F.min("OrderDate").alias("first_order"),
         F.max("OrderDate").alias("last_order"))
-    spend = (o.select("OrderId", "CustomerId").join(t.lines.select("OrderId", "LineTotal"), "OrderId")
-             .groupBy("CustomerId").agg(F.sum("LineTotal").alias("spend")))
-    fav = segments.favorite_category(t).select("CustomerId", F.col("FavoriteCategory").alias("favorite_category"))
+    known = segments.product_by_text(t, "CategoryName").withColumn("known", F.lit(True))
+    by_category = (o.select("OrderId", "CustomerId").join(t.lines.select("OrderId", "ProductId", "LineTotal"), "OrderId")
+                   .join(known, "ProductId", "left").groupBy("CustomerId", "known", "CategoryName").agg(F.sum("LineTotal").alias("spend")))
+    bought = by_category.groupBy("CustomerId").agg(
+        F.sum("spend").alias("spend"), F.min(F.when(F.col("known"), segments.category_rank()))["name"].alias("favorite_category"))
     c = t.retail_customer.select(
         "CustomerId",
         F.coalesce(F.col("IsActive") & (F.trim("PrimaryEmail") != ""), F.lit(False)).alias("contactable"))
     z = F.lit(0)
-    return (c.join(per_cust, "CustomerId", "left").join(spend, "CustomerId", "left")
-            .join(fav, "CustomerId", "left")
+    return (c.join(per_cust, "CustomerId", "left").join(bought, "CustomerId", "left")
             .select("CustomerId", F.coalesce("orders", z).cast("long").alias("orders"),
                     "first_order", "last_order",
                     F.coalesce("spend", z).cast("decimal(28,2)").alias("spend"),

@@ -37,11 +37,12 @@ def _check(name: str, child: DataFrame, ref: str, parent: DataFrame, pkey: str,
 
     Child rows are counted per key before the join, so a key that holds a
     large share of the rows (a best-selling product, a busy customer) is one
-    row on the join's probe side instead of a hot partition.
+    row on the join's probe side instead of a hot partition. Null keys are left
+    out only when counting: without a filter of its own, every check of a table
+    starts from the same distinct rows, which Spark then shuffles once.
     """
     key = child_key if child_key is not None else F.col(ref)
-    c = (child.distinct().where(F.col(ref).isNotNull()).select(key.alias("k"))
-         .groupBy("k").agg(F.count("*").alias("n")))
+    c = child.distinct().groupBy(key.alias("k")).agg(F.count(ref).alias("n"))
     p = parent.select(F.col(pkey).alias("k")).where(F.col("k").isNotNull()).distinct() \
         .withColumn("hit", F.lit(True))
     j = c.join(p, "k", "left")

@@ -79,27 +79,33 @@ def contactable_customers(t: RetailTables) -> DataFrame:
             .select("CustomerId", "FirstName", "LastName", "PrimaryEmail"))
 
 
+def category_rank() -> Column:
+    """Orders a customer's categories by ``spend``: the favourite has the lowest value.
+
+    Null spends and a null name rank last; remaining ties go to the lower name.
+    """
+    return F.struct(
+        F.col("spend").isNull().alias("spend_null"),
+        (-F.col("spend")).alias("neg_spend"),
+        F.col("CategoryName").isNull().alias("name_null"),
+        F.col("CategoryName").alias("name"),
+        F.col("spend").alias("spend"),
+    )
+
+
 def favorite_category(t: RetailTables, customers=None, start=None, end=None) -> DataFrame:
     """Each customer's category (``product.CategoryName``) with the highest spend.
 
     Spend is the sum of ``LineTotal`` over the customer's lines (null if all
-    are null). Null spends and a null name rank last; remaining ties go to the
-    lower name. The pick is an aggregate, not a window: ``min`` over a
-    struct of the ranking keys, so it combines map-side and a customer with a
+    are null), ranked by :func:`category_rank`. The pick is an aggregate, not a
+    window, so it combines map-side and a customer with a
     third of all orders never lands in one task unaggregated.
     """
     lines = purchased_lines(t, start, end, "CategoryName")
     lines = restrict(lines, audience_keys(t, customers))
     per_cat = (lines.groupBy("CustomerId", "CategoryName")
                .agg(F.sum("LineTotal").alias("spend")))
-    rank_key = F.struct(
-        F.col("spend").isNull().alias("spend_null"),
-        (-F.col("spend")).alias("neg_spend"),
-        F.col("CategoryName").isNull().alias("name_null"),
-        F.col("CategoryName").alias("name"),
-        F.col("spend").alias("spend"),
-    )
-    best = per_cat.groupBy("CustomerId").agg(F.min(rank_key).alias("b"))
+    best = per_cat.groupBy("CustomerId").agg(F.min(category_rank()).alias("b"))
     return best.select(
         "CustomerId",
         F.col("b.name").alias("FavoriteCategory"),
