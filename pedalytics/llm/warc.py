@@ -19,6 +19,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -34,7 +35,7 @@ CHUNK_BYTES = 1 << 12
 RECORDS_PER_FILE = 2_000
 END = b"\r\n"
 _DATE = "1970-01-01T00:00:00Z"
-_PARTS = "record_id string, record_type string, origin_id string, segment int, total_length long, refers_to string, digest string, block binary"
+_PARTS = "record_id string, record_type string, origin_id string, segment int, total_length long, refers_to string, digest string, target_uri string, block binary"
 
 
 def digest(payload: bytes) -> str:
@@ -67,10 +68,15 @@ def _record(headers: dict[str, object], block: bytes) -> bytes:
     return "\r\n".join(lines).encode() + block
 
 
-def page_records(page: int, payload: bytes, first: int) -> Iterator[bytes]:
+def target_uri(page: int, url: str | None) -> str:
+    """The address a page was taken from, with white space and control characters encoded; a page without one is named by its id."""
+    return re.sub(r"[\x00-\x20\x7f-\xa0\u2028\u2029]", lambda m: "".join(f"%{b:02X}" for b in m[0].encode()), (url or "").strip()) or f"urn:page:{page}"
+
+
+def page_records(page: int, payload: bytes, first: int, url: str | None = None) -> Iterator[bytes]:
     """The records of one page, without the line breaks that close each; ``first`` is the page it equals, or itself."""
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-    common = {"WARC-Date": _DATE, "WARC-Payload-Digest": f"sha1:{digest(payload)}"}
+    common = {"WARC-Date": _DATE, "WARC-Target-URI": target_uri(page, url), "WARC-Payload-Digest": f"sha1:{digest(payload)}"}
     if page != first:
         block = head + b"Content-Length: %d\r\n\r\n" % len(payload)
         yield _record({"WARC-Type": "revisit", "WARC-Record-ID": f"<urn:page:{page}>", "WARC-Refers-To": f"<urn:page:{first}>",
@@ -93,15 +99,16 @@ def page_records(page: int, payload: bytes, first: int) -> Iterator[bytes]:
 
 
 def write_archives(pages: DataFrame, folder: str | None = None, id_col: str = "page_id", html_col: str = "html",
-                   least_bytes: int = 0) -> str:
+                   least_bytes: int = 0, url_col: str = "url") -> str:
     """Write every page to WARC files in a new folder, and return the folder.
 
     Of the pages with equal content of ``least_bytes`` or more, the one with the smallest id is stored
-    and the others revisit it. A null page counts as empty. Pages without an id are left
+    and the others revisit it. Every record names its page's url, if there is such a column. A null page counts as empty. Pages without an id are left
     out; of rows that repeat an id, one with the least content digest is written.
     """
     folder = folder or new_location(pages.sparkSession, "warc")
-    pages = pages.select(F.col(id_col).cast("bigint").alias("page_id"),
+    url = F.col(url_col) if url_col in pages.columns else F.lit(None)
+    pages = pages.select(F.col(id_col).cast("bigint").alias("page_id"), url.cast("string").alias("url"),
                          F.coalesce(F.col(html_col), F.lit("")).alias("html")).where("page_id is not null")
     digests = saved(pages.select("page_id", F.sha1(F.encode("html", "UTF-8")).alias("digest"),
                                  F.octet_length("html").alias("size"))
@@ -117,9 +124,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_col: str = "p
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for page, html, first in zip(*(batch.column(c) for c in ("page_id", "html", "first_id"))):
+            for page, html, first, url in zip(*(batch.column(c) for c in ("page_id", "html", "first_id", "url"))):
                 page = page.as_py()
-                made = list(page_records(page, html.as_py().encode(), page if first.as_py() is None else first.as_py()))
+                made = list(page_records(page, html.as_py().encode(), page if first.as_py() is None else first.as_py(), url.as_py()))
                 yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["record"])
 
     (placed.mapInArrow(records, "record binary").select(F.col("record").cast("string"))
@@ -172,7 +179,7 @@ class _Gunzip(io.RawIOBase):
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [field.split()[0] for field in _PARTS.split(", ")]
-    types = [pa.string(), pa.string(), pa.string(), pa.int32(), pa.int64(), pa.string(), pa.string(), pa.binary()]
+    types = [pa.string(), pa.string(), pa.string(), pa.int32(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary()]
     for batch in batches:
         for content in batch.column("content"):
             data, rows, size = memoryview(content.as_buffer()).cast("B"), [], 0
@@ -182,7 +189,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows.append((headers["warc-record-id"], headers["warc-type"],
                              headers.get("warc-segment-origin-id"), int(headers.get("warc-segment-number", 0)),
                              int(total) if total else None, headers.get("warc-refers-to"),
-                             headers.get("warc-payload-digest", "").removeprefix("sha1:"), block))
+                             headers.get("warc-payload-digest", "").removeprefix("sha1:"), headers.get("warc-target-uri"), block))
                 size += len(block)
                 if size > 1 << 23:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
@@ -216,27 +223,27 @@ def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if stated and digests[-1] != stated:
                 raise ValueError("a payload does not match its digest")
         yield pa.RecordBatch.from_arrays(
-            [batch.column("record_id"), batch.column("record_type"), batch.column("refers_to"),
+            [batch.column("record_id"), batch.column("record_type"), batch.column("refers_to"), batch.column("target_uri"),
              pa.array(payloads, pa.binary()), pa.array(sizes, pa.int64()), pa.array(digests, pa.string())],
-            ["record_id", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"])
+            ["record_id", "record_type", "refers_to", "target_uri", "payload", "payload_bytes", "payload_digest"])
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every captured page in a folder of WARC files, split ones put together.
 
-    Returns ``record_id``, ``record_type``, ``refers_to``, ``payload`` (null for revisits),
+    Returns ``record_id``, ``record_type``, ``refers_to``, ``target_uri``, ``payload`` (null for revisits),
     ``payload_bytes`` and ``payload_digest`` (length and base32 SHA-1 of the full payload). A record with missing segments or a
     wrong total length is an error.
     """
     parts = (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
              .mapInArrow(_parse, _PARTS))
     segment = F.struct("segment", "total_length", "block")
-    whole = parts.where("segment = 0").select("record_id", "record_type", "refers_to", "digest", F.array(segment).alias("segments"))
+    whole = parts.where("segment = 0").select("record_id", "record_type", "refers_to", "digest", "target_uri", F.array(segment).alias("segments"))
     split = (parts.where("segment > 0").groupBy(F.coalesce("origin_id", "record_id").alias("record_id"))
              .agg(F.lit("response").alias("record_type"), F.lit(None).cast("string").alias("refers_to"),
-                  F.max("digest").alias("digest"), F.collect_list(segment).alias("segments")))
+                  F.max("digest").alias("digest"), F.max("target_uri").alias("target_uri"), F.collect_list(segment).alias("segments")))
     return whole.union(split).mapInArrow(
-        _payloads, "record_id string, record_type string, refers_to string, payload binary, payload_bytes long, payload_digest string")
+        _payloads, "record_id string, record_type string, refers_to string, target_uri string, payload binary, payload_bytes long, payload_digest string")
 
 
 def archived_pages(captures: DataFrame) -> DataFrame:

@@ -286,12 +286,21 @@ def test_archives_give_back_every_page(spark):
     assert bytes(stored["<urn:page:1>"]).decode() == long
 
 
+def test_archives_name_the_url_of_every_page(spark):
+    # The urls are made up; one tries to add a header of its own.
+    urls = {1: "http://a.org/x", 2: " http://a.org/a b\r\nWARC-Type: x\n", 3: None, 4: "", 5: "http://ñ.org/\u2028x"}
+    pages = spark.createDataFrame([(k, url, "x" * (100_000 if k == 1 else 5)) for k, url in urls.items()], "page_id long, url string, html string")
+    got = {r.record_id: r.target_uri for r in warc.read_archives(spark, warc.write_archives(pages)).collect()}
+    assert got == {"<urn:page:1>": "http://a.org/x", "<urn:page:2>": "http://a.org/a%20b%0D%0AWARC-Type:%20x", "<urn:page:3>": "urn:page:3",
+                   "<urn:page:4>": "urn:page:4", "<urn:page:5>": "http://ñ.org/%E2%80%A8x"}
+
+
 def test_missing_segments_are_an_error():
     records = list(warc.page_records(1, b"x" * 100_000, 1))
     parsed = list(warc.parse_records(io.BytesIO(b"\r\n\r\n".join([*records, b""]))))
     assert len(parsed) > 2 and parsed[-1][0]["warc-segment-total-length"]
     segments = [{"segment": k + 1, "total_length": None, "block": block} for k, (_, block) in enumerate(parsed[:-1])]
-    batch = pa.RecordBatch.from_pydict({"record_id": ["r"], "record_type": ["response"], "refers_to": [None], "digest": [None], "segments": [segments]})
+    batch = pa.RecordBatch.from_pydict({"record_id": ["r"], "record_type": ["response"], "refers_to": [None], "digest": [None], "target_uri": [None], "segments": [segments]})
     with pytest.raises(ValueError):
         list(warc._payloads(iter([batch])))
 
