@@ -1,29 +1,21 @@
-"""Near-duplicate embeddings: vectors whose cosine is at least 0.9.
-
-Unit vectors are randomly rotated and split into blocks of few dimensions. Two
-near vectors are near in every block and very near in some, so each block is
-range-joined under a share of the squared distance in proportion to its size:
-a vector is posted in the block's cell it lies in and in those neighbours, across
-the axes, that lie within the budget. Vectors that share a cell are candidates, a
-64-bit sketch sorts out most that are far apart, and cosines confirm the rest.
-
-A budget that no near pair could escape would post a vector in thousands of cells.
-The budget here finds 94 of 100 pairs with a cosine of exactly 0.9 and
-practically all from 0.95 on. No pair below 0.9 is ever linked.
-
-Crowds of near copies are never paired with each other. The smallest id in each
-cell is its hub; there are only so many cells, so hubs can be sent to every task.
-Vectors within half the angle of a hub form a ball in which all are linked. From
-then on balls are compared as a whole, and member by member only where their
-angles leave it open.
+"""Near-duplicate embeddings: vectors whose cosine is at least 0.9, all of them.
+
+Vectors are dealt into blocks of about two thousand, and every block is compared with
+every other, so the work is spread evenly however many vectors are alike. It grows with the
+square of the number of vectors: vectors without structure leave no exact way around that.
+
+Most pairs are settled on a few axes of a random rotation. Two unit vectors cannot have a larger
+cosine than their product on these axes plus that of the lengths that lie off them. Only
+pairs for which this bound reaches 0.9 get their cosine, in double precision.
+
+Links are counted where they are found. Of a crowd of near copies no pair is passed on,
+only the vectors with the least id that they are linked to within two blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import product
-from math import acos, pi, sqrt
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,29 +27,10 @@ from pedalytics.llm.storage import saved
 from pedalytics.llm.vectors import matrix, whole_vectors
 
 LEAST_COSINE = 0.9
-#: Angle between linked vectors at most, and from a hub to the members of its ball.
-REACH, RADIUS = acos(LEAST_COSINE), acos(LEAST_COSINE) / 2
-BLOCKS, BLOCK_SIZE = 6, 18
-#: Squared distance to a neighbouring cell, in shares of the mean squared coordinate.
-BUDGET = 0.03
-#: Axes that may be crossed to reach a neighbour: the nearest ones.
-CROSSED = 4
-SKETCH = 64
-_SUBSETS = np.array(list(product((0, 1), repeat=CROSSED)))
-
-
-def _directions(dimensions: int) -> np.ndarray:
-    """Axes of random rotations, as columns: those of all blocks, then those of the sketch."""
-    draw, found = np.random.default_rng(13), np.zeros((dimensions, 0))
-    while found.shape[1] < BLOCKS * BLOCK_SIZE + SKETCH:
-        found = np.c_[found, np.linalg.qr(draw.standard_normal((dimensions, dimensions)))[0]]
-    return found[:, :BLOCKS * BLOCK_SIZE + SKETCH]
-
-
-def _most_bits(angle: float) -> int:
-    """Sketch bits in which vectors at an angle differ, with three standard deviations of room."""
-    share = angle / pi
-    return int(SKETCH * share + 3 * sqrt(SKETCH * share * (1 - share)))
+#: Vectors in a block, on average. A comparison of two takes some 100 MB.
+BLOCK = 2000
+#: Share of the axes on which pairs are compared first.
+FIRST_AXES = 3 / 8
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -67,63 +40,73 @@ def _unit(column: pa.Array) -> np.ndarray:
     return x / np.maximum(np.sqrt((x * x).sum(1)), 1e-300)[:, None]
 
 
-def _cells(batches: Iterator[pa.RecordBatch], budget: float) -> Iterator[pa.RecordBatch]:
-    """Cells of each vector: ``cell``, ``home``, ``sketch`` and whether the vector belongs to another's ball."""
-    axes = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        x = _unit(batch.column("vector"))
-        axes = _directions(x.shape[1]) if axes is None else axes
-        x, rows = x @ axes, np.flatnonzero(x.any(1))
-        bits = np.packbits(x[:, -SKETCH:] > 0, axis=1).view(np.int64).ravel()
-        ids = batch.column("vec_id").to_numpy()
-        if "home" in batch.schema.names:
-            member = batch.column("home").is_valid().to_numpy(zero_copy_only=False)
-            home = np.where(member, batch.column("home").fill_null(0).to_numpy(), ids)
-            bits = np.where(member, batch.column("home_sketch").fill_null(0).to_numpy(), bits)
-        else:
-            member, home = np.zeros(len(ids), bool), ids
-        found = []
-        for block in range(BLOCKS):
-            part = x[rows, block * BLOCK_SIZE:(block + 1) * BLOCK_SIZE]
-            own = (part > 0) @ (1 << np.arange(BLOCK_SIZE)) + (block << BLOCK_SIZE)
-            near = np.argsort(np.abs(part), 1)[:, :CROSSED]
-            distance = np.take_along_axis(part * part, near, 1) @ _SUBSETS.T
-            row, subset = np.nonzero(distance <= budget / axes.shape[0])
-            found.append(np.stack([own[row] ^ ((1 << near[row]) * _SUBSETS[subset]).sum(1), rows[row]], 1))
-        cell, row = np.concatenate(found).T
-        # Members of one ball need only one post in a cell.
-        twice = member[row]
-        if twice.any():
-            first = np.unique(np.stack([cell[twice], home[row[twice]]], 1), axis=0, return_index=True)[1]
-            keep = np.r_[np.flatnonzero(~twice), np.flatnonzero(twice)[first]]
-            cell, row = cell[keep], row[keep]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cell.astype(np.int32)), pa.array(home[row]), pa.array(bits[row]), pa.array(member[row])],
-            ["cell", "home", "sketch", "member"])
-
-
-_POSTS = "cell int, home long, sketch long, member boolean"
-
-
-def _angles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs with their angle instead of their vectors, and whether their cosine is large enough."""
+def _block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All vectors of a partition as one row, by id."""
+    parts = [(batch.column("vec_id").to_numpy(), _unit(batch.column("vector"))) for batch in batches if batch.num_rows]
+    if parts:
+        ids, x = (np.concatenate(part) for part in zip(*parts))
+        order = np.argsort(ids, kind="stable")
+        yield pa.RecordBatch.from_pydict({"first": [int(ids[order[0]])], "ids": [ids[order].tobytes()], "vectors": [x[order].tobytes()]})
+
+
+@cache
+def _axes(dimensions: int) -> np.ndarray:
+    rotation = np.linalg.qr(np.random.default_rng(13).standard_normal((dimensions, dimensions)))[0]
+    return rotation[:, :int(dimensions * FIRST_AXES)]
+
+
+def _bounds(x: np.ndarray) -> np.ndarray:
+    """Coordinates on the first axes and the length off them: their products are never below the cosine."""
+    on = x @ _axes(x.shape[1])
+    return np.c_[on, np.sqrt(np.maximum((x * x).sum(1) - (on * on).sum(1), 0))].astype(np.float32)
+
+
+def _linked(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which rows of ``x`` and ``y`` have a cosine of 0.9 or more."""
+    near = _bounds(x) @ _bounds(y).T >= LEAST_COSINE - 1e-3  # room for single precision
+    if np.count_nonzero(near) > near.size / 50:
+        return x @ y.T >= LEAST_COSINE
+    row, col = np.nonzero(near)
+    near[row, col] = np.einsum("ij,ij->i", x[row], y[col]) >= LEAST_COSINE
+    return near
+
+
+def _stars(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids, and for each one that it is linked to, maybe over others; as few as hold all linked ids together."""
+    if np.count_nonzero(linked) <= len(a) + len(b):
+        row, col = np.nonzero(linked)
+        yield a[row], b[col]
+        return
+    rows, cols = linked.any(1), linked.any(0)
+    while rows.any():
+        found, new = [], np.array([rows.argmax()])
+        while len(new):
+            rows[new] = False
+            across = np.flatnonzero(linked[new].any(0) & cols)
+            cols[across] = False
+            found += [a[new], b[across]]
+            new = np.flatnonzero(linked[:, across].any(1) & rows)
+        ids = np.unique(np.concatenate(found))
+        yield ids, np.full(len(ids), ids[0])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between two blocks: their number for each id (``a`` = ``b``), and what holds together."""
     for batch in batches:
-        if batch.num_rows:
-            cosine = (_unit(batch.column("vector_a")) * _unit(batch.column("vector_b"))).sum(1)
-            rest = batch.drop_columns(["vector_a", "vector_b"])
-            yield pa.RecordBatch.from_arrays(
-                [*rest.columns, pa.array(np.arccos(np.clip(cosine, -1, 1))), pa.array(cosine >= LEAST_COSINE)],
-                [*rest.schema.names, "angle", "linked"])
-
-
-def _measured(pairs: DataFrame, whole: DataFrame) -> DataFrame:
-    """Angles of pairs ``a``, ``b``; an id with several vectors gives several rows."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in pairs.select("a", "b", *pairs.drop("a", "b").columns).dtypes)
-    for end in ("b", "a"):
-        pairs = pairs.join(whole.select(F.col("vec_id").alias(end), F.col("vector").alias(f"vector_{end}")), end)
-    return pairs.mapInArrow(_angles, f"{schema}, angle double, linked boolean")
+        for pair in range(batch.num_rows):
+            first_a, a, x, first_b, b, y = (column[pair].as_py() for column in batch.columns)
+            a, b = np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)
+            linked = _linked(*(np.frombuffer(v, float).reshape(len(ids), -1) for v, ids in ((x, a), (y, b))))
+            (a, starts_a), (b, starts_b) = (np.unique(ids, return_index=True) for ids in (a, b))
+            if linked.shape != (len(a), len(b)):  # an id with several vectors
+                linked = np.logical_or.reduceat(np.logical_or.reduceat(linked, starts_a, 0), starts_b, 1)
+            if first_a == first_b:
+                np.fill_diagonal(linked, False)
+            counts = [(a, linked.sum(1))] + [(b, linked.sum(0))] * (first_a != first_b)
+            found = [(ids[n > 0], ids[n > 0], n[n > 0]) for ids, n in counts]
+            if len(found[0][0]):
+                found += [(ids, others, np.zeros(len(ids), int)) for ids, others in _stars(linked, a, b)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in zip(*found)], ["a", "b", "links"])
 
 
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -139,54 +122,15 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     ids = vectors.select(F.col(id_col).cast("long").alias("vec_id")).where("vec_id is not null").distinct()
     whole = whole_vectors(vectors, id_col, vector_col).where("vec_id is not null").withColumn("vec_id", F.col("vec_id").cast("long"))
 
-    posts = whole.mapInArrow(partial(_cells, budget=BUDGET), _POSTS)
-    own = whole.mapInArrow(partial(_cells, budget=0), _POSTS)
-    hubs = (own.groupBy("cell").agg(F.min(F.struct("home", "sketch")).alias("hub"), F.max("home").alias("other"))
-            .where("hub.home != other").select("cell", "hub"))
-    # At most BLOCKS * 2^BLOCK_SIZE hubs, 1.6 million, whatever the number of vectors.
-    stars = saved(posts.join(F.broadcast(hubs), "cell").where("hub.home < home")
-                  .where(F.bit_count(F.col("sketch").bitwiseXOR(F.col("hub.sketch"))) <= _most_bits(RADIUS))
-                  .select(F.col("hub.home").alias("a"), F.col("home").alias("b"), F.col("hub.sketch").alias("sketch"))
-                  .distinct(), "stars")
-    homes = saved(_measured(stars, whole).where(F.col("angle") < RADIUS - 1e-9).groupBy(F.col("b").alias("vec_id"))
-                  .agg(F.min(F.struct("a", "sketch")).alias("hub"))
-                  .select("vec_id", F.col("hub.a").alias("home"), F.col("hub.sketch").alias("home_sketch")), "homes")
-
-    centres = homes.select("home").distinct()
-    members = (homes.select("vec_id", "home")
-               .union(centres.join(homes, centres.home == homes.vec_id, "left_anti").select(centres.home, centres.home)))
-    balls = saved(members.groupBy("home").agg(F.count("*").alias("size")), "balls")
-
-    posts = whole.join(homes, "vec_id", "left").mapInArrow(partial(_cells, budget=BUDGET), _POSTS)
-    a, b = (posts.select("cell", *(F.col(c).alias(f"{c}_{end}") for c in ("home", "sketch", "member"))) for end in "ab")
-    room = F.array(*(F.lit(_most_bits(REACH + k * RADIUS)) for k in range(3)))
-    pairs = saved(a.join(b, "cell").where("home_a < home_b")
-                  .where(F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b")))
-                         <= room[F.expr("int(member_a) + int(member_b)")])
-                  .select(F.col("home_a").alias("a"), F.col("home_b").alias("b")).distinct(), "pairs")
-    for end in ("a", "b"):
-        pairs = pairs.join(balls.select(F.col("home").alias(end), F.col("size").alias(f"size_{end}")), end, "left")
-    measured = saved(_measured(pairs.fillna({"size_a": 0, "size_b": 0}).select("a", "b", "size_a", "size_b"), whole), "angles")
-    alone = F.expr("size_a = 0 and size_b = 0")
-    radii = F.expr("int(size_a > 0) + int(size_b > 0)") * RADIUS
-    near = measured.withColumn("whole", F.when(alone, F.col("linked")).otherwise(F.col("angle") + radii < REACH - 1e-9))
-    together = near.where("whole").groupBy("a", "b").agg(*(F.greatest(F.max(c), F.lit(1)).alias(c) for c in ("size_a", "size_b")))
-    partly = near.where(~F.col("whole") & ~alone & (F.col("angle") <= REACH + radii + 1e-9)).select("a", "b").distinct()
-    partly = partly.join(together, ["a", "b"], "left_anti")
-    for end in ("a", "b"):
-        side = members.select(F.col("home").alias(end), F.col("vec_id").alias(f"own_{end}"))
-        partly = partly.join(side, end, "left").withColumn(f"own_{end}", F.coalesce(f"own_{end}", end))
-    single = saved(_measured(partly.select(F.col("own_a").alias("a"), F.col("own_b").alias("b")), whole)
-                   .where("linked").select("a", "b").distinct(), "links")
-
-    gains = (together.select(F.col("a").alias("home"), F.col("size_b").alias("gain"))
-             .union(together.select("b", "size_a")).groupBy("home").agg(F.sum("gain").alias("gain")))
-    more = single.select(F.col("a").alias("vec_id")).union(single.select("b")).groupBy("vec_id").agg(F.count("*").alias("more"))
-    found = components(homes.select(F.col("home").alias("a"), F.col("vec_id").alias("b"))
-                       .union(together.select("a", "b")).union(single))
-    return (ids.join(homes.select("vec_id", "home"), "vec_id", "left").withColumn("home", F.coalesce("home", "vec_id"))
-            .join(balls, "home", "left").join(gains, "home", "left").join(more, "vec_id", "left")
-            .join(found, F.col("vec_id") == found.node, "left")
-            .select("vec_id", F.expr("coalesce(size, 1) - 1 + coalesce(gain, 0) + coalesce(more, 0)").alias("n_links"),
-                    F.coalesce("root", "vec_id").alias("component_id"))
+    # Rows of one id share a block.
+    blocks = saved(whole.repartition(whole.count() // BLOCK + 1, "vec_id")
+                   .mapInArrow(_block, "first long, ids binary, vectors binary"), "vector-blocks")
+    a, b = (blocks.select(*(F.col(c).alias(f"{c}_{end}") for c in blocks.columns)) for end in "ab")
+    links = saved(a.join(b, F.col("first_a") <= F.col("first_b")).mapInArrow(_compare, "a long, b long, links long")
+                  .groupBy("a", "b").agg(F.sum("links").alias("links")), "vector-links")
+
+    counts = links.where("a = b").select(F.col("a").alias("vec_id"), F.col("links").alias("n_links"))
+    found = components(links.select("a", "b"))
+    return (ids.join(counts, "vec_id", "left").join(found, F.col("vec_id") == found.node, "left")
+            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

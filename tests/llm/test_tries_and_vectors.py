@@ -164,3 +164,23 @@ def test_links_are_found_at_the_threshold_itself(spark):
             for side, v in enumerate((x[k], 0.9001 * x[k] + np.sqrt(1 - 0.9001**2) * z[k]))]
     found = similar_vectors(spark.createDataFrame(rows, VECTORS)).where(F.col("n_links") == 1).count() / len(rows)
     assert found > 0.9
+
+
+def test_no_link_is_lost_between_blocks(spark, monkeypatch):
+    r = np.random.default_rng(9)
+    x = r.standard_normal((500, 16))
+    z = r.standard_normal(x.shape)
+    z -= (z * x).sum(1)[:, None] * x / (x * x).sum(1)[:, None]
+    z *= (np.linalg.norm(x, axis=1) / np.linalg.norm(z, axis=1))[:, None]
+    cosine = np.tile([0.8999, 0.9001, 0.91, 0.95], 125)[:, None]
+    crowd = x[0] + r.standard_normal((300, 16)) / 5
+    rows = [(k, v.tolist(), 1, "s") for k, v in enumerate(np.concatenate([x, cosine * x + np.sqrt(1 - cosine**2) * z, crowd]))]
+    monkeypatch.setattr("pedalytics.llm.similar_vectors.BLOCK", 400)
+    got = similar_vectors(spark.createDataFrame(rows, VECTORS)).collect()
+    assert {row.vec_id: (row.n_links, row.component_id) for row in got} == brute_links(rows)
+
+
+def test_an_id_with_several_vectors_is_linked_if_any_of_them_is(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [1.0, 0.1, 0.0]), (2, [0.1, 1.0, 0.0]), (3, [0.0, 1.0, 0.1]), (4, [0.0, 0.0, 1.0])]
+    got = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {tuple(row) for row in got.collect()} == {(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True)}
