@@ -71,3 +71,9 @@ def test_streamed_statements_take_the_earliest_delivery_once(spark, scratch):
         statements.start_statements(spark, f"{scratch}/in", f"file:{scratch}/out", f"{scratch}/ck").awaitTermination()
         spark.createDataFrame(rows[:1], REPORT_REQUEST).write.mode("append").parquet(f"{scratch}/in")
     assert [(r.request_id, float(r.GrandTotal)) for r in statements.read_statement_results(spark, f"file:{scratch}/out").collect()] == [("r", 5.0)]
+
+
+def test_each_field_of_a_line_is_looked_up_once(spark):
+    requests = spark.createDataFrame([], "request_id string, received_at timestamp_ntz, body string")
+    plan = R.judge_requests(requests)._jdf.queryExecution().analyzed().toString()
+    assert [plan.count(f"= {name.lower()})") for name in R.LINE_FIELDS] == [1] * len(R.LINE_FIELDS)
