@@ -30,10 +30,9 @@ def category_sales_trend(t: RetailTables, grain: str = "month") -> DataFrame:
         "OrderId", "CustomerId", F.trunc("OrderDate", grain).alias("period"))
     names = t.product.select(F.col("ProductID").alias("number"), "CategoryName")
     lines = t.lines.select("OrderId", whole_number("ProductId").alias("number"), "Quantity", "LineTotal").join(names, "number", "left")
-    # One row per order and category first, so that only buyers are left to be told apart.
-    baskets = (lines.join(orders, "OrderId")
-               .groupBy("period", F.coalesce("CategoryName", F.lit(NO_CATEGORY)).alias("CategoryName"), "OrderId", "CustomerId")
-               .agg(F.sum("Quantity").alias("units"), F.sum("LineTotal").alias("revenue")))
+    # One row per order and category first, so that the join with orders and the count of buyers handle few, short rows.
+    baskets = (lines.groupBy("OrderId", F.coalesce("CategoryName", F.lit(NO_CATEGORY)).alias("CategoryName"))
+               .agg(F.sum("Quantity").alias("units"), F.sum("LineTotal").alias("revenue")).join(orders, "OrderId"))
     sold = baskets.groupBy("period", "CategoryName").agg(
         F.count("*").alias("orders"), F.count_distinct("CustomerId").alias("buyers"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     span = sold.groupBy("CategoryName").agg(F.min("period").alias("first"), F.max("period").alias("last"))

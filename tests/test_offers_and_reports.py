@@ -12,6 +12,7 @@ from pedalytics.operators.cross_sell import CROSS_SELL_PRODUCTS_SQL, cross_sell_
 from pedalytics.operators.report_answers import REPORTS_FROM_ORDERS_SQL, answer_report_messages
 from pedalytics.operators.reports import TRIGGER
 from pedalytics.operators.templates import emails_from_templates
+from pedalytics.operators.trends import category_sales_trend
 from pedalytics.plans.analytics import cross_sell_products_job
 from pedalytics.sources.sinks import new_location
 from pedalytics.sources.tables import load_tables
@@ -90,3 +91,10 @@ def test_report_answers_from_orders_equal_sql(spark, duck, data_dir):
                   chat_message=t.chat_message.where(~F.coalesce(F.contains("Text", F.lit(TRIGGER)), F.lit(False))))
     got = answer_report_messages(t, D("2026-02-01"), new_location(spark, "answers"), new_location(spark, "follow-up")).drop("path")
     assert bag(got.collect()) == bag(duck(root).execute(REPORTS_FROM_ORDERS_SQL).fetchall())
+
+
+def test_category_trend_sums_lines_before_buyers_join(spark, data_dir):
+    # Groups of category, order and buyer at once would fill a task's memory.
+    plan = category_sales_trend(load_tables(spark, os.path.join(data_dir, "sf0.001")))._jdf.queryExecution().analyzed().toString()
+    keys = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert keys and not any("CategoryName" in k and "CustomerId" in k for k in keys)
