@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from pedalytics.llm.components import components
 from pedalytics.llm.hashing import mix, shingles
 from pedalytics.llm.storage import saved
+from pedalytics.llm.workers import releasing
 
 COORDINATES, LEAST_MATCHES = 256, 164
 SHORT_COORDINATES, SHORT_LEAST_MATCHES = 32, 13
@@ -60,33 +61,37 @@ def _sketch(bounds: np.ndarray, hashes: np.ndarray, coordinates: int) -> np.ndar
     return sketch
 
 
+@releasing
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, name and short signature of each document's shingle set."""
     for batch in batches:
-        sizes, names, signatures = [], [], []
-        for _, bounds, hashes in shingles(batch.column("text")):
+        for first, bounds, hashes in shingles(batch.column("text")):
+            sizes, names, signatures = [], [], []
             sketch = _sketch(bounds, hashes, SHORT_COORDINATES)
             for i in range(len(bounds) - 1):
                 own = np.unique(hashes[bounds[i]:bounds[i + 1]])
                 sizes.append(len(own))
                 names.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
                 signatures.append(sketch[i].tobytes() if len(own) else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
-             pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "set_name", "signature"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(first, len(sizes)), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
+                 pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "set_name", "signature"])
 
 
+@releasing
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, long signature and distinct shingles of each document."""
+    """Size, long signature and distinct shingles of each document.
+
+    Sets are larger than their texts, so they leave in the small runs in which texts are hashed.
+    """
     for batch in batches:
-        signatures, sets = [], []
-        for _, bounds, hashes in shingles(batch.column("text")):
-            signatures += [row.tobytes() for row in _sketch(bounds, hashes, COORDINATES)]
-            sets += [np.unique(hashes[bounds[i]:bounds[i + 1]]).tobytes() for i in range(len(bounds) - 1)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(own) // 8 for own in sets], pa.int64()),
-             pa.array(signatures, pa.binary()), pa.array(sets, pa.binary())],
-            ["doc_id", "size", "signature", "shingles"])
+        for first, bounds, hashes in shingles(batch.column("text")):
+            signatures = [row.tobytes() for row in _sketch(bounds, hashes, COORDINATES)]
+            sets = [np.unique(hashes[bounds[i]:bounds[i + 1]]).tobytes() for i in range(len(bounds) - 1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(first, len(sets)), pa.array([len(own) // 8 for own in sets], pa.int64()),
+                 pa.array(signatures, pa.binary()), pa.array(sets, pa.binary())],
+                ["doc_id", "size", "signature", "shingles"])
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,6 +107,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "token"])
 
 
+@releasing
 def _matches(batches: Iterator[pa.RecordBatch], least: int = LEAST_MATCHES) -> Iterator[pa.RecordBatch]:
     """Pairs whose signatures agree often enough, with the number of agreements."""
     for batch in batches:
@@ -112,6 +118,7 @@ def _matches(batches: Iterator[pa.RecordBatch], least: int = LEAST_MATCHES) -> I
                                          ["a", "b", "n"]).filter(pa.array(count >= least))
 
 
+@releasing
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose full shingle sets are similar enough."""
     for batch in batches:
@@ -123,6 +130,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+@releasing
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whether each ``b`` is linked to its central ``a``; if ``a`` holds too few of its shingles, the others."""
     for batch in batches:

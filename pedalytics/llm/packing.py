@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalytics.llm.tokens import ID, encoder
+from pedalytics.llm.workers import releasing
 
 LENGTH = 1024
 SENTENCE_PENALTY = 2
@@ -125,6 +126,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     packed each on its own. Other columns are ignored.
     """
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         packer = _Packer(encode.sentence_ends, TaskContext.get().partitionId() << 40)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from pedalytics.llm.hashing import chunks, mix, running_hash, span_hash, utf8
 from pedalytics.llm.storage import saved
+from pedalytics.llm.workers import releasing
 
 LENGTH = 50
 NAMED = 25
@@ -123,6 +124,7 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shared_names(docs: DataFrame, buckets: int) -> DataFrame:
     """Texts with the names they share with different texts: ``version``, ``key``."""
 
+    @releasing
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches):
             versions = batch.column("version").to_numpy()
@@ -167,6 +169,7 @@ def _repeated(docs: DataFrame, named: DataFrame, buckets: int) -> DataFrame:
     ``named`` has the shared ``keys`` of each document to look at and its text's ``version``.
     """
 
+    @releasing
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches):
             ids, versions = (batch.column(c).to_numpy() for c in ("doc_id", "version"))
@@ -273,6 +276,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     an id do not count against each other. Other columns are ignored.
     """
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(len(text), len(text) - len(left), runs, left) for text, left, runs in _left(batch, "text")]
@@ -299,6 +303,7 @@ def without_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     place, own = docs.columns.index(text_col), docs.columns.index(id_col)
     names, docs_names = [str(i) for i in range(len(docs.columns))], docs.columns
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [left.decode(errors="ignore") if runs else old.as_py()

@@ -16,8 +16,8 @@ from functools import lru_cache
 import numpy as np
 
 ID = np.dtype("<u4")
-#: Words remembered by a process, about 300 MB; further words are encoded each time.
-CACHED_WORDS = 1_500_000
+#: Words remembered by a process, about 35 MB, as long as it lives; further words, which are rare, are encoded each time.
+CACHED_WORDS = 200_000
 CACHED_LENGTH = 64
 _CUT = re.compile(r" (?=\S)")
 

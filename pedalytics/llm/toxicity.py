@@ -28,6 +28,8 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalytics.llm.workers import releasing
+
 #: Most labelled documents of either label that become examples.
 EXAMPLES = 2_000
 #: How strongly (chi squared) and how often telling terms must go with a label.
@@ -158,6 +160,7 @@ def _document_counts(docs: DataFrame, terms: list[str]) -> np.ndarray:
     """In how many of all documents each term stands."""
     known = docs.sparkSession.sparkContext.broadcast(Terms(terms))
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for batch in batches:
@@ -209,6 +212,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     examples = learn(docs, labels, id_col, text_col, label_col)
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores, evidence = zip(*(examples.value.score(text.as_py()) for text in batch.column(1))) if batch.num_rows else ((), ())
@@ -227,6 +231,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """``docs``, with all its columns, less the documents predicted to be toxic."""
     examples = learn(docs, labels, id_col, text_col, label_col)
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             clean = [examples.value.score(text.as_py())[0] < TOXIC_FROM for text in batch.column(text_col)]
