@@ -139,8 +139,8 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
 
         for batch in batches:
             waiting, size = [], len(packer.ids)
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode.ids(text.as_py()) + end
+            for doc, ids in zip(batch.column(0).to_pylist(), encode.ids_of_all(batch.column(1))):
+                ids += end
                 waiting.append((doc, ids))
                 size += len(ids)
                 if size >= 4 * STRETCH:

@@ -136,11 +136,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
         store.create_dir(base, recursive=True)
         name, out, first, total = f"{uuid.uuid4().hex}.zst", None, None, 0
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc, ids in zip(batch.column(0).to_pylist(), encode.ids_of_all(batch.column(1))):
                 if out is None:
                     out, first = store.open_output_stream(f"{base}/{name}", compression=None), doc
                     writer = Writer(out)
-                ids = encode.ids(text.as_py()) + end
+                ids += end
                 total += len(ids) // 4
                 writer.add(doc, ids)
         if out is not None:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pedalytics.llm import main_text, packing, quality, token_files, toxicity, url_filter, warc
+from pedalytics.llm import main_text, packing, quality, token_files, tokens, toxicity, url_filter, warc
 from pedalytics.llm.components import components
 from pedalytics.llm.contamination import Items, find_benchmark_items, without_benchmark_items
 from pedalytics.llm.near_duplicates import near_duplicates
@@ -162,6 +162,34 @@ def test_cached_token_ids_equal_those_of_whole_texts():
         assert np.frombuffer(own.ids(text), "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encoded_together_keep_their_own_ids(monkeypatch):
+    own, r = encoder(default_tokenizer()), random.Random(5)
+    # Made-up texts of white space, marks and letters that are hard to split.
+    parts = [*"  \n\t\r\x1c\x85\xa0\u2003\u3000ab,.'12_\x00éß×ñ“—٣²日한े\u0301😀", "'re", "!!", "Word", "हि", "<|endoftext|>"]
+    texts = [None, "", *("".join(r.choices(parts, k=r.randint(0, 12))) for _ in range(3000)), ""]
+    wanted = [own.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    for stretch in (1, 300, 8 << 20):
+        monkeypatch.setattr(tokens, "STRETCH", stretch)
+        for first in (0, 9):
+            found = own.ids_of_all(pa.array(texts)[first:])
+            assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == wanted[first:]
+
+
+def test_words_that_are_not_remembered_are_encoded_once_in_a_text(monkeypatch):
+    encoded = []
+
+    class Counting(tokens.Encoder):
+        def __missing__(self, word):
+            encoded.append(word)
+            return super().__missing__(word)
+
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 0)
+    own, text = Counting(default_tokenizer()), "rare words, rare words. " * 500
+    ids = own.ids(text)
+    assert np.frombuffer(ids, "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+    assert 0 < len(encoded) < 10
+
+
 def test_packing_places_every_id_once(docs, nothing):
     own = encoder(default_tokenizer())
     rows = packing.pack(docs, default_tokenizer()).collect()
