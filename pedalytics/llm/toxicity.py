@@ -9,7 +9,8 @@ its nearest examples by cosine, each vote weighted by closeness and by how many
 example stands for, so scores are probabilities; the examples are the evidence.
 The nearest are exact. The index keeps its postings in blocks of similar examples and, for each term, the
 greatest weight in the block. From these follows the highest cosine that a block can hold, and
-blocks that can't reach the nearest examples found so far are skipped.
+blocks that can't reach the nearest examples found so far are skipped. Many texts are looked up together, so
+a block is read once for all of them that need it.
 
 Words that don't go with a label stay out, except for the common ones. With every word of the
 examples in the vectors the subject of a text decides, not its tone, and nearly no toxic text is found.
@@ -19,7 +20,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -39,6 +41,8 @@ COMMON_TERMS = 100
 NEIGHBOURS = 15
 #: Examples in a block of the index, and blocks that are read before any is skipped.
 BLOCK, FIRST_BLOCKS = 32, 8
+#: Texts that are looked up in the index together.
+TOGETHER = 256
 PREFIX = 4
 #: Votes of the average document that every score starts from.
 PRIOR_VOTES = 0.5
@@ -98,16 +102,14 @@ class Examples:
         term = np.concatenate([*(v[0] for v in vectors), np.zeros(0, np.int64)]).astype(np.int64)
         weight = np.concatenate([*(v[1] for v in vectors), np.zeros(0)])
         heaviest = np.array([v[0][np.lexsort((v[0], -v[1]))[0]] if len(v[0]) else -1 for v in vectors], np.int64)
-        block = np.empty(len(texts), np.int64)
-        block[np.lexsort((toxic, heaviest))] = np.arange(len(texts)) // BLOCK
+        self.order = np.lexsort((toxic, heaviest))
+        place = np.argsort(self.order)[row]
+        by = np.argsort(place, kind="stable")
+        self.place, self.term, self.weight = place[by], term[by], weight[by]
         blocks = -(-len(texts) // BLOCK)
-        place = block[row] * len(terms) + term
-        by = np.lexsort((row, place))
-        self.row, self.weight = row[by], weight[by]
-        self.start = np.searchsorted(place[by], np.arange(blocks * len(terms) + 1))
-        self.most = np.zeros(blocks * len(terms))
-        np.maximum.at(self.most, place, weight)
-        self.most = self.most.reshape(blocks, len(terms)).T.copy()
+        self.start = np.searchsorted(self.place, np.arange(blocks + 1) * BLOCK)
+        self.most = np.zeros((len(terms), blocks))
+        np.maximum.at(self.most, (term, place // BLOCK), weight)
         total = self.votes.sum()
         self.average = float((self.toxic * self.votes).sum() / total) if total else 0.0
         plain = np.array([not len(v[0]) for v in vectors], bool)
@@ -122,38 +124,64 @@ class Examples:
         term, weight = term[weight > 0], weight[weight > 0]
         return term, weight / (np.sqrt((weight ** 2).sum()) or 1.0)
 
-    def cosines(self, blocks: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """Cosine of every example in ``blocks`` with a vector; 0 for all other examples."""
-        place = (blocks[:, None] * len(self.most) + term).ravel()
-        first = self.start[place]
-        size = self.start[place + 1] - first
-        at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-        return np.bincount(self.row[at], self.weight[at] * np.repeat(np.tile(weight, len(blocks)), size), len(self.names))
+    def read(self, block: int) -> tuple[np.ndarray, np.ndarray]:
+        """Terms that stand in a block, and their weights (rows) in each of its examples (columns)."""
+        postings = slice(self.start[block], self.start[block + 1])
+        weights = np.zeros((len(self.most), BLOCK))
+        weights[self.term[postings], self.place[postings] % BLOCK] = self.weight[postings]
+        terms = np.flatnonzero(self.most[:, block])
+        return terms, weights[terms]
+
+    def nearest_to_each(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For every vector, rows and cosines of the nearest examples that share a term, the nearest first.
+
+        Ties go to the first row.
+        """
+        texts = np.zeros((len(vectors), len(self.most)))
+        for text, (term, weight) in zip(texts, vectors):
+            text[term] = weight
+        bound = texts @ self.most
+        cosines = np.zeros((len(vectors), bound.shape[1] * BLOCK))
+
+        def compare(due: np.ndarray) -> None:
+            for block in np.flatnonzero(due.any(axis=0)):
+                some = np.flatnonzero(due[:, block])
+                terms, weights = self.read(block)
+                cosines[some, block * BLOCK:(block + 1) * BLOCK] = texts[np.ix_(some, terms)] @ weights
+
+        first = np.zeros(bound.shape, bool)
+        np.put_along_axis(first, np.argsort(-bound, axis=1, kind="stable")[:, :FIRST_BLOCKS], True, axis=1)
+        compare(first)
+        reached = np.partition(cosines, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS, None]
+        compare(~first & (bound >= reached - 1e-8))
+        level = cosines.round(9)
+        least = np.partition(level, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS, None]
+        for found, near, cosine in zip((level >= least) & (cosines > 0), level, cosines):
+            places = np.flatnonzero(found)
+            places = places[np.lexsort((self.order[places], -near[places]))[:NEIGHBOURS]]
+            yield self.order[places], cosine[places]
 
     def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the nearest examples that share a term, the nearest first; ties go to the first row."""
-        bound = weight @ self.most[term]
-        blocks = np.argsort(-bound, kind="stable")
-        cosines = self.cosines(blocks[:FIRST_BLOCKS], term, weight)
-        rest = blocks[FIRST_BLOCKS:]
-        if len(rest):
-            reached = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS]
-            cosines += self.cosines(rest[bound[rest] >= reached - 1e-8], term, weight)
-        level = cosines.round(9)
-        least = np.partition(level, -NEIGHBOURS)[-NEIGHBOURS] if len(level) > NEIGHBOURS else 0.0
-        rows = np.flatnonzero((level >= least) & (cosines > 0))
-        rows = rows[np.lexsort((rows, -level[rows]))[:NEIGHBOURS]]
-        return rows, cosines[rows]
+        """Rows and cosines of the examples nearest to one vector."""
+        return next(self.nearest_to_each([(term, weight)]))
+
+    def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """Probability that each text is toxic, and the examples that say so."""
+        vectors = map(self.vector, texts)
+        while some := list(islice(vectors, TOGETHER)):
+            nearest = self.nearest_to_each([vector for vector in some if len(vector[0])])
+            for term, _ in some:
+                if not len(term):
+                    yield self.plain, []
+                    continue
+                rows, cosines = next(nearest)
+                votes = cosines * self.votes[rows]
+                score = (votes @ self.toxic[rows] + PRIOR_VOTES * self.average) / (votes.sum() + PRIOR_VOTES)
+                yield float(score), self.names[rows].tolist()
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Probability that a text is toxic, and the examples that say so."""
-        term, weight = self.vector(text)
-        if not len(term):
-            return self.plain, []
-        rows, cosines = self.nearest(term, weight)
-        votes = cosines * self.votes[rows]
-        score = (votes @ self.toxic[rows] + PRIOR_VOTES * self.average) / (votes.sum() + PRIOR_VOTES)
-        return float(score), self.names[rows].tolist()
+        """Probability that one text is toxic, and the examples that say so."""
+        return next(self.scores([text]))
 
 
 def _document_counts(docs: DataFrame, terms: list[str]) -> np.ndarray:
@@ -215,7 +243,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, evidence = zip(*(examples.value.score(text.as_py()) for text in batch.column(1))) if batch.num_rows else ((), ())
+            scores, evidence = zip(*examples.value.scores(text.as_py() for text in batch.column(1))) if batch.num_rows else ((), ())
             held = [doc is not None and crc32(str(doc).encode()) % 3 == 1 for doc in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(held, pa.bool_()), pa.array(scores, pa.float64()),
@@ -234,7 +262,8 @@ def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            clean = [examples.value.score(text.as_py())[0] < TOXIC_FROM for text in batch.column(text_col)]
+            scores = examples.value.scores(text.as_py() for text in batch.column(text_col))
+            clean = [score < TOXIC_FROM for score, _ in scores]
             yield batch.filter(pa.array(clean, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

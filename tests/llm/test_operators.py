@@ -351,6 +351,23 @@ def test_nearest_examples_equal_brute_force():
             assert examples.nearest(term, weight)[0].tolist() == want
 
 
+def test_texts_scored_together_share_the_blocks_they_read(monkeypatch):
+    # Made-up terms in random order.
+    r = random.Random(9)
+    terms = [f"t{chr(97 + k)}" for k in range(20)]
+    texts = [" ".join(r.choices(terms, k=r.randint(0, 6))) for _ in range(400)] + [None, "other words"]
+    toxic = np.array([r.random() < 0.3 for _ in texts], int)
+    examples = toxicity.Examples(terms, np.linspace(1, 3, 20), list(range(402)), texts, toxic, np.ones(402))
+    alone = [examples.score(text) for text in texts]
+    reads, read = Counter(), toxicity.Examples.read
+    monkeypatch.setattr(toxicity.Examples, "read", lambda self, block: reads.update([block]) or read(self, block))
+    together = list(examples.scores(texts))
+    assert [evidence for _, evidence in together] == [evidence for _, evidence in alone]
+    assert [score for score, _ in together] == pytest.approx([score for score, _ in alone])
+    # Once for the best blocks of each text and once for the rest, in each of two groups of texts.
+    assert len(texts) <= 2 * toxicity.TOGETHER and max(reads.values()) <= 4
+
+
 def test_toxicity_goes_by_how_densely_terms_stand():
     # "grumbol" is a made-up insult; clean texts have it by chance, once in 500 words.
     r, words = random.Random(4), prose(7, 40)
