@@ -36,9 +36,10 @@ def publish_batch(batch: DataFrame, batch_id: int, log: BatchLog, issued_on) ->
     pages = R.render_statements(lines, issued_on)
     pages.write.mode("errorifexists").parquet(f"{attempt}/pages")
     written = batch.sparkSession.read.parquet(f"{attempt}/pages")
-    if not written.isEmpty():
-        files = R.publish_statements(written, f"{attempt}/files", "request_id")
-        files.write.mode("errorifexists").parquet(f"{attempt}/manifest")
+    # Each accepted request has one page.
+    accepted = judged.where(F.col("reason").isNull()).count()
+    if accepted:
+        R.publish_statements(written, f"{attempt}/files", "request_id", count=accepted, manifest=f"{attempt}/manifest")
     (judged.where(F.col("reason").isNotNull())
      .select("request_id", "received_at", "body", "reason")
      .write.mode("errorifexists").parquet(f"{attempt}/quarantine"))

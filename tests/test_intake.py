@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pedalytics.operators import maintenance as M
 from pedalytics.operators import orders as O
 from pedalytics.operators import reports as R
 from pedalytics.sources.schemas import REPORT_REQUEST
+from pedalytics.sources.sinks import shared_root
 from pedalytics.streaming import statements
 from tests.tables import bundle, customer, order, product
 
@@ -73,6 +75,21 @@ def test_streamed_statements_take_the_earliest_delivery_once(spark, scratch):
     assert [(r.request_id, float(r.GrandTotal)) for r in statements.read_statement_results(spark, f"file:{scratch}/out").collect()] == [("r", 5.0)]
 
 
+def test_streamed_statements_are_listed_once_in_the_manifest(spark, scratch):
+    body = '{"CustomerName": "A", "Orders": [{"OrderNumber": "N1", "LineTotal": 5}]}'
+    lists = set(Path(shared_root(spark).removeprefix("file:")).glob("file-list-*"))
+    for rows in ([("a", body), ("b", body), ("c", None)], [("d", "{}"), ("a", body)]):  # of the second, nothing is published
+        spark.createDataFrame([(key, dt.datetime(2026, 1, 1), text) for key, text in rows], REPORT_REQUEST).write.mode("append").parquet(f"{scratch}/in")
+        statements.start_statements(spark, f"{scratch}/in", f"file:{scratch}/out", f"{scratch}/ck").awaitTermination()
+    results = statements.read_statement_results(spark, f"file:{scratch}/out").collect()
+    assert sorted((r.request_id, r.accepted, r.lines) for r in results) == [("a", True, 1), ("b", True, 1), ("c", False, None), ("d", False, None)]
+    manifest = statements.read_statement_manifest(spark, f"file:{scratch}/out").collect()
+    assert {r.request_id: r.bytes for r in manifest} == {Path(r.path).stem: Path(r.path.removeprefix("file:")).stat().st_size for r in manifest}
+    assert sorted(r.request_id for r in manifest) == ["a", "b"]
+    # The files are listed in the manifest itself, not in a table that is copied to it.
+    assert set(Path(shared_root(spark).removeprefix("file:")).glob("file-list-*")) == lists
+
+
 def test_each_field_of_a_line_is_looked_up_once(spark):
     requests = spark.createDataFrame([], "request_id string, received_at timestamp_ntz, body string")
     plan = R.judge_requests(requests)._jdf.queryExecution().analyzed().toString()
